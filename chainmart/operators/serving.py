@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 def latest_rows(df: DataFrame, date_col: str = "pull_date", by: str = "ticker") -> DataFrame:
     """Rows of each ``by`` group on that group's greatest ``date_col``."""
     latest = df.groupBy(by).agg(F.max(date_col).alias(date_col))
-    return df.join(latest, [by, date_col], "left_semi")
+    return df.join(latest, [by, date_col], "left_semi").select(*df.columns)
 
 
 def top_gex_latest(strike_gex_rows: DataFrame, k: int = 5) -> DataFrame:

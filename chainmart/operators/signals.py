@@ -131,6 +131,10 @@ def atm_iv(facts: DataFrame) -> DataFrame:
     )
 
 
+# Trailing IV means are taken on exact decimals, so the 6 dp rounding is
+# decided by the true mean rather than by summation order.
+EXACT = "decimal(24,12)"
+
 IV_COLUMNS = (
     "pull_date", "ticker", "expiry_bucket", "spot", "iv_atm", "atm_strike", "history_days",
     "iv_percentile_252d", "iv_avg_trailing", "iv_min_trailing", "iv_max_trailing", "iv_regime",
@@ -151,13 +155,14 @@ def iv_percentile(atm: DataFrame, days: int = IV_WINDOW_DAYS, min_obs: int = IV_
 
     percentile = 100 * (window rows with a lower IV) / (n - 1), reported at
     2 dp once n >= min_obs; the regime is judged on the unrounded value. The
-    window holds at most days + 1 values, gathered once per row.
+    window holds at most days + 1 values, gathered once per row. The mean is
+    rounded half away from zero at 6 dp on exact decimals.
     """
     w = _by_day(days, part=("ticker", "expiry_bucket"))
     a = atm.withColumns(
         {
             "history_days": F.count(F.lit(1)).over(w),
-            "_avg": F.avg("iv_atm").over(w),
+            "_avg": F.avg(F.col("iv_atm").cast(EXACT)).over(w),
             "iv_min_trailing": F.min("iv_atm").over(w),
             "iv_max_trailing": F.max("iv_atm").over(w),
             "_hist": F.collect_list("iv_atm").over(w),
@@ -171,7 +176,7 @@ def iv_percentile(atm: DataFrame, days: int = IV_WINDOW_DAYS, min_obs: int = IV_
         .withColumns(
             {
                 "iv_percentile_252d": round_half_away(F.col("_p"), 2),
-                "iv_avg_trailing": round_half_away(F.col("_avg"), 6),
+                "iv_avg_trailing": F.round(F.col("_avg"), 6).cast("double"),
                 "iv_regime": _iv_regime(F.col("_p"), n, min_obs),
             }
         )

@@ -1,11 +1,12 @@
 """Independent DuckDB SQL for the queries whose result SQL can state.
 
-Each ``*.sql`` file beside the operator modules computes one query in the
-plain relational form (self-joins and correlated counts rather than the
-running sums and windows the Spark code uses) over views named like the
-stored tables. A file may name earlier queries as if they were tables; they
-are supplied here as common table expressions, so every statement is
-self-contained.
+Each ``*.sql`` file in ``operators/sql`` computes one query in a plain
+relational form (pairwise self-joins, date-range self-joins and correlated
+counts rather than the running sums and frames the Spark code uses) over
+views named like the stored tables. A file may name earlier queries as if
+they were tables; they are supplied as common table expressions, so every
+statement is self-contained. Files whose name starts with ``_`` are shared
+building blocks, not queries.
 """
 
 from __future__ import annotations
@@ -14,15 +15,63 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).parent / "operators" / "sql"
 
-# Queries each SQL file reads besides the stored tables, in dependency order.
+_FACTS = ["contract_facts"]
+# Queries (and building blocks) each SQL file reads besides the stored tables.
 DEPENDS = {
-    "contract_facts": [],
-    "option_symbol_decode": [],
+    "option_symbol_decode": ["_chain_decoded"],
+    "contract_facts": ["_chain_decoded"],
+    "symbol_parse_profile": ["_chain_decoded"],
+    "unparsed_symbols": ["_chain_decoded"],
+    "fact_rejects": ["_chain_decoded"],
+    "strike_gex": _FACTS,
+    "daily_net_gex": ["strike_gex"],
+    "pain_curve": _FACTS,
+    "max_pain_by_expiry": ["pain_curve"],
+    "max_pain_textbook": _FACTS,
+    "max_pain_nearest": ["max_pain_by_expiry"],
+    "put_call_ratio": _FACTS,
+    "top_oi_strikes": _FACTS,
+    "daily_snapshot": ["contract_facts", "max_pain_nearest", "daily_net_gex", "put_call_ratio", "top_oi_strikes"],
+    "latest_snapshot": ["daily_snapshot"],
+    "gex_trend": ["daily_snapshot"],
+    "gex_flip_alerts": ["gex_trend"],
+    "atm_iv": _FACTS,
+    "iv_percentile": ["atm_iv"],
+    "flow_pressure": _FACTS,
+    "flow_summary": ["flow_pressure"],
+    "position_monitor": ["daily_snapshot", "iv_percentile"],
+    "position_mtm": _FACTS,
+    "position_lifecycle": ["position_monitor"],
+    "top_gex_latest": ["strike_gex"],
+    "top_flow_latest": ["flow_pressure"],
+    "top_oi_latest": _FACTS,
+    "briefing_assessment": ["gex_trend", "position_mtm"],
+    "series_mix": _FACTS,
+    "oi_totals": _FACTS,
+    "spot_consistency_check": _FACTS,
+    "facts_not_null_check": _FACTS,
+    "greek_null_rate_check": _FACTS,
+    "bar_facts": ["_bars_latest"],
+    "directional_index": ["bar_facts"],
+    "adx": ["directional_index"],
+    "atr_percentile": ["bar_facts"],
+    "atr_percentile_trailing": ["bar_facts"],
+    "market_regime": ["bar_facts", "adx", "atr_percentile"],
+    "bar_price_null_check": ["bar_facts"],
+    "calendar_role_join": ["contract_facts", "trading_calendar"],
+    "missing_pull_days": ["trading_calendar"],
+    "calendar_relationship_check": ["contract_facts", "bar_facts", "trading_calendar"],
+    "range_check": ["contract_facts", "iv_percentile"],
+    "reconcile_metrics": ["daily_snapshot", "bar_facts"],
+    "gex_zscore_check": ["daily_net_gex"],
 }
 
 
 def _text(name: str) -> str:
-    return (SQL_DIR / f"{name}.sql").read_text().strip().rstrip(";")
+    lines = (SQL_DIR / f"{name}.sql").read_text().strip().rstrip(";").splitlines()
+    while lines and lines[0].lstrip().startswith("--"):
+        lines.pop(0)
+    return "\n".join(lines)
 
 
 def _closure(name: str, seen: list[str]) -> list[str]:
@@ -36,11 +85,14 @@ def _closure(name: str, seen: list[str]) -> list[str]:
 def oracle_query(name: str) -> str:
     """A self-contained DuckDB statement computing query ``name``."""
     deps = _closure(name, [])
+    body = _text(name)
     if not deps:
-        return _text(name)
+        return body
     ctes = ",\n".join(f"{d} AS (\n{_text(d)}\n)" for d in deps)
-    return f"WITH {ctes}\n{_text(name)}"
+    if body[:5].upper() == "WITH ":
+        return f"WITH {ctes},\n{body[5:]}"
+    return f"WITH {ctes}\n{body}"
 
 
 def oracle_queries() -> dict[str, str]:
-    return {p.stem: oracle_query(p.stem) for p in sorted(SQL_DIR.glob("*.sql"))}
+    return {p.stem: oracle_query(p.stem) for p in sorted(SQL_DIR.glob("*.sql")) if not p.stem.startswith("_")}
