@@ -39,10 +39,21 @@ def option_symbol_decode(chain: DataFrame) -> DataFrame:
     return occ_decode(chain).select("pull_date", "ticker", "option_symbol", "expiry", "option_type", "strike")
 
 
+# Among rows of one key loaded at the same time, prefer a row with a spot and
+# open interest, then the larger value of each column in this order (NULLs
+# last), so the pick never depends on how rows arrive.
+TIE_PREFERENCE = (
+    "underlying_close", "open_interest", "volume", "ticker", "provider", "bid", "bid_size", "ask",
+    "ask_size", "iv", "delta", "gamma", "theta", "vega", "rho", "theo", "change", "opt_open",
+    "opt_high", "opt_low", "tick", "last_trade_price", "last_trade_time", "percent_change",
+    "prev_day_close", "feed_timestamp",
+)
+
+
 def _load_order(df: DataFrame) -> list[Column]:
-    # Latest load first; the row hash only makes the pick among equal load
-    # times deterministic, so facts and rejects always agree on the survivor.
-    return [F.col("pull_ts_utc").desc(), F.xxhash64(*[F.col(c) for c in df.columns]).desc()]
+    # Latest load first, then the stated preference, so facts and rejects
+    # always agree on the survivor; rows equal on all of it are copies.
+    return [F.col("pull_ts_utc").desc()] + [F.col(c).desc_nulls_last() for c in TIE_PREFERENCE if c in df.columns]
 
 
 def with_load_rank(chain: DataFrame, key=CHAIN_KEY) -> DataFrame:

@@ -29,10 +29,16 @@ def _series(part=("ticker",)):
     return Window.partitionBy(*part).orderBy("trade_date")
 
 
+# Among bars of one key loaded at the same time, prefer one with a close,
+# then the larger value of each column in this order (NULLs last).
+TIE_PREFERENCE = ("close", "high", "low", "open", "volume", "provider", "source_symbol")
+
+
 def latest_bars(bar_history: DataFrame) -> DataFrame:
     """One bar per (ticker, trade_date): the one loaded last."""
     w = Window.partitionBy("ticker", "trade_date").orderBy(
-        F.col("pull_ts_utc").desc(), F.xxhash64(*[F.col(c) for c in bar_history.columns]).desc()
+        F.col("pull_ts_utc").desc(),
+        *[F.col(c).desc_nulls_last() for c in TIE_PREFERENCE],
     )
     return bar_history.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
 

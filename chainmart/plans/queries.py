@@ -47,9 +47,7 @@ def option_symbol_decode(spark: SparkSession, root: str) -> DataFrame:
 def fact_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Raw rows that do not become facts, with the first reason, written to a quarantine table."""
     rejects = contracts.fact_rejects(TableSet(spark, root).chain_quotes)
-    return publish_table(rejects, f"{work_dir(spark, 'quarantine')}/fact_rejects", partition_by=["pull_date"]).select(
-        "pull_date", "ticker", "option_symbol", "pull_ts_utc", "reason"
-    )
+    return publish_table(rejects, f"{work_dir(spark, 'quarantine')}/fact_rejects")
 
 
 def strike_gex(spark: SparkSession, root: str) -> DataFrame:
