@@ -41,12 +41,11 @@ def option_symbol_decode(chain: DataFrame) -> DataFrame:
 
 # Among rows of one key loaded at the same time, prefer a row with a spot and
 # open interest, then the larger value of each column in this order (NULLs
-# last), so the pick never depends on how rows arrive.
+# last), so the pick never depends on how rows arrive. Only columns that facts
+# use take part, so the scan still prunes the others.
 TIE_PREFERENCE = (
-    "underlying_close", "open_interest", "volume", "ticker", "provider", "bid", "bid_size", "ask",
-    "ask_size", "iv", "delta", "gamma", "theta", "vega", "rho", "theo", "change", "opt_open",
-    "opt_high", "opt_low", "tick", "last_trade_price", "last_trade_time", "percent_change",
-    "prev_day_close", "feed_timestamp",
+    "underlying_close", "open_interest", "volume", "ticker", "bid", "ask", "iv", "delta", "gamma",
+    "theta", "vega", "rho", "theo", "last_trade_price",
 )
 
 

@@ -22,8 +22,8 @@ def strike_cells(facts: DataFrame) -> DataFrame:
     """Aggregate facts to one row per (pull_date, ticker, expiry, strike).
 
     Carries dte and series_type (constant within a cell), per-side open
-    interest and dollar gamma, the row count, IV sum and count for the mean,
-    and the latest-loaded spot as a (pull_ts_utc, spot) struct.
+    interest and dollar gamma, the row count and the mean IV. Every
+    aggregate has a fixed-width buffer, so Spark hash-aggregates map-side.
     """
     is_call = F.col("option_type") == "call"
     is_put = F.col("option_type") == "put"
@@ -36,7 +36,6 @@ def strike_cells(facts: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(is_put, F.col("gex_contribution"))), F.lit(0.0)).alias("put_gex"),
         F.sum("gex_contribution").alias("net_gex"),
         F.avg("implied_vol").alias("avg_iv"),
-        F.max(F.struct("pull_ts_utc", "spot")).alias("_latest_spot"),
     )
 
 
@@ -142,11 +141,15 @@ def top_oi_strikes_from_cells(cells: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
-def day_spot_from_cells(cells: DataFrame) -> DataFrame:
-    """Per day: the spot of the latest-loaded fact row (largest on a tie)."""
-    return cells.groupBy(*DAY).agg(F.max("_latest_spot").alias("_s")).select(
-        "pull_date", "ticker", F.col("_s.spot").alias("spot")
-    )
+def day_spot(facts: DataFrame) -> DataFrame:
+    """Per day: the spot of the latest-loaded fact row (largest on a tie).
+
+    Two hash aggregates and a join with the small per-day table, instead of
+    a struct maximum that would sort every fact row.
+    """
+    day = facts.select("pull_date", "ticker", "pull_ts_utc", "spot")
+    latest = day.groupBy(*DAY).agg(F.max("pull_ts_utc").alias("pull_ts_utc"))
+    return day.join(latest, [*DAY, "pull_ts_utc"], "left_semi").groupBy(*DAY).agg(F.max("spot").alias("spot"))
 
 
 SNAPSHOT_COLUMNS = (
@@ -155,7 +158,7 @@ SNAPSHOT_COLUMNS = (
 )
 
 
-def daily_snapshot_from_cells(cells: DataFrame) -> DataFrame:
+def daily_snapshot_from_cells(facts: DataFrame, cells: DataFrame) -> DataFrame:
     """One row per ticker-day: spot, nearest-expiry max pain and its distance
     from spot (2 dp), net GEX, top GEX strike, put/call ratio and top OI
     strikes. Every input is aggregated by (pull_date, ticker), so the joins
@@ -165,7 +168,7 @@ def daily_snapshot_from_cells(cells: DataFrame) -> DataFrame:
     pcr = put_call_ratio_from_cells(cells).select(*DAY, "pc_ratio")
     top = top_oi_strikes_from_cells(cells)
     snap = (
-        day_spot_from_cells(cells)
+        day_spot(facts)
         .join(nearest, list(DAY), "left")
         .join(gex, list(DAY), "left")
         .join(pcr, list(DAY), "left")
@@ -180,4 +183,4 @@ def daily_snapshot_from_cells(cells: DataFrame) -> DataFrame:
 
 def daily_snapshot(facts: DataFrame) -> DataFrame:
     """Daily snapshot straight from facts (see ``daily_snapshot_from_cells``)."""
-    return daily_snapshot_from_cells(strike_cells(facts))
+    return daily_snapshot_from_cells(facts, strike_cells(facts))

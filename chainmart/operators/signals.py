@@ -107,27 +107,24 @@ def expiry_bucket(dte):
 
 def atm_iv(facts: DataFrame) -> DataFrame:
     """Per day and DTE bucket: IV of the MONTHLY call nearest the money
-    (then shortest DTE, smaller strike, earlier expiry)."""
+    (then shortest DTE, smaller strike, earlier expiry).
+
+    The nearest distance is a hash aggregate; only the calls at that
+    distance (a handful per group) reach the tie-breaking window.
+    """
+    group = ["pull_date", "ticker", "expiry_bucket"]
     calls = facts.filter(
         (F.col("series_type") == "MONTHLY") & (F.col("option_type") == "call") & (F.col("implied_vol") > 0)
-    ).withColumn("expiry_bucket", expiry_bucket(F.col("dte")))
-    pick = F.min(
-        F.struct(
-            F.abs(F.col("strike") - F.col("spot")).alias("dist"),
-            "dte", "strike", "expiry", "implied_vol", "spot",
-        )
-    )
-    return (
-        calls.filter(F.col("expiry_bucket").isNotNull())
-        .groupBy("pull_date", "ticker", "expiry_bucket")
-        .agg(pick.alias("_a"))
-        .select(
-            "pull_date", "ticker", "expiry_bucket",
-            F.col("_a.spot").alias("spot"),
-            F.col("_a.implied_vol").alias("iv_atm"),
-            F.col("_a.strike").alias("atm_strike"),
-            F.col("_a.dte").alias("dte"),
-        )
+    ).select(
+        "pull_date", "ticker", "strike", "expiry", "dte", "implied_vol", "spot",
+        expiry_bucket(F.col("dte")).alias("expiry_bucket"),
+        F.abs(F.col("strike") - F.col("spot")).alias("_dist"),
+    ).filter(F.col("expiry_bucket").isNotNull())
+    nearest = calls.groupBy(*group).agg(F.min("_dist").alias("_dist"))
+    near = calls.join(nearest, [*group, "_dist"], "left_semi")
+    w = Window.partitionBy(*group).orderBy("dte", "strike", "expiry")
+    return near.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).select(
+        *group, "spot", F.col("implied_vol").alias("iv_atm"), F.col("strike").alias("atm_strike"), "dte"
     )
 
 
@@ -249,10 +246,15 @@ def flow_summary(flow: DataFrame) -> DataFrame:
         total(unusual, F.col("delta_weighted_volume"), F.lit(0.0)).alias("unusual_delta_volume"),
         F.count_if(build).alias("position_build_count"),
         total(build, F.col("oi_delta_1d").cast("bigint"), F.lit(0).cast("bigint")).alias("position_build_oi_delta"),
-        F.min(
-            F.when(build, F.struct((-F.abs(F.col("oi_delta_1d").cast("bigint"))).alias("k"), "strike", "expiry"))
-        ).alias("_top"),
     )
+    # The largest build per day comes from the build rows alone, a small
+    # subset, so the main aggregate keeps fixed-width (hash) buffers.
+    top = (
+        flow.filter(build)
+        .groupBy("pull_date", "ticker")
+        .agg(F.min(F.struct((-F.abs(F.col("oi_delta_1d").cast("bigint"))).alias("k"), "strike", "expiry")).alias("_top"))
+    )
+    s = s.join(top, ["pull_date", "ticker"], "left")
     n = F.col("unusual_flow_count")
     return s.withColumns(
         {

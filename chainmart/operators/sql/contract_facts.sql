@@ -9,6 +9,6 @@ SELECT l.pull_date, l.ticker, l.expiry, l.strike, l.option_type, l.option_symbol
             WHEN l.expiry - l.pull_date > 365 THEN 'LEAP' ELSE 'MONTHLY' END AS series_type,
        l.pull_ts_utc
 FROM (SELECT * FROM _chain_decoded
-      QUALIFY row_number() OVER (PARTITION BY pull_date, option_symbol ORDER BY pull_ts_utc DESC, underlying_close DESC NULLS LAST, open_interest DESC NULLS LAST, volume DESC NULLS LAST, ticker DESC NULLS LAST, provider DESC NULLS LAST, bid DESC NULLS LAST, bid_size DESC NULLS LAST, ask DESC NULLS LAST, ask_size DESC NULLS LAST, iv DESC NULLS LAST, delta DESC NULLS LAST, gamma DESC NULLS LAST, theta DESC NULLS LAST, vega DESC NULLS LAST, rho DESC NULLS LAST, theo DESC NULLS LAST, change DESC NULLS LAST, opt_open DESC NULLS LAST, opt_high DESC NULLS LAST, opt_low DESC NULLS LAST, tick DESC NULLS LAST, last_trade_price DESC NULLS LAST, last_trade_time DESC NULLS LAST, percent_change DESC NULLS LAST, prev_day_close DESC NULLS LAST, feed_timestamp DESC NULLS LAST) = 1) l
+      QUALIFY row_number() OVER (PARTITION BY pull_date, option_symbol ORDER BY pull_ts_utc DESC, underlying_close DESC NULLS LAST, open_interest DESC NULLS LAST, volume DESC NULLS LAST, ticker DESC NULLS LAST, bid DESC NULLS LAST, ask DESC NULLS LAST, iv DESC NULLS LAST, delta DESC NULLS LAST, gamma DESC NULLS LAST, theta DESC NULLS LAST, vega DESC NULLS LAST, rho DESC NULLS LAST, theo DESC NULLS LAST, last_trade_price DESC NULLS LAST) = 1) l
 WHERE l.expiry IS NOT NULL AND l.strike IS NOT NULL AND l.underlying_close IS NOT NULL
   AND l.open_interest > 0 AND l.expiry - l.pull_date > 7

@@ -4,7 +4,7 @@ SELECT pull_date, ticker, option_symbol, pull_ts_utc,
             WHEN underlying_close IS NULL THEN 'no_spot'
             WHEN open_interest IS NULL OR open_interest <= 0 THEN 'no_open_interest'
             WHEN expiry - pull_date <= 7 THEN 'near_expiry' END AS reason
-FROM (SELECT *, row_number() OVER (PARTITION BY pull_date, option_symbol ORDER BY pull_ts_utc DESC, underlying_close DESC NULLS LAST, open_interest DESC NULLS LAST, volume DESC NULLS LAST, ticker DESC NULLS LAST, provider DESC NULLS LAST, bid DESC NULLS LAST, bid_size DESC NULLS LAST, ask DESC NULLS LAST, ask_size DESC NULLS LAST, iv DESC NULLS LAST, delta DESC NULLS LAST, gamma DESC NULLS LAST, theta DESC NULLS LAST, vega DESC NULLS LAST, rho DESC NULLS LAST, theo DESC NULLS LAST, change DESC NULLS LAST, opt_open DESC NULLS LAST, opt_high DESC NULLS LAST, opt_low DESC NULLS LAST, tick DESC NULLS LAST, last_trade_price DESC NULLS LAST, last_trade_time DESC NULLS LAST, percent_change DESC NULLS LAST, prev_day_close DESC NULLS LAST, feed_timestamp DESC NULLS LAST) AS rn
+FROM (SELECT *, row_number() OVER (PARTITION BY pull_date, option_symbol ORDER BY pull_ts_utc DESC, underlying_close DESC NULLS LAST, open_interest DESC NULLS LAST, volume DESC NULLS LAST, ticker DESC NULLS LAST, bid DESC NULLS LAST, ask DESC NULLS LAST, iv DESC NULLS LAST, delta DESC NULLS LAST, gamma DESC NULLS LAST, theta DESC NULLS LAST, vega DESC NULLS LAST, rho DESC NULLS LAST, theo DESC NULLS LAST, last_trade_price DESC NULLS LAST) AS rn
       FROM _chain_decoded)
 WHERE rn > 1 OR expiry IS NULL OR strike IS NULL OR underlying_close IS NULL
    OR open_interest IS NULL OR open_interest <= 0 OR expiry - pull_date <= 7

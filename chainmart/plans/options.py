@@ -73,7 +73,7 @@ class OptionsMart:
     @cached_property
     def snapshot(self) -> DataFrame:
         """Daily snapshot, written."""
-        return publish_table(exposure.daily_snapshot_from_cells(self.cells), self._path("daily_snapshot"))
+        return publish_table(exposure.daily_snapshot_from_cells(self.facts, self.cells), self._path("daily_snapshot"))
 
     @cached_property
     def trend(self) -> DataFrame:
