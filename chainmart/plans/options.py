@@ -1,10 +1,9 @@
 """The options mart as a job: raw chain -> facts -> summaries -> dashboard.
 
-``OptionsMart`` builds each table at most once per job. Facts are
-checkpointed, and the daily snapshot, the GEX trend and the IV percentile
-table are written to the job's folder and read back, so every later step
-scans stored files instead of re-running the plan above it, and a lost
-executor costs only its own tasks.
+``OptionsMart`` builds each table at most once per job. Facts, the daily
+snapshot, the GEX trend and the IV percentile table are written to the job's
+folder and read back, so every later step scans stored files instead of
+re-running the plan above it, and a lost executor costs only its own tasks.
 """
 
 from __future__ import annotations
@@ -42,17 +41,27 @@ class OptionsMart:
 
     @cached_property
     def facts(self) -> DataFrame:
-        """Contract facts, checkpointed to the shared folder so every summary
-        scans them instead of re-deduplicating the raw chain."""
-        return contracts.contract_facts(self.chain, self.tables.positions).checkpoint()
+        """Contract facts, written once to the job's folder so every summary
+        scans them instead of re-deduplicating the raw chain. (A plain
+        written table computes them once; an unpersisted checkpoint would
+        compute them twice.)"""
+        return publish_table(contracts.contract_facts(self.chain, self.tables.positions), self._path("facts_stage"))
 
     def publish_facts(self) -> DataFrame:
         """Write the fact table partitioned by pull_date and return it."""
         return publish_table(self.facts, self._path("contract_facts"), partition_by=["pull_date"])
 
+    @cached_property
+    def facts_by_day(self) -> DataFrame:
+        """Facts hash-partitioned by (pull_date, ticker). Every summary below
+        is keyed by that pair or a superset of it, so this one shuffle serves
+        all their aggregates, windows and joins; a partition holds one day of
+        one ticker's chain, whatever the history length."""
+        return self.facts.repartition("pull_date", "ticker")
+
     @cached_property
     def cells(self) -> DataFrame:
-        return exposure.strike_cells(self.facts)
+        return exposure.strike_cells(self.facts_by_day)
 
     @cached_property
     def strike_gex(self) -> DataFrame:
@@ -73,7 +82,7 @@ class OptionsMart:
     @cached_property
     def snapshot(self) -> DataFrame:
         """Daily snapshot, written."""
-        return publish_table(exposure.daily_snapshot_from_cells(self.facts, self.cells), self._path("daily_snapshot"))
+        return publish_table(exposure.daily_snapshot_from_cells(self.facts_by_day, self.cells), self._path("daily_snapshot"))
 
     @cached_property
     def trend(self) -> DataFrame:
