@@ -54,6 +54,22 @@ def strike_gex(facts: DataFrame) -> DataFrame:
     return strike_gex_from_cells(strike_cells(facts))
 
 
+def gex_by_expiry_from_cells(cells: DataFrame) -> DataFrame:
+    """Per day and expiry: call, put and net GEX, open interest and the
+    expiry's share of the day's absolute net GEX (the term structure of
+    dealer gamma between the strike and day views)."""
+    e = cells.groupBy(*DAY, "expiry", "dte", "series_type").agg(
+        F.sum("call_gex").alias("call_gex"),
+        F.sum("put_gex").alias("put_gex"),
+        F.sum("net_gex").alias("net_gex"),
+        F.sum("total_oi").alias("total_oi"),
+    )
+    day_abs = Window.partitionBy(*DAY)
+    return e.withColumn(
+        "abs_gex_share", safe_div(F.abs(F.col("net_gex")), F.sum(F.abs(F.col("net_gex"))).over(day_abs))
+    ).select("pull_date", "ticker", "expiry", "dte", "series_type", "call_gex", "put_gex", "net_gex", "total_oi", "abs_gex_share")
+
+
 def daily_net_gex(strike_gex_rows: DataFrame) -> DataFrame:
     """Per day: total net GEX and the strike of the rank-1 (strike, expiry) cell."""
     return strike_gex_rows.groupBy(*DAY).agg(

@@ -289,3 +289,14 @@ def wilder_adx(bar_history: DataFrame, period: int = PERIOD) -> DataFrame:
     """Wilder-smoothed +DI, -DI, DX and ADX per ticker (recursive, unrounded)."""
     bars = latest_bars(bar_history).select("ticker", "trade_date", "high", "low", "close")
     return bars.groupBy("ticker").applyInPandas(wilder_kernel("adx", period), WILDER_ADX_SCHEMA)
+
+
+def regime_changes(regime: DataFrame) -> DataFrame:
+    """Bars whose regime label differs from the instrument's previous
+    labelled bar, with the previous label and date."""
+    w = _series()
+    return (
+        regime.withColumns({"prev_regime": F.lag("regime").over(w), "prev_trade_date": F.lag("trade_date").over(w)})
+        .filter(F.col("prev_regime").isNotNull() & (F.col("prev_regime") != F.col("regime")))
+        .select("trade_date", "ticker", "prev_trade_date", "prev_regime", "regime", "adx14", "atr_percentile_60d")
+    )

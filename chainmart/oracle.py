@@ -64,6 +64,8 @@ DEPENDS = {
     "range_check": ["contract_facts", "iv_percentile"],
     "reconcile_metrics": ["daily_snapshot", "bar_facts"],
     "gex_zscore_check": ["daily_net_gex"],
+    "gex_by_expiry": _FACTS,
+    "bar_regime_changes": ["market_regime"],
 }
 
 

@@ -54,6 +54,11 @@ def strike_gex(spark: SparkSession, root: str) -> DataFrame:
     return OptionsMart(spark, root).strike_gex
 
 
+def gex_by_expiry(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker-day and expiry: call, put and net GEX and each expiry's share of the day's |GEX|."""
+    return exposure.gex_by_expiry_from_cells(OptionsMart(spark, root).cells)
+
+
 def daily_net_gex(spark: SparkSession, root: str) -> DataFrame:
     return OptionsMart(spark, root).daily_net_gex
 
@@ -244,6 +249,11 @@ def market_regime(spark: SparkSession, root: str) -> DataFrame:
     return BarsMart(spark, root).regime
 
 
+def bar_regime_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which an instrument's bar regime label changes."""
+    return indicators.regime_changes(BarsMart(spark, root).regime)
+
+
 def wilder_atr(spark: SparkSession, root: str) -> DataFrame:
     return indicators.wilder_atr(TableSet(spark, root).bar_history)
 
