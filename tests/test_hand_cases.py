@@ -51,7 +51,10 @@ def _chain(spark, rows):
 
 def test_dollar_gamma_and_series_labels(spark):
     pull = D(2026, 1, 2)
-    sym = lambda days, side="C": f"ABC{(pull + dt.timedelta(days=days)):%y%m%d}{side}00030000"
+
+    def sym(days, side="C"):
+        return f"ABC{(pull + dt.timedelta(days=days)):%y%m%d}{side}00030000"
+
     chain = _chain(
         spark,
         [
