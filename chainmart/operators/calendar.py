@@ -33,6 +33,18 @@ def date_spine(spark, start, end) -> DataFrame:
     return spark.range(days).select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("date_key"))
 
 
+def calendar_event_flags(calendar: DataFrame, events: DataFrame, flags: dict[str, str] = EVENT_FLAGS) -> DataFrame:
+    """Add one boolean per event kind: true when some event on the date has
+    exactly that type, false (never NULL) otherwise. Events are collapsed to
+    one row per date before the join."""
+    ev = events.groupBy(F.col("event_date").alias("date_key")).agg(
+        *[F.bool_or(F.col("event_type") == kind).alias(flag) for flag, kind in flags.items()]
+    )
+    return calendar.join(ev, "date_key", "left").withColumns(
+        {flag: F.coalesce(F.col(flag), F.lit(False)) for flag in flags}
+    )
+
+
 def trading_calendar(holidays: DataFrame, events: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """One row per date: Monday-based weekday (0-6), ISO week, month, quarter,
     year, holiday and early-close flags and event flags.
@@ -51,17 +63,13 @@ def trading_calendar(holidays: DataFrame, events: DataFrame, start=DEFAULT_START
         )
         .withColumn("is_holiday", F.lit(True))
     )
-    ev = events.groupBy(F.col("event_date").alias("date_key")).agg(
-        *[F.bool_or(F.col("event_type") == kind).alias(flag) for flag, kind in EVENT_FLAGS.items()]
-    )
     d = F.col("date_key")
-    cal = date_spine(spark, start, end).join(hol, "date_key", "left").join(ev, "date_key", "left")
+    cal = calendar_event_flags(date_spine(spark, start, end).join(hol, "date_key", "left"), events)
     cal = cal.withColumns(
         {
             "dow": ((F.dayofweek(d) + 5) % 7).cast("int"),
             "is_holiday": F.coalesce(F.col("is_holiday"), F.lit(False)),
             "is_early_close": F.coalesce(F.col("is_early_close"), F.lit(False)),
-            **{flag: F.coalesce(F.col(flag), F.lit(False)) for flag in EVENT_FLAGS},
             "week_of_year": F.weekofyear(d),
             "month": F.month(d),
             "quarter": F.quarter(d),

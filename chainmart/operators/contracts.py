@@ -112,13 +112,23 @@ def contract_facts(chain: DataFrame, positions: DataFrame) -> DataFrame:
         gex_contribution(F.col("gamma"), F.col("open_interest"), spot, F.col("option_type")).alias("gex_contribution"),
         "pull_ts_utc",
     )
-    labelled = facts.join(warrant_expiries(positions), ["ticker", "expiry"], "left").withColumn(
-        "series_type",
-        F.when(F.col("_is_warrant"), F.lit("WARRANT"))
-        .when(F.col("dte") > LEAP_DAYS, F.lit("LEAP"))
-        .otherwise(F.lit("MONTHLY")),
+    return series_classify(facts, positions).select(*FACT_COLUMNS)
+
+
+def series_classify(facts: DataFrame, positions: DataFrame, leap_days: int = LEAP_DAYS) -> DataFrame:
+    """Add series_type: WARRANT where a position holds the (ticker, expiry),
+    else LEAP beyond ``leap_days`` to expiry, else MONTHLY. The held pairs
+    are a small distinct table joined on both keys."""
+    return (
+        facts.join(warrant_expiries(positions), ["ticker", "expiry"], "left")
+        .withColumn(
+            "series_type",
+            F.when(F.col("_is_warrant"), F.lit("WARRANT"))
+            .when(F.col("dte") > leap_days, F.lit("LEAP"))
+            .otherwise(F.lit("MONTHLY")),
+        )
+        .drop("_is_warrant")
     )
-    return labelled.select(*FACT_COLUMNS)
 
 
 def fact_rejects(chain: DataFrame) -> DataFrame:

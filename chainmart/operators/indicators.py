@@ -49,23 +49,29 @@ def true_range_col(high, low, prev_close):
     return F.greatest(high - low, F.abs(high - prev_close), F.abs(low - prev_close))
 
 
+def true_range(bars: DataFrame) -> DataFrame:
+    """Add the unrounded true range ``tr`` to one-bar-per-day rows."""
+    return bars.withColumn("tr", true_range_col(F.col("high"), F.col("low"), F.lag("close").over(_series())))
+
+
+def atr(bars: DataFrame, period: int = PERIOD) -> DataFrame:
+    """Add ``atr``: the simple mean of ``tr`` over the bar and its
+    period - 1 predecessors, NULL until a full window exists."""
+    w = _series()
+    return bars.withColumn(
+        "atr",
+        F.when(F.row_number().over(w) >= period, F.avg("tr").over(w.rowsBetween(-(period - 1), 0))),
+    )
+
+
 def bar_facts(bar_history: DataFrame, period: int = PERIOD) -> DataFrame:
     """True range and simple ``period``-bar ATR per bar, both at 4 dp; ATR is
     NULL for a ticker's first period - 1 bars."""
-    w = _series()
-    bars = latest_bars(bar_history)
-    bars = bars.withColumn(
-        "_tr", true_range_col(F.col("high"), F.col("low"), F.lag("close").over(w))
-    ).withColumns(
-        {
-            "_n": F.row_number().over(w),
-            "_atr": F.avg("_tr").over(w.rowsBetween(-(period - 1), 0)),
-        }
-    )
+    bars = atr(true_range(latest_bars(bar_history)), period)
     return bars.select(
         "trade_date", "ticker", "open", "high", "low", "close", "volume",
-        round_half_away(F.col("_tr"), 4).alias("tr"),
-        F.when(F.col("_n") >= period, round_half_away(F.col("_atr"), 4)).alias("atr14"),
+        round_half_away(F.col("tr"), 4).alias("tr"),
+        round_half_away(F.col("atr"), 4).alias("atr14"),
     )
 
 

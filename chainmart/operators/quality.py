@@ -37,6 +37,45 @@ def check_not_null(df: DataFrame, cols: Sequence[str], keep: Sequence[str]) -> D
     return df.filter(any_null).select(*keep, null_columns(cols).alias("null_columns"))
 
 
+def check_unique(df: DataFrame, keys: Sequence[str], skip_null_keys: bool = False) -> DataFrame:
+    """Key values occurring on more than one row, with their row count."""
+    if skip_null_keys:
+        for k in keys:
+            df = df.filter(F.col(k).isNotNull())
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count")).filter(F.col("row_count") > 1)
+
+
+def check_accepted_values(df: DataFrame, col: str, values: Sequence) -> DataFrame:
+    """Values of ``col`` outside ``values`` (compared exactly; NULL passes),
+    with how many rows carry each."""
+    return (
+        df.filter(F.col(col).isNotNull() & ~F.col(col).isin(*values))
+        .groupBy(col)
+        .agg(F.count(F.lit(1)).alias("row_count"))
+    )
+
+
+def check_relationship(child: DataFrame, col: str, parent: DataFrame, key: str) -> DataFrame:
+    """Non-NULL foreign keys of ``child`` with no parent row, counted per
+    value. Values are reduced map-side before the anti-join."""
+    return (
+        child.filter(F.col(col).isNotNull())
+        .groupBy(col)
+        .agg(F.count(F.lit(1)).alias("row_count"))
+        .join(parent.select(F.col(key).alias(col)).distinct(), col, "left_anti")
+    )
+
+
+def check_range(df: DataFrame, col: str, lo=None, hi=None) -> DataFrame:
+    """Rows whose ``col`` lies outside the inclusive [lo, hi]; NULL passes."""
+    cond = F.lit(False)
+    if lo is not None:
+        cond = cond | (F.col(col) < lo)
+    if hi is not None:
+        cond = cond | (F.col(col) > hi)
+    return df.filter(cond)
+
+
 def facts_not_null_check(facts: DataFrame, cols: Sequence[str] = FACT_REQUIRED) -> DataFrame:
     return check_not_null(facts, cols, ["pull_date", "option_symbol"])
 

@@ -245,3 +245,40 @@ def test_calendar_flags(spark):
     assert c[D(2025, 11, 28)].is_trading_day and c[D(2025, 11, 28)].is_holiday and c[D(2025, 11, 28)].is_early_close
     assert c[D(2025, 11, 28)].has_fomc and not c[D(2025, 11, 28)].has_cpi
     assert (c[D(2027, 1, 1)].week_of_year, c[D(2027, 1, 1)].year, c[D(2027, 1, 1)].dow) == (53, 2027, 4)
+
+
+def test_seed_csv_load(spark, tmp_path):
+    from chainmart.sources.schemas import HOLIDAYS
+    from chainmart.sources.seeds import seed_load
+
+    # Made-up holiday rows for the test.
+    (tmp_path / "h.csv").write_text(
+        "holiday_date,exchange,holiday_name,early_close\n2026-01-01,X,New Year,false\n2026-11-27,X,,true\n"
+    )
+    rows = seed_load(spark, str(tmp_path / "h.csv"), HOLIDAYS).orderBy("holiday_date").collect()
+    assert [(r.holiday_date, r.holiday_name, r.early_close) for r in rows] == [
+        (D(2026, 1, 1), "New Year", False), (D(2026, 11, 27), None, True)]
+
+
+def test_generic_checks_find_planted_rows(spark):
+    df = spark.createDataFrame(
+        [(1, "a", 5.0), (1, "b", 600.0), (2, None, None), (3, "zz", 4.0)], "k int, kind string, spot double"
+    )
+    assert [r.k for r in quality.check_unique(df, ["k"]).collect()] == [1]
+    assert {r.kind for r in quality.check_accepted_values(df, "kind", ["a", "b"]).collect()} == {"zz"}
+    parent = spark.createDataFrame([(1,), (2,)], "id int")
+    assert [r.k for r in quality.check_relationship(df, "k", parent, "id").collect()] == [3]
+    assert sorted(r.spot for r in quality.check_range(df, "spot", 5, 500).collect()) == [4.0, 600.0]
+
+
+def test_series_classify_and_event_flags(spark):
+    facts = spark.createDataFrame([("A", D(2027, 1, 15), 400), ("A", D(2026, 3, 20), 400), ("B", D(2026, 3, 20), 20)],
+                                  "ticker string, expiry date, dte int")
+    held = spark.createDataFrame([("p", "A", 30.0, D(2027, 1, 15), 1, 0)],
+                                 "position_id string, ticker string, warrant_strike double, warrant_expiry date, warrant_qty int, share_qty int")
+    got = {(r.ticker, r.expiry): r.series_type for r in contracts.series_classify(facts, held).collect()}
+    assert got == {("A", D(2027, 1, 15)): "WARRANT", ("A", D(2026, 3, 20)): "LEAP", ("B", D(2026, 3, 20)): "MONTHLY"}
+    spine = spark.createDataFrame([(D(2026, 1, 5),), (D(2026, 1, 6),)], "date_key date")
+    ev = spark.createDataFrame([(1, D(2026, 1, 5), " NFP"), (2, D(2026, 1, 5), "NFP")], "event_id bigint, event_date date, event_type string")
+    flags = {r.date_key: (r.has_nfp, r.has_cpi) for r in cal.calendar_event_flags(spine, ev).collect()}
+    assert flags == {D(2026, 1, 5): (True, False), D(2026, 1, 6): (False, False)}
