@@ -95,12 +95,18 @@ def upsert_into(
     kept_path = f"{state_path}/kept"
     kept.write.mode("overwrite").parquet(kept_path)
     kept = spark.read.schema(schema).parquet(kept_path).select(*schema.fieldNames())
-    touched = kept.select(part).distinct()
-    current = target.join(touched, part, "left_semi")
+    current = target.filter(F.col(part).isin(touched_values(kept, part)))
     overwrite_partitions(upsert_rows(current, kept, keys), table_path, [part], f"{state_path}/staging")
     return read_back(spark, table_path, schema)
 
 
+def touched_values(kept: DataFrame, part: str) -> list:
+    """The distinct partition values a load touches. A load spans a few
+    dates, so the list is small; filtering the stored table on it prunes the
+    scan to those partitions instead of reading the whole history."""
+    return [r[0] for r in kept.select(part).distinct().collect()]
+
+
 def insert_new_into(spark: SparkSession, table_path: str, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Append the batch's new keys to the stored table at ``table_path``.
 

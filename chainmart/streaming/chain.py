@@ -17,7 +17,7 @@ from pyspark.sql.utils import AnalysisException
 
 from chainmart.operators.contracts import occ_decode
 from chainmart.sources.chain import chain_flatten
-from chainmart.sources.loads import high_water_marks, one_per_key
+from chainmart.sources.loads import high_water_marks, one_per_key, touched_values
 from chainmart.sources.schemas import CHAIN_DOCS, CHAIN_QUOTES
 from chainmart.sources.sinks import overwrite_partitions, publish_table, read_back
 from chainmart.streaming.common import file_stream, run_to_end
@@ -58,17 +58,17 @@ def run_chain_ingest_stream(spark: SparkSession, docs_path: str, stored_chain: D
         )
         batch_path = f"{landed_path}/batch_id={batch_id}"
         kept.write.mode("overwrite").parquet(batch_path)
-        touched = spark.read.schema(schema).parquet(batch_path).select("pull_date").distinct()
-        if touched.isEmpty():
+        dates = touched_values(spark.read.schema(schema).parquet(batch_path), "pull_date")
+        if not dates:
             return
         landed = (
             spark.read.parquet(landed_path)
             .filter(F.col("batch_id") <= batch_id)
             .select(*schema.fieldNames())
-            .join(touched, "pull_date", "left_semi")
+            .filter(F.col("pull_date").isin(dates))
         )
         winners = one_per_key(landed, CHAIN_KEY)
-        survivors = base.join(touched, "pull_date", "left_semi").join(
+        survivors = base.filter(F.col("pull_date").isin(dates)).join(
             landed.select(*CHAIN_KEY).distinct(), CHAIN_KEY, "left_anti"
         )
         overwrite_partitions(
