@@ -18,6 +18,7 @@ from pyspark.sql.utils import AnalysisException
 
 from chainmart.operators.contracts import contract_facts
 from chainmart.operators.signals import flow_pressure
+from chainmart.sources.loads import touched_values
 from chainmart.sources.schemas import CHAIN_QUOTES
 from chainmart.streaming.common import file_stream, run_to_end
 
@@ -45,11 +46,11 @@ def run_unusual_flow_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*cols).withColumn("bucket", symbol_bucket(buckets))
         rows.write.mode("overwrite").partitionBy("bucket").parquet(f"{landed_path}/batch_id={batch_id}")
-        touched = spark.read.parquet(f"{landed_path}/batch_id={batch_id}").select("bucket").distinct()
+        buckets_hit = touched_values(spark.read.parquet(f"{landed_path}/batch_id={batch_id}"), "bucket")
+        touched = spark.createDataFrame([(b,) for b in buckets_hit], "bucket int")
         landed = (
             spark.read.parquet(landed_path)
-            .filter(F.col("batch_id") <= batch_id)
-            .join(touched, "bucket", "left_semi")
+            .filter((F.col("batch_id") <= batch_id) & F.col("bucket").isin(buckets_hit))
             .select(*cols)
         )
         flagged = (
