@@ -161,6 +161,17 @@ def chain_row_count_check(chain: DataFrame, lo: int = 500, hi: int = 3000) -> Da
     )
 
 
+def check_null_rate(df: DataFrame, by: Sequence[str], cols: Sequence[str], max_rate: float = 0.05) -> DataFrame:
+    """Groups where any of ``cols`` is NULL in more than ``max_rate`` of the
+    rows, with the group's row count and each column's NULL share."""
+    total = F.count(F.lit(1))
+    r = df.groupBy(*by).agg(total.alias("total"), *[(F.count_if(F.col(c).isNull()) / total).alias(f"null_{c}_rate") for c in cols])
+    worst = F.lit(False)
+    for c in cols:
+        worst = worst | (F.col(f"null_{c}_rate") > max_rate)
+    return r.filter(worst)
+
+
 def greek_null_rate_check(facts: DataFrame, max_rate: float = 0.05) -> DataFrame:
     """Ticker-days where gamma, delta or IV is NULL in more than ``max_rate``
     of the facts."""
@@ -304,9 +315,12 @@ def holiday_seed_check(holidays: DataFrame, events: DataFrame) -> DataFrame:
     return null_holidays.unionByName(null_events).unionByName(repeats).unionByName(bad_types)
 
 
-def gex_zscore_check(daily_gex: DataFrame, days: int = 5, min_obs: int = 3, z: float = 3.0) -> DataFrame:
-    """Each ticker's latest net GEX when it lies more than ``z`` sample
-    deviations from the mean of the prior ``days`` calendar days."""
+def gex_zscore_check(
+    daily_gex: DataFrame, days: int = 5, min_obs: int = 3, z: float = 3.0, latest_only: bool = True
+) -> DataFrame:
+    """Each ticker's latest net GEX (every day with ``latest_only=False``)
+    when it lies more than ``z`` sample deviations from the mean of the
+    prior ``days`` calendar days."""
     w = Window.partitionBy("ticker").orderBy(F.unix_date(F.col("pull_date"))).rangeBetween(-days, -1)
     s = daily_gex.select(
         "pull_date", "ticker", "net_gex",
@@ -314,7 +328,9 @@ def gex_zscore_check(daily_gex: DataFrame, days: int = 5, min_obs: int = 3, z: f
         F.avg("net_gex").over(w).alias("prior_mean"),
         F.stddev_samp("net_gex").over(w).alias("prior_stddev"),
     )
-    s = latest_rows(s).withColumn(
+    if latest_only:
+        s = latest_rows(s)
+    s = s.withColumn(
         "z_score", safe_div(F.abs(F.col("net_gex") - F.col("prior_mean")), F.col("prior_stddev"))
     )
     return s.filter(

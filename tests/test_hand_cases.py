@@ -282,3 +282,14 @@ def test_series_classify_and_event_flags(spark):
     ev = spark.createDataFrame([(1, D(2026, 1, 5), " NFP"), (2, D(2026, 1, 5), "NFP")], "event_id bigint, event_date date, event_type string")
     flags = {r.date_key: (r.has_nfp, r.has_cpi) for r in cal.calendar_event_flags(spine, ev).collect()}
     assert flags == {D(2026, 1, 5): (True, False), D(2026, 1, 6): (False, False)}
+
+
+def test_null_rate_and_every_day_zscore(spark):
+    df = spark.createDataFrame([("d1", None, 1.0), ("d1", 1.0, 1.0), ("d2", 1.0, 1.0)], "day string, a double, b double")
+    got = quality.check_null_rate(df, ["day"], ["a", "b"], max_rate=0.4).collect()
+    assert [(r.day, r.null_a_rate, r.null_b_rate) for r in got] == [("d1", 0.5, 0.0)]
+    days = [D(2026, 3, 2) + dt.timedelta(days=i) for i in range(5)]
+    gex = spark.createDataFrame([Row(pull_date=d, ticker="ABC", net_gex=v) for d, v in zip(days, [9.0, 10.0, 11.0, 14.0, 10.0])])
+    every = quality.gex_zscore_check(gex, latest_only=False).collect()
+    assert [(r.pull_date, r.z_score) for r in every] == [(days[3], pytest.approx(4.0))]
+    assert quality.gex_zscore_check(gex).collect() == []
