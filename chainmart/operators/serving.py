@@ -96,6 +96,8 @@ DASHBOARD_COLUMNS = (
     "volume_call_put_ratio", "peak_spot", "trough_spot", "recovery_from_trough", "drawdown_from_peak",
     "range_position_pct", "time_remaining_pct",
 )
+# Calendar attributes of the pull date, added when a calendar is given.
+DASHBOARD_CALENDAR_COLUMNS = ("is_trading_day", "has_fomc", "has_nfp", "has_cpi", "has_earnings")
 
 
 def dashboard(
@@ -106,12 +108,15 @@ def dashboard(
     mtm: DataFrame,
     flow: DataFrame,
     lifecycle: DataFrame,
+    calendar: DataFrame | None = None,
 ) -> DataFrame:
     """One wide row per day and position (a ticker without positions keeps
     one row with NULL position fields): the snapshot left-joined to the
     trend, alert, monitor (with its NEAR IV), mark, flow summary and
     lifecycle. Lifecycle columns are filled only on each position's latest
-    day; missing summaries stay NULL."""
+    day; missing summaries stay NULL. With a calendar (bounded by its date
+    range, so broadcast), the pull date's trading-day and event flags are
+    appended."""
     day = ["pull_date", "ticker"]
     t = trend.select(*day, "gex_regime", "net_gex_avg_5d", "net_gex_delta_1d", "spot_delta_1d")
     a = alerts.select(*day, F.col("alert_type").alias("gex_alert"))
@@ -139,4 +144,7 @@ def dashboard(
         .join(v, ["pull_date", "position_id"], "left")
         .join(lc, ["position_id", "pull_date"], "left")
     )
-    return wide.select(*DASHBOARD_COLUMNS)
+    if calendar is None:
+        return wide.select(*DASHBOARD_COLUMNS)
+    flags = calendar.select(F.col("date_key").alias("pull_date"), *DASHBOARD_CALENDAR_COLUMNS)
+    return wide.join(F.broadcast(flags), "pull_date", "left").select(*DASHBOARD_COLUMNS, *DASHBOARD_CALENDAR_COLUMNS)

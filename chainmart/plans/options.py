@@ -125,7 +125,8 @@ class OptionsMart:
     @cached_property
     def dashboard(self) -> DataFrame:
         return serving.dashboard(
-            self.snapshot, self.trend, self.alerts, self.monitor, self.mtm, self.flow_summary, self.lifecycle
+            self.snapshot, self.trend, self.alerts, self.monitor, self.mtm, self.flow_summary, self.lifecycle,
+            self.calendar,
         )
 
     @cached_property

@@ -280,7 +280,9 @@ def test_dashboard_has_one_row_per_day_and_position(spark, sf001):
     snap = queries.daily_snapshot(spark, sf001)
     held = TableSet(spark, sf001).positions.select("ticker").distinct()
     assert n == monitor + snap.join(held, "ticker", "left_anti").count()
-    assert len(board.columns) == 48
+    assert len(board.columns) == 53
+    flagged = board.filter("has_fomc OR has_nfp OR has_cpi OR has_earnings").count()
+    assert 0 < flagged < n
 
 
 def test_briefing_has_one_row_per_ticker(spark, sf001):
