@@ -289,3 +289,25 @@ def test_briefing_has_one_row_per_ticker(spark, sf001):
     brief = queries.daily_briefing(spark, sf001)
     tickers = TableSet(spark, sf001).chain_quotes.select("ticker").distinct().count()
     assert brief.count() == brief.select("ticker").distinct().count() == tickers
+
+
+def test_tickers_are_independent_and_partitioning_does_not_matter(spark, sf001):
+    from chainmart.operators import contracts, exposure, signals
+
+    t = TableSet(spark, sf001)
+    ticker = t.chain_quotes.select(F.min("ticker")).first()[0]
+
+    def trend(chain):
+        return signals.gex_trend(exposure.daily_snapshot(contracts.contract_facts(chain, t.positions)))
+
+    alone = trend(t.chain_quotes.filter(F.col("ticker") == ticker))
+    together = trend(t.chain_quotes).filter(F.col("ticker") == ticker)
+    cols = alone.columns
+    assert not compare(alone.collect(), cols, together.collect(), cols)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        reshuffled = trend(t.chain_quotes).filter(F.col("ticker") == ticker).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert not compare(reshuffled, cols, together.collect(), cols)
