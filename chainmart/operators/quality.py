@@ -151,14 +151,16 @@ def range_check(
     return spots.unionByName(pcts)
 
 
+def check_row_count(df: DataFrame, by: Sequence[str], lo: int | None = None, hi: int | None = None) -> DataFrame:
+    """Groups whose row count lies outside the inclusive [lo, hi]. A group
+    with no rows at all cannot be seen."""
+    counts = df.groupBy(*by).agg(F.count(F.lit(1)).alias("row_count"))
+    return check_range(counts, "row_count", lo, hi)
+
+
 def chain_row_count_check(chain: DataFrame, lo: int = 500, hi: int = 3000) -> DataFrame:
     """Ticker-days whose raw row count (repeats included) is outside [lo, hi]."""
-    n = F.col("row_count")
-    return (
-        chain.groupBy("pull_date", "ticker")
-        .agg(F.count(F.lit(1)).alias("row_count"))
-        .filter((n < lo) | (n > hi))
-    )
+    return check_row_count(chain, ["pull_date", "ticker"], lo, hi)
 
 
 def check_null_rate(df: DataFrame, by: Sequence[str], cols: Sequence[str], max_rate: float = 0.05) -> DataFrame:
