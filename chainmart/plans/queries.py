@@ -296,7 +296,8 @@ def chain_ingest(spark: SparkSession, root: str) -> DataFrame:
     out = work_dir(spark, "chain_ingest")
     path = stored_raw_chain(spark, t, out)
     batch = contracts.occ_decode(flatten_docs(t.chain_docs))
-    return upsert_into(spark, path, batch, CHAIN_KEY, "pull_date", f"{out}/state").select(*RAW_CHAIN_COLUMNS)
+    stored = upsert_into(spark, path, batch, CHAIN_KEY, "pull_date", f"{out}/state", marks_path=f"{out}/raw_chain_marks")
+    return stored.select(*RAW_CHAIN_COLUMNS)
 
 
 def chain_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -359,7 +360,9 @@ def options_mart_refresh(spark: SparkSession, root: str) -> DataFrame:
     out = work_dir(spark, "options_refresh")
     path = stored_raw_chain(spark, t, out)
     batch = contracts.occ_decode(flatten_docs(t.chain_docs))
-    raw = upsert_into(spark, path, batch, CHAIN_KEY, "pull_date", f"{out}/state").select(*CHAIN_QUOTES.fieldNames())
+    raw = upsert_into(
+        spark, path, batch, CHAIN_KEY, "pull_date", f"{out}/state", marks_path=f"{out}/raw_chain_marks"
+    ).select(*CHAIN_QUOTES.fieldNames())
     mart = OptionsMart(spark, root, out_dir=out, chain=raw)
     board = mart.publish_all()
     bars = BarsMart(spark, root, out_dir=out)

@@ -72,6 +72,7 @@ def upsert_into(
     date_col: str,
     state_path: str,
     partition_col: str | None = None,
+    marks_path: str | None = None,
 ) -> DataFrame:
     """Apply a high-water upsert to the stored table at ``table_path``.
 
@@ -79,24 +80,38 @@ def upsert_into(
     default, or a coarser column such as a month for small tables). The marks
     are saved under ``state_path`` before anything is written, so a rerun of
     the same load after a stop uses the same marks even if some partitions
-    were already replaced. Only the touched partitions are rewritten; the
-    staged copy lets the job read and replace the same table.
+    were already replaced. Only the touched partitions are read and
+    rewritten; the staged copy lets the job read and replace the same table.
+
+    With ``marks_path`` the per-ticker marks are kept in a small table
+    beside the store: read from there instead of scanning the whole stored
+    table, and advanced by the load's own dates afterwards.
     """
     part = partition_col or date_col
     target = spark.read.parquet(table_path)
     schema = target.schema
-    marks_path = f"{state_path}/marks"
+    run_marks = f"{state_path}/marks"
     try:
-        marks = spark.read.parquet(marks_path)
+        marks = spark.read.parquet(run_marks)
     except AnalysisException:
-        high_water_marks(target, date_col).write.mode("overwrite").parquet(marks_path)
-        marks = spark.read.parquet(marks_path)
+        start = None
+        if marks_path is not None:
+            try:
+                start = spark.read.parquet(marks_path)
+            except AnalysisException:
+                start = None
+        (start if start is not None else high_water_marks(target, date_col)).write.mode("overwrite").parquet(run_marks)
+        marks = spark.read.parquet(run_marks)
     kept = kept_batch(batch.select(*schema.fieldNames()), marks, date_col, keys)
     kept_path = f"{state_path}/kept"
     kept.write.mode("overwrite").parquet(kept_path)
     kept = spark.read.schema(schema).parquet(kept_path).select(*schema.fieldNames())
     current = target.filter(F.col(part).isin(touched_values(kept, part)))
     overwrite_partitions(upsert_rows(current, kept, keys), table_path, [part], f"{state_path}/staging")
+    if marks_path is not None:
+        advanced = marks.unionByName(high_water_marks(kept, date_col)).groupBy("ticker").agg(F.max("_mark").alias("_mark"))
+        advanced.write.mode("overwrite").parquet(f"{state_path}/marks_next")
+        spark.read.parquet(f"{state_path}/marks_next").write.mode("overwrite").parquet(marks_path)
     return read_back(spark, table_path, schema)
 
 

@@ -311,3 +311,27 @@ def test_tickers_are_independent_and_partitioning_does_not_matter(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert not compare(reshuffled, cols, together.collect(), cols)
+
+
+def test_kept_marks_table_tracks_the_store(spark, sf001):
+    from chainmart.operators.contracts import occ_decode
+    from chainmart.sources.chain import chain_flatten
+    from chainmart.sources.loads import high_water_marks, upsert_into
+    from chainmart.sources.sinks import publish_table
+
+    t = TableSet(spark, sf001)
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    path, marks = f"{work}/raw", f"{work}/marks"
+    publish_table(occ_decode(t.chain_quotes), path, partition_by=["pull_date"])
+    docs = t.chain_docs
+    first_half = docs.filter(F.col("pull_date") < "2026-07-01")
+    keys = ["pull_date", "option_symbol"]
+    cols = CHAIN_QUOTES.fieldNames()
+    for i, part in enumerate([first_half, docs]):
+        stored = upsert_into(spark, path, occ_decode(chain_flatten(part)), keys, "pull_date", f"{work}/s{i}", marks_path=marks)
+        assert _rows(spark.read.parquet(marks), ["ticker", "_mark"]) == _rows(high_water_marks(stored, "pull_date"), ["ticker", "_mark"])
+    plain = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    publish_table(occ_decode(t.chain_quotes), f"{plain}/raw", partition_by=["pull_date"])
+    for i, part in enumerate([first_half, docs]):
+        expected = upsert_into(spark, f"{plain}/raw", occ_decode(chain_flatten(part)), keys, "pull_date", f"{plain}/s{i}")
+    assert _rows(stored, cols) == _rows(expected, cols)
