@@ -20,3 +20,20 @@ def round_half_away(col: Column, places: int) -> Column:
 def safe_div(num: Column, den: Column) -> Column:
     """num / den as a double, NULL when den is 0 or NULL (never an error)."""
     return F.when(den != 0, num.cast("double") / den.cast("double"))
+
+
+def wall_clock(value) -> Column:
+    """A TIMESTAMP_NTZ literal holding the given wall-clock time exactly.
+
+    Built from text, so neither the Python process's nor the session's time
+    zone can shift it (a datetime literal would be read as local time).
+    """
+    import datetime as dt
+
+    if isinstance(value, dt.datetime):
+        text = value.replace(tzinfo=None).isoformat(sep=" ")
+    elif isinstance(value, dt.date):
+        text = f"{value.isoformat()} 00:00:00"
+    else:
+        text = str(value)
+    return F.lit(text).cast("timestamp_ntz")

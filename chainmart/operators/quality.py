@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainmart.functions import safe_div
+from chainmart.functions import safe_div, wall_clock
 from chainmart.operators.serving import latest_rows
 
 FACT_REQUIRED = (
@@ -216,7 +216,7 @@ def freshness_check(
 ) -> DataFrame:
     """Age in hours of each ticker's newest load in the raw chain and the
     stored bars at ``as_of``, graded pass, warn (> warn_hours) or error."""
-    at = F.lit(_as_timestamp(as_of)).cast("timestamp_ntz")
+    at = wall_clock(_as_timestamp(as_of))
 
     def newest(df: DataFrame, name: str) -> DataFrame:
         return df.groupBy("ticker").agg(F.max("pull_ts_utc").alias("latest_load")).select(

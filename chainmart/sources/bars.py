@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chainmart.functions import wall_clock
+
 DEFAULT_PROVIDER = "feed_b"
 
 
@@ -17,7 +17,6 @@ def bars_normalize(feed: DataFrame, pull_ts_utc, provider: str = DEFAULT_PROVIDE
     ``pull_ts_utc`` is the load time (a datetime or ISO string), the same on
     every row. Repeated rows are kept.
     """
-    ts = pull_ts_utc if isinstance(pull_ts_utc, dt.datetime) else dt.datetime.fromisoformat(str(pull_ts_utc))
     return feed.select(
         F.to_date(F.col("Date")).alias("trade_date"),
         "ticker",
@@ -28,5 +27,5 @@ def bars_normalize(feed: DataFrame, pull_ts_utc, provider: str = DEFAULT_PROVIDE
         F.col("Low").alias("low"),
         F.col("Close").alias("close"),
         F.col("Volume").alias("volume"),
-        F.lit(ts).cast("timestamp_ntz").alias("pull_ts_utc"),
+        wall_clock(pull_ts_utc).alias("pull_ts_utc"),
     )
