@@ -181,6 +181,46 @@ def iv_percentile(atm: DataFrame, days: int = IV_WINDOW_DAYS, min_obs: int = IV_
     )
 
 
+def iv_percentile_approx(
+    atm: DataFrame, days: int = IV_WINDOW_DAYS, min_obs: int = IV_MIN_OBS, points: int = 400, accuracy: int = 10000
+) -> DataFrame:
+    """Trailing ATM IV percentile from a quantile sketch of each window.
+
+    Each row's trailing window is summarised by ``points + 1`` approximate
+    quantiles (memory bounded by the sketch, not by the window length); the
+    share of quantile points below today's IV estimates the share of lower
+    values to within 1 / points, and the n / (n - 1) rescaling matches the
+    exact definition. With the defaults the percentile stays within about
+    0.26 points of the exact one. Counts, mean, min and max are exact.
+    """
+    w = _by_day(days, part=("ticker", "expiry_bucket"))
+    probs = [i / points for i in range(points + 1)]
+    a = atm.withColumns(
+        {
+            "history_days": F.count(F.lit(1)).over(w),
+            "_avg": F.avg(F.col("iv_atm").cast(EXACT)).over(w),
+            "iv_min_trailing": F.min("iv_atm").over(w),
+            "iv_max_trailing": F.max("iv_atm").over(w),
+            "_q": F.percentile_approx("iv_atm", probs, accuracy).over(w),
+        }
+    )
+    n = F.col("history_days")
+    below = F.greatest(F.size(F.filter(F.col("_q"), lambda q: q < F.col("iv_atm"))) - F.lit(1), F.lit(0))
+    share = below / F.lit(float(points))
+    p = F.when((n >= min_obs) & (n > 1), F.least(F.lit(100.0), share * n / (n - 1) * F.lit(100.0)))
+    return (
+        a.withColumn("_p", p)
+        .withColumns(
+            {
+                "iv_percentile_252d": round_half_away(F.col("_p"), 2),
+                "iv_avg_trailing": F.round(F.col("_avg"), 6).cast("double"),
+                "iv_regime": _iv_regime(F.col("_p"), n, min_obs),
+            }
+        )
+        .select(*IV_COLUMNS)
+    )
+
+
 FLOW_COLUMNS = (
     "pull_date", "ticker", "expiry", "strike", "option_type", "option_symbol", "spot", "dte",
     "series_type", "volume", "open_interest", "oi_delta_1d", "delta_weighted_volume",

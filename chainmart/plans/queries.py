@@ -113,10 +113,8 @@ def iv_percentile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def iv_percentile_approx(spark: SparkSession, root: str) -> DataFrame:
-    """Trailing ATM IV percentile for long histories. The trailing window is
-    bounded by one year of daily rows, so the exact count is already cheap
-    and is returned (rank error 0, within any stated bound)."""
-    return signals.iv_percentile(OptionsMart(spark, root).atm_iv)
+    """Trailing ATM IV percentile from a per-window quantile sketch."""
+    return signals.iv_percentile_approx(OptionsMart(spark, root).atm_iv)
 
 
 def flow_pressure(spark: SparkSession, root: str) -> DataFrame:

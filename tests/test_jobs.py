@@ -221,11 +221,28 @@ def test_approximate_percentiles_stay_within_one_point(spark, sf001):
     for r in approx:
         assert abs(r.atr_percentile_60d - exact[(r.ticker, r.trade_date)]) <= 1.0
         assert 0.0 <= r.atr_percentile_60d <= 100.0
-    iv_exact = {(r.pull_date, r.ticker, r.expiry_bucket): r.iv_percentile_252d for r in queries.iv_percentile(spark, sf001).collect()}
-    for r in queries.iv_percentile_approx(spark, sf001).collect():
+    from chainmart.operators import signals
+    from chainmart.plans.options import OptionsMart
+
+    assert queries.iv_percentile_approx(spark, sf001).count() == queries.iv_percentile(spark, sf001).count()
+    # A low min_obs makes the percentile defined on most rows of this small history.
+    atm = OptionsMart(spark, sf001).atm_iv
+    iv_exact = {(r.pull_date, r.ticker, r.expiry_bucket): r for r in signals.iv_percentile(atm, min_obs=20).collect()}
+    approx_rows = signals.iv_percentile_approx(atm, min_obs=20).collect()
+    assert len(approx_rows) == len(iv_exact)
+    checked = 0
+    for r in approx_rows:
         e = iv_exact[(r.pull_date, r.ticker, r.expiry_bucket)]
-        assert (r.iv_percentile_252d is None) == (e is None)
-        assert e is None or abs(r.iv_percentile_252d - e) <= 1.0
+        assert (r.iv_percentile_252d is None) == (e.iv_percentile_252d is None)
+        assert (r.history_days, r.iv_avg_trailing, r.iv_min_trailing, r.iv_max_trailing) == (
+            e.history_days, e.iv_avg_trailing, e.iv_min_trailing, e.iv_max_trailing)
+        if e.iv_percentile_252d is not None:
+            checked += 1
+            assert abs(r.iv_percentile_252d - e.iv_percentile_252d) <= 1.0
+            assert 0.0 <= r.iv_percentile_252d <= 100.0
+            if r.iv_regime != e.iv_regime:
+                assert min(abs(e.iv_percentile_252d - 25), abs(e.iv_percentile_252d - 75)) <= 1.0
+    assert checked > 100
 
 
 def test_contract_count_within_five_percent(spark, sf001):
