@@ -293,3 +293,32 @@ def test_null_rate_and_every_day_zscore(spark):
     every = quality.gex_zscore_check(gex, latest_only=False).collect()
     assert [(r.pull_date, r.z_score) for r in every] == [(days[3], pytest.approx(4.0))]
     assert quality.gex_zscore_check(gex).collect() == []
+
+
+def test_flatten_rounds_counts_and_skips_empty_elements(spark):
+    from chainmart.sources.chain import chain_flatten
+    from chainmart.sources.schemas import CHAIN_DOCS, CHAIN_OPTION_ELEMENT
+
+    def element(symbol, oi, volume):
+        e = {f.name: None for f in CHAIN_OPTION_ELEMENT.fields}
+        e.update(option=symbol, open_interest=oi, volume=volume, bid_size=2.0, ask_size=-0.5)
+        return e
+
+    ts = dt.datetime(2026, 7, 1, 20, 45)
+    # Made-up provider documents for the test.
+    docs = spark.createDataFrame(
+        [
+            (1, D(2026, 7, 1), "ABC", "p", ts, "2026-07-01 16:15:00",
+             {"close": 25.5, "options": [element("ABC260717C00025000", 12.5, -12.5), element(None, 1.0, 1.0),
+                                         element("ABC260717P00025000", 3.0e9, None)]}),
+            (2, D(2026, 7, 1), "ABC", "p", ts, "x", {"close": None, "options": []}),
+            (3, D(2026, 7, 1), "ABC", "p", ts, "x", None),
+        ],
+        CHAIN_DOCS,
+    )
+    rows = {r.option_symbol: r for r in chain_flatten(docs).collect()}
+    assert set(rows) == {"ABC260717C00025000", "ABC260717P00025000"}
+    call = rows["ABC260717C00025000"]
+    assert (call.open_interest, call.volume, call.bid_size, call.ask_size) == (13, -13, 2, -1)
+    assert (call.underlying_close, call.feed_timestamp, call.pull_ts_utc) == (25.5, "2026-07-01 16:15:00", ts)
+    assert (rows["ABC260717P00025000"].open_interest, rows["ABC260717P00025000"].volume) == (None, None)
