@@ -322,3 +322,25 @@ def test_flatten_rounds_counts_and_skips_empty_elements(spark):
     assert (call.open_interest, call.volume, call.bid_size, call.ask_size) == (13, -13, 2, -1)
     assert (call.underlying_close, call.feed_timestamp, call.pull_ts_utc) == (25.5, "2026-07-01 16:15:00", ts)
     assert (rows["ABC260717P00025000"].open_interest, rows["ABC260717P00025000"].volume) == (None, None)
+
+
+def test_reconcile_reports_farthest_value_and_rule_severity(spark):
+    d = D(2026, 7, 1)
+    snap = spark.createDataFrame([(d, "ABC", 30.0, 1.0)], "pull_date date, ticker string, max_pain_strike double, pc_ratio double")
+    bars = spark.createDataFrame([(d, "ABC", 100.0), (d, "XYZ", 50.0)], "trade_date date, ticker string, close double")
+    # Made-up outside values for the test.
+    ext = spark.createDataFrame(
+        [(d, "ABC", "max_pain", 31.0, "s"), (d, "ABC", "max_pain", 28.0, "s"), (d, "ABC", "pc_ratio", 1.01, "s"),
+         (d, "ABC", "close", 100.05, "s"), (d, "ABC", "Close", 500.0, "s"), (d, "XYZ", "close", None, "s")],
+        "pull_date date, ticker string, metric string, value double, source string",
+    )
+    rules = spark.createDataFrame(
+        [("max_pain", "v", "warn", "relative", 0.05), ("pc_ratio", "v", "warn", "absolute", 0.02), ("close", "v", "fail", "relative", 0.001)],
+        "metric string, source string, severity string, mode string, tolerance double",
+    )
+    got = {(r.ticker, r.metric): r for r in quality.reconcile_metrics(snap, bars, ext, rules).collect()}
+    assert (got[("ABC", "max_pain")].external_value, got[("ABC", "max_pain")].status) == (28.0, "warn")
+    assert got[("ABC", "max_pain")].abs_difference == pytest.approx(2.0)
+    assert got[("ABC", "pc_ratio")].status == "pass"
+    assert (got[("ABC", "close")].external_value, got[("ABC", "close")].status) == (100.05, "pass")
+    assert (got[("XYZ", "close")].external_value, got[("XYZ", "close")].status) == (None, "unavailable")
