@@ -344,3 +344,20 @@ def test_reconcile_reports_farthest_value_and_rule_severity(spark):
     assert got[("ABC", "pc_ratio")].status == "pass"
     assert (got[("ABC", "close")].external_value, got[("ABC", "close")].status) == (100.05, "pass")
     assert (got[("XYZ", "close")].external_value, got[("XYZ", "close")].status) == (None, "unavailable")
+
+
+def test_upcoming_events_window_and_missing_days(spark):
+    as_of = D(2026, 7, 1)
+    ev = spark.createDataFrame(
+        [(3, as_of, "FOMC", "a", None, "s", None), (1, as_of + dt.timedelta(days=14), "cpi", "b", "high", "s", None),
+         (2, as_of + dt.timedelta(days=15), "NFP", "c", None, "s", None), (4, as_of - dt.timedelta(days=1), "NFP", "d", None, "s", None),
+         (5, as_of, "FOMC", "a", None, "s", None)],
+        "event_id bigint, event_date date, event_type string, event_name string, impact string, source string, ticker string",
+    )
+    assert [r.event_id for r in cal.upcoming_events(ev, as_of).collect()] == [3, 5, 1]
+    hol = spark.createDataFrame([(D(2026, 7, 3), "X", "Day", False)], "holiday_date date, exchange string, holiday_name string, early_close boolean")
+    calendar = cal.trading_calendar(hol, ev.limit(0), "2026-06-01", "2026-07-31")
+    chain = spark.createDataFrame([("ABC", D(2026, 6, 29)), ("ABC", D(2026, 7, 1)), ("ABC", D(2026, 7, 7)), ("XYZ", D(2026, 7, 1))],
+                                  "ticker string, pull_date date")
+    got = sorted((r.ticker, r.missing_date) for r in cal.missing_pull_days(chain, calendar).collect())
+    assert got == [("ABC", D(2026, 6, 30)), ("ABC", D(2026, 7, 2)), ("ABC", D(2026, 7, 6))]
