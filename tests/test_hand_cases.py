@@ -361,3 +361,17 @@ def test_upcoming_events_window_and_missing_days(spark):
                                   "ticker string, pull_date date")
     got = sorted((r.ticker, r.missing_date) for r in cal.missing_pull_days(chain, calendar).collect())
     assert got == [("ABC", D(2026, 6, 30)), ("ABC", D(2026, 7, 2)), ("ABC", D(2026, 7, 6))]
+
+
+def test_freshness_grades_by_age(spark):
+    at = dt.datetime(2026, 7, 10, 12, 0)
+    loads = spark.createDataFrame(
+        [("A", at - dt.timedelta(hours=26)), ("B", at - dt.timedelta(hours=26, minutes=1)), ("C", at - dt.timedelta(hours=48, seconds=1))],
+        "ticker string, pull_ts_utc timestamp_ntz",
+    )
+    bars = spark.createDataFrame([("A", at)], "ticker string, pull_ts_utc timestamp_ntz")
+    got = {(r.table_name, r.ticker): (r.age_hours, r.status) for r in quality.freshness_check(loads, bars, at).collect()}
+    assert got[("chain_quotes", "A")] == (26.0, "pass")
+    assert got[("chain_quotes", "B")][1] == "warn"
+    assert got[("chain_quotes", "C")][1] == "error"
+    assert got[("bar_history", "A")] == (0.0, "pass")
