@@ -375,3 +375,24 @@ def test_freshness_grades_by_age(spark):
     assert got[("chain_quotes", "B")][1] == "warn"
     assert got[("chain_quotes", "C")][1] == "error"
     assert got[("bar_history", "A")] == (0.0, "pass")
+
+
+def test_scorecard_status_rules(spark):
+    empty = spark.createDataFrame([], "x int")
+    one = spark.createDataFrame([(1,)], "x int")
+    fresh_warn = spark.createDataFrame([("warn",), ("pass",)], "status string")
+    fresh_mixed = spark.createDataFrame([("warn",), ("error",)], "status string")
+    recon = spark.createDataFrame([("warn",), ("unavailable",), ("pass",)], "status string")
+    nulls = spark.createDataFrame([(1,)], "y int")
+
+    def card(freshness):
+        rows = quality.quality_scorecard(empty, one, empty, empty, empty, nulls, empty, freshness, recon).collect()
+        return {r.control_class: (r.violation_count, r.status) for r in rows}
+
+    c = card(fresh_warn)
+    assert c["primary_key"] == (0, "pass")
+    assert c["duplicates"] == (1, "fail")
+    assert c["null_rate"] == (1, "fail")
+    assert c["freshness"] == (1, "warn")
+    assert c["reconciliation"] == (1, "warn")
+    assert card(fresh_mixed)["freshness"] == (2, "fail")
