@@ -396,3 +396,23 @@ def test_scorecard_status_rules(spark):
     assert c["freshness"] == (1, "warn")
     assert c["reconciliation"] == (1, "warn")
     assert card(fresh_mixed)["freshness"] == (2, "fail")
+
+
+def test_seed_checks(spark):
+    hol = spark.createDataFrame(
+        [(D(2026, 1, 1), "X", "A", False), (D(2026, 1, 1), "X", "A", False), (None, "X", "B", False), (D(2026, 2, 1), "X", None, True)],
+        "holiday_date date, exchange string, holiday_name string, early_close boolean",
+    )
+    ev = spark.createDataFrame(
+        [(1, D(2026, 1, 5), "FOMC", "a", None, "s", None), (2, D(2026, 1, 6), " CPI", "b", None, "s", None),
+         (3, None, "nfp", "c", None, "s", None), (4, D(2026, 1, 7), None, "d", None, "s", None)],
+        "event_id bigint, event_date date, event_type string, event_name string, impact string, source string, ticker string",
+    )
+    got = sorted((r.check, r.table_name, r.row_ref, r.detail) for r in quality.holiday_seed_check(hol, ev).collect())
+    assert got == sorted([
+        ("not_null", "holidays", None, None),
+        ("not_null", "market_events", "3", None),
+        ("unique", "holidays", "2026-01-01", "2"),
+        ("accepted_values", "market_events", "2", " CPI"),
+        ("accepted_values", "market_events", "3", "nfp"),
+    ], key=lambda t: tuple("" if v is None else v for v in t))
