@@ -416,3 +416,17 @@ def test_seed_checks(spark):
         ("accepted_values", "market_events", "2", " CPI"),
         ("accepted_values", "market_events", "3", "nfp"),
     ], key=lambda t: tuple("" if v is None else v for v in t))
+
+
+def test_duplicate_key_checks(spark):
+    t1, t2 = dt.datetime(2026, 7, 1, 20), dt.datetime(2026, 7, 1, 22)
+    d = D(2026, 7, 1)
+    chain = spark.createDataFrame(
+        [(d, "ABC260717C00025000", t1), (d, "ABC260717C00025000", t1), (d, "ABC260717C00025000", t2),
+         (d, "abc260717C00025000", t1), (d, " ABC260717C00025000", t1), (d, None, t1), (d, None, t1)],
+        "pull_date date, option_symbol string, pull_ts_utc timestamp_ntz",
+    )
+    got = [(r.option_symbol, r.row_count, r.distinct_loads) for r in quality.chain_duplicate_keys(chain).collect()]
+    assert got == [("ABC260717C00025000", 3, 2)]
+    bars = spark.createDataFrame([(d, "X", 1.0), (d, "X", None), (d, "X", 1.0), (d, "Y", 2.0)], "trade_date date, ticker string, close double")
+    assert [(r.ticker, r.row_count, r.distinct_closes) for r in quality.bar_duplicate_keys(bars).collect()] == [("X", 3, 1)]
