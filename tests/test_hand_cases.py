@@ -430,3 +430,26 @@ def test_duplicate_key_checks(spark):
     assert got == [("ABC260717C00025000", 3, 2)]
     bars = spark.createDataFrame([(d, "X", 1.0), (d, "X", None), (d, "X", 1.0), (d, "Y", 2.0)], "trade_date date, ticker string, close double")
     assert [(r.ticker, r.row_count, r.distinct_closes) for r in quality.bar_duplicate_keys(bars).collect()] == [("X", 3, 1)]
+
+
+def test_flow_summary_ties_and_empty_subsets(spark):
+    d1, d2 = D(2026, 7, 1), D(2026, 7, 2)
+    flow = spark.createDataFrame(
+        [
+            (d1, "ABC", D(2026, 9, 18), 30.0, "call", 10, 200, 0.5, "POSITION_BUILD"),
+            (d1, "ABC", D(2026, 8, 21), 25.0, "put", 20, -200, 0.25, "POSITION_BUILD"),
+            (d1, "ABC", D(2026, 8, 21), 35.0, "call", 600, 5, 0.5, "UNUSUAL_FLOW"),
+            (d2, "ABC", D(2026, 8, 21), 35.0, "call", 7, 0, 0.5, "TRADING_CHURN"),
+        ],
+        "pull_date date, ticker string, expiry date, strike double, option_type string, volume int, oi_delta_1d int, "
+        "delta_weighted_volume double, flow_pressure_label string",
+    )
+    got = {r.pull_date: r for r in signals.flow_summary(flow).collect()}
+    a = got[d1]
+    assert (a.total_contracts, a.total_volume, a.call_volume, a.put_volume) == (3, 630, 610, 20)
+    assert a.volume_call_put_ratio == 30.5
+    assert (a.unusual_flow_count, a.unusual_flow_volume, a.unusual_delta_volume) == (1, 600, 0.5)
+    assert (a.position_build_count, a.position_build_oi_delta, a.top_build_strike) == (2, 0, 25.0)
+    assert a.flow_signal == "NORMAL"
+    b = got[d2]
+    assert (b.volume_call_put_ratio, b.unusual_flow_count, b.position_build_count, b.top_build_strike) == (None, 0, 0, None)
