@@ -453,3 +453,27 @@ def test_flow_summary_ties_and_empty_subsets(spark):
     assert a.flow_signal == "NORMAL"
     b = got[d2]
     assert (b.volume_call_put_ratio, b.unusual_flow_count, b.position_build_count, b.top_build_strike) == (None, 0, 0, None)
+
+
+def test_snapshot_spot_nearest_expiry_and_zero_spot(spark):
+    d = D(2026, 7, 1)
+    early, late = dt.datetime(2026, 7, 1, 20), dt.datetime(2026, 7, 1, 22)
+    near, far = D(2026, 7, 17), D(2026, 8, 21)
+
+    def fact(ticker, expiry, strike, side, oi, spot, ts):
+        return Row(pull_date=d, ticker=ticker, expiry=expiry, strike=strike, option_type=side, open_interest=oi,
+                   gex_contribution=1.0, implied_vol=0.5, dte=(expiry - d).days, series_type="MONTHLY", pull_ts_utc=ts, spot=spot)
+
+    facts = spark.createDataFrame([
+        fact("ABC", near, 20.0, "call", 10, 24.0, early),
+        fact("ABC", near, 30.0, "put", 10, 25.0, late),
+        fact("ABC", near, 25.0, "call", 1, 26.0, late),
+        fact("ABC", far, 40.0, "put", 100, 25.0, early),
+        fact("ZER", near, 10.0, "call", 5, 0.0, early),
+    ])
+    snap = {r.ticker: r for r in exposure.daily_snapshot(facts).collect()}
+    assert snap["ABC"].spot == 26.0
+    nearest = exposure.max_pain_nearest(exposure.max_pain_by_expiry(exposure.pain_curve(facts))).collect()
+    assert {(r.ticker, r.expiry) for r in nearest} == {("ABC", near), ("ZER", near)}
+    assert snap["ABC"].max_pain_strike == [r.max_pain_strike for r in nearest if r.ticker == "ABC"][0]
+    assert snap["ZER"].spot == 0.0 and snap["ZER"].max_pain_convergence_pct is None
