@@ -477,3 +477,18 @@ def test_snapshot_spot_nearest_expiry_and_zero_spot(spark):
     assert {(r.ticker, r.expiry) for r in nearest} == {("ABC", near), ("ZER", near)}
     assert snap["ABC"].max_pain_strike == [r.max_pain_strike for r in nearest if r.ticker == "ABC"][0]
     assert snap["ZER"].spot == 0.0 and snap["ZER"].max_pain_convergence_pct is None
+
+
+def test_trend_means_ignore_nulls_and_zero_spot(spark):
+    days = [D(2026, 3, 2) + dt.timedelta(days=i) for i in range(3)]
+    snap = spark.createDataFrame(
+        [Row(pull_date=days[0], ticker="ABC", spot=20.0, net_gex=1.0, max_pain_strike=21.0, pc_ratio=1.0),
+         Row(pull_date=days[1], ticker="ABC", spot=0.0, net_gex=2.0, max_pain_strike=21.0, pc_ratio=None),
+         Row(pull_date=days[2], ticker="ABC", spot=22.0, net_gex=3.0, max_pain_strike=None, pc_ratio=3.0)],
+        "pull_date date, ticker string, spot double, net_gex double, max_pain_strike double, pc_ratio double",
+    )
+    t = signals.gex_trend(snap).orderBy("pull_date").collect()
+    assert [r.pc_ratio_avg_5d for r in t] == [1.0, 1.0, 2.0]
+    assert t[0].max_pain_distance_pct == pytest.approx(5.0)
+    assert t[1].max_pain_distance_pct is None and t[2].max_pain_distance_pct is None
+    assert [r.spot_delta_1d for r in t] == [None, -20.0, 22.0]
