@@ -492,3 +492,14 @@ def test_trend_means_ignore_nulls_and_zero_spot(spark):
     assert t[0].max_pain_distance_pct == pytest.approx(5.0)
     assert t[1].max_pain_distance_pct is None and t[2].max_pain_distance_pct is None
     assert [r.spot_delta_1d for r in t] == [None, -20.0, 22.0]
+
+
+def test_iv_window_is_366_calendar_dates(spark):
+    d = D(2026, 6, 1)
+    dates = [d - dt.timedelta(days=366), d - dt.timedelta(days=365), d]
+    atm = spark.createDataFrame(
+        [Row(pull_date=x, ticker="ABC", expiry_bucket="NEAR", spot=20.0, iv_atm=v, atm_strike=20.0, dte=30)
+         for x, v in zip(dates, [0.1, 0.2, 0.3])]
+    )
+    last = [r for r in signals.iv_percentile(atm, min_obs=2).collect() if r.pull_date == d][0]
+    assert (last.history_days, last.iv_min_trailing, last.iv_percentile_252d, last.iv_regime) == (2, 0.2, 100.0, "IV_HIGH")
