@@ -503,3 +503,23 @@ def test_iv_window_is_366_calendar_dates(spark):
     )
     last = [r for r in signals.iv_percentile(atm, min_obs=2).collect() if r.pull_date == d][0]
     assert (last.history_days, last.iv_min_trailing, last.iv_percentile_252d, last.iv_regime) == (2, 0.2, 100.0, "IV_HIGH")
+
+
+def test_monitor_theta_boundaries_and_near_iv(spark):
+    expiry = D(2026, 12, 31)
+    days = [expiry - dt.timedelta(days=n) for n in (121, 120, 61, 60)]
+    pos = spark.createDataFrame([("p1", "ABC", 20.0, expiry, 10, 3)],
+                                "position_id string, ticker string, warrant_strike double, warrant_expiry date, warrant_qty int, share_qty int")
+    snap = spark.createDataFrame([Row(pull_date=x, ticker="ABC", spot=25.0) for x in days])
+    iv = spark.createDataFrame(
+        [Row(pull_date=days[0], ticker="ABC", expiry_bucket="NEAR", iv_atm=0.4, iv_percentile_252d=None, iv_regime="INSUFFICIENT_DATA", history_days=5),
+         Row(pull_date=days[0], ticker="ABC", expiry_bucket="FAR", iv_atm=0.9, iv_percentile_252d=None, iv_regime="INSUFFICIENT_DATA", history_days=5)],
+        "pull_date date, ticker string, expiry_bucket string, iv_atm double, iv_percentile_252d double, iv_regime string, history_days bigint",
+    )
+    rows = positions.position_monitor(pos, snap, iv).orderBy("pull_date").collect()
+    assert [r.theta_regime for r in rows] == ["LOW", "MEDIUM", "MEDIUM", "HIGH"]
+    first = rows[0]
+    assert (first.intrinsic_total, first.share_position_value, first.total_position_value) == (50.0, 75.0, 125.0)
+    assert (first.moneyness_pct, first.distance_to_strike_pct, first.moneyness) == (25.0, -20.0, "ITM")
+    assert (first.iv_atm, first.iv_history_days) == (0.4, 5)
+    assert rows[1].iv_atm is None
