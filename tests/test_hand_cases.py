@@ -523,3 +523,16 @@ def test_monitor_theta_boundaries_and_near_iv(spark):
     assert (first.moneyness_pct, first.distance_to_strike_pct, first.moneyness) == (25.0, -20.0, "ITM")
     assert (first.iv_atm, first.iv_history_days) == (0.4, 5)
     assert rows[1].iv_atm is None
+
+
+def test_true_range_skips_missing_terms(spark):
+    bars = spark.createDataFrame(
+        [Row(trade_date=D(2026, 1, 5) + dt.timedelta(days=i), ticker="X", provider="p", source_symbol="X", open=1.0,
+             high=h, low=lo, close=c, volume=1, pull_ts_utc=dt.datetime(2026, 1, 20))
+         for i, (h, lo, c) in enumerate([(10.0, 8.0, 9.0), (None, 7.0, 8.0), (None, None, 9.0), (12.0, 10.0, 11.0)])],
+        "trade_date date, ticker string, provider string, source_symbol string, open double, high double, low double, "
+        "close double, volume bigint, pull_ts_utc timestamp_ntz",
+    )
+    facts = indicators.bar_facts(bars, period=2).orderBy("trade_date").collect()
+    assert [r.tr for r in facts] == [2.0, 2.0, None, 3.0]
+    assert [r.atr14 for r in facts] == [None, 2.0, 2.0, 3.0]
