@@ -536,3 +536,25 @@ def test_true_range_skips_missing_terms(spark):
     facts = indicators.bar_facts(bars, period=2).orderBy("trade_date").collect()
     assert [r.tr for r in facts] == [2.0, 2.0, None, 3.0]
     assert [r.atr14 for r in facts] == [None, 2.0, 2.0, 3.0]
+
+
+def test_later_pull_supersedes_and_rejects_explain_the_rest(spark):
+    pull = D(2026, 1, 2)
+    t1, t2 = dt.datetime(2026, 1, 2, 20), dt.datetime(2026, 1, 2, 23)
+    sym = "ABC260320C00030000"
+    chain = _chain(spark, [
+        (pull, sym, 100, 0.05, 24.0, t1),
+        (pull, sym, 120, 0.05, 25.0, t2),
+        (pull, "ABC1260320C00030000", 100, 0.05, 24.0, t1),
+        (pull, "ABC260320P00030000", 0, 0.05, 24.0, t1),
+        (pull, "ABC260320P00025000", 50, 0.05, None, t1),
+        (pull, "ABC260105C00030000", 50, 0.05, 24.0, t1),
+    ])
+    pos = spark.createDataFrame([], "position_id string, ticker string, warrant_strike double, warrant_expiry date, warrant_qty int, share_qty int")
+    facts = contracts.contract_facts(chain, pos).collect()
+    assert [(r.option_symbol, r.open_interest, r.spot) for r in facts] == [(sym, 120, 25.0)]
+    reasons = sorted((r.option_symbol, r.reason) for r in contracts.fact_rejects(chain).collect())
+    assert reasons == sorted([
+        (sym, "superseded"), ("ABC1260320C00030000", "undecodable"), ("ABC260320P00030000", "no_open_interest"),
+        ("ABC260320P00025000", "no_spot"), ("ABC260105C00030000", "near_expiry"),
+    ])
