@@ -558,3 +558,13 @@ def test_later_pull_supersedes_and_rejects_explain_the_rest(spark):
         (sym, "superseded"), ("ABC1260320C00030000", "undecodable"), ("ABC260320P00030000", "no_open_interest"),
         ("ABC260320P00025000", "no_spot"), ("ABC260105C00030000", "near_expiry"),
     ])
+
+
+def test_trailing_atr_percentile_window(spark):
+    facts = spark.createDataFrame(
+        [Row(trade_date=D(2026, 1, 5) + dt.timedelta(days=i), ticker="X", atr14=v) for i, v in enumerate([None, 3.0, 1.0, 2.0, 2.0, 0.5])],
+        "trade_date date, ticker string, atr14 double",
+    )
+    rows = indicators.atr_percentile_trailing(facts, rows=3).orderBy("trade_date").collect()
+    assert [r.window_rows for r in rows] == [1, 2, 3, 3, 3]
+    assert [r.atr_percentile_trailing for r in rows] == [None, 0.0, 50.0, 50.0, 0.0]
