@@ -568,3 +568,20 @@ def test_trailing_atr_percentile_window(spark):
     rows = indicators.atr_percentile_trailing(facts, rows=3).orderBy("trade_date").collect()
     assert [r.window_rows for r in rows] == [1, 2, 3, 3, 3]
     assert [r.atr_percentile_trailing for r in rows] == [None, 0.0, 50.0, 50.0, 0.0]
+
+
+def test_top_flow_chooses_the_day_before_the_label_filter(spark):
+    from chainmart.operators import serving
+
+    d1, d2 = D(2026, 7, 1), D(2026, 7, 2)
+    flow = spark.createDataFrame(
+        [(d1, "ABC", "S1", 30.0, D(2026, 9, 18), "call", 600, 1000, 50, "UNUSUAL_FLOW"),
+         (d2, "ABC", "S1", 30.0, D(2026, 9, 18), "call", 5, 1000, 0, "TRADING_CHURN"),
+         (d2, "XYZ", "S2", 20.0, D(2026, 9, 18), "put", 0, 900, 300, "POSITION_BUILD"),
+         (d2, "XYZ", "S3", 25.0, D(2026, 9, 18), "put", 0, 900, -300, "POSITION_BUILD"),
+         (d2, "XYZ", "S4", 15.0, D(2026, 9, 18), "put", 600, 900, 400, "UNUSUAL_FLOW")],
+        "pull_date date, ticker string, option_symbol string, strike double, expiry date, option_type string, volume int, "
+        "open_interest int, oi_delta_1d int, flow_pressure_label string",
+    )
+    got = [(r.ticker, r.rank, r.option_symbol) for r in serving.top_flow_latest(flow, k=2).orderBy("ticker", "rank").collect()]
+    assert got == [("XYZ", 1, "S4"), ("XYZ", 2, "S2")]
