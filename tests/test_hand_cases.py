@@ -585,3 +585,15 @@ def test_top_flow_chooses_the_day_before_the_label_filter(spark):
     )
     got = [(r.ticker, r.rank, r.option_symbol) for r in serving.top_flow_latest(flow, k=2).orderBy("ticker", "rank").collect()]
     assert got == [("XYZ", 1, "S4"), ("XYZ", 2, "S2")]
+
+
+def test_approximate_atr_rank_edges(spark):
+    facts = spark.createDataFrame(
+        [Row(trade_date=D(2026, 1, 5) + dt.timedelta(days=i), ticker=t, atr14=v)
+         for i, (t, v) in enumerate([("ONE", 2.0), ("TWO", 1.0), ("TWO", 3.0), ("TIE", 1.0), ("TIE", 1.0), ("TIE", 5.0)])],
+        "trade_date date, ticker string, atr14 double",
+    )
+    exact = {(r.ticker, r.trade_date): r.atr_percentile_60d for r in indicators.atr_percentile(facts).collect()}
+    for r in indicators.atr_percentile_approx(facts).collect():
+        assert abs(r.atr_percentile_60d - exact[(r.ticker, r.trade_date)]) <= 1.0
+    assert sorted(v for (t, _), v in exact.items() if t == "TIE") == [0.0, 0.0, 100.0]
