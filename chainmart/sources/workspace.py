@@ -1,33 +1,28 @@
 """Where jobs write the tables they produce.
 
-Jobs write into the shared folder the cluster names in ``spark.checkpoint.dir``,
-so written tables survive the loss of any executor and cut long lineages.
-Each call gets a fresh sub-folder, so concurrent or repeated runs never touch
-each other's files.
+Jobs write into a folder that every executor shares, so written tables survive
+the loss of any executor and cut long lineages. Each call gets a fresh
+sub-folder, so concurrent or repeated runs never touch each other's files.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder.
+    """The session's checkpoint folder (``spark.checkpoint.dir``).
 
-    Only a local-mode session without the setting gets a fresh local folder
-    (and has it registered); on a cluster the setting is required.
+    A session without one gets a folder under its warehouse, which executors
+    share as well, and keeps it for its own checkpoints.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    root = tempfile.mkdtemp(prefix="chainmart-")
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    if not root:
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work"
+        spark.sparkContext.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def work_dir(spark: SparkSession, label: str) -> str:
