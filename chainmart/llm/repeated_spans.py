@@ -4,12 +4,12 @@ Every window of 20 words is an edge of a De Bruijn graph. Most edges occur once,
 so the job first looks for those that may repeat: each window is stood for by
 its anchor, the run of 8 words in it with the least hash. Equal windows have
 equal anchors and neighbours mostly share theirs, which leaves about one anchor
-for seven words to count.
+for seven words to count. Whole copies of a text are found by its hash before
+that, and only the first of them takes part in the rest.
 
-Only windows with a repeated anchor become rows. A join gives each the place of
-its first occurrence. Along an unbranched path of the graph, windows and first
-places advance together, so per document such a path compacts into one span with
-its source; the spans are what is removed.
+Only windows whose anchor occurs again become rows. A join gives each the document where it occurred first. Windows along an
+unbranched path of the graph have the same source, so per document such a path
+compacts into one span; the spans are what is removed.
 """
 
 from __future__ import annotations
@@ -48,37 +48,48 @@ def _window_anchors(words: Words, window: int, anchor: int) -> tuple[np.ndarray,
 
 
 def _anchors(window: int, anchor: int):
-    schema = pa.schema([("anchor", pa.int64()), ("doc", pa.int64()), ("part", pa.int32())])
+    """Each text's distinct anchors, and at how many places in it each stands."""
+    schema = pa.schema([("anchor", pa.int64()), ("doc", pa.int64()), ("part", pa.int32()), ("places", pa.int32())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in text_words(batch["row"].field("text")):
                 _, place = _window_anchors(words, window, anchor)
                 place = place[np.diff(place, prepend=-1) != 0]
-                text = pa.array(words.first + np.searchsorted(words.bounds, place, "right") - 1)
-                runs = shingles(words.hashes, anchor)[place].view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(runs), batch["doc"].take(text), batch["part"].take(text)], schema=schema)
+                text = np.searchsorted(words.bounds, place, "right") - 1
+                runs = shingles(words.hashes, anchor)[place].view(np.int64) if len(place) else place
+                order = np.lexsort((runs, text))
+                runs, text = runs[order], text[order]
+                begins = np.flatnonzero(np.append(True, (runs[1:] != runs[:-1]) | (text[1:] != text[:-1]))[: len(runs)])
+                places = pa.array(np.diff(np.append(begins, len(runs))), pa.int32())
+                row = pa.array(words.first + text[begins])
+                yield pa.RecordBatch.from_arrays([pa.array(runs[begins]), batch["doc"].take(row), batch["part"].take(row), places], schema=schema)
 
     return run
 
 
 def _edges(window: int, anchor: int):
-    """The windows whose anchor is among the repeated anchors of their text."""
-    schema = pa.schema([("edge", pa.int64()), ("doc", pa.int64()), ("part", pa.int32()), ("at", pa.int32())])
+    """The windows whose anchor is among the repeated anchors of their text.
+
+    ``again`` marks a window that already occurred in the same text.
+    """
+    schema = pa.schema([("edge", pa.int64()), ("doc", pa.int64()), ("part", pa.int32()), ("at", pa.int32()), ("again", pa.bool_())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             repeated = [np.asarray(x.values) for x in batch["anchors"]]
             for words in text_words(batch["row"].field("text")):
                 at, place = _window_anchors(words, window, anchor)
-                runs, bounds = shingles(words.hashes, anchor).view(np.int64), words.bounds
+                if not len(at):
+                    continue
+                runs, edges, bounds = shingles(words.hashes, anchor).view(np.int64), shingles(words.hashes, window).view(np.int64), words.bounds
                 cuts = np.searchsorted(at, bounds)
-                known = [np.isin(runs[place[a:b]], repeated[words.first + i]) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:]))]
-                at = at[np.concatenate(known)] if known else at
-                text = np.searchsorted(bounds, at, "right") - 1
-                edge = shingles(words.hashes, window)[at].view(np.int64) if len(at) else at
-                row = pa.array(words.first + text)
-                yield pa.RecordBatch.from_arrays([pa.array(edge), batch["doc"].take(row), batch["part"].take(row), pa.array(at - bounds[text], pa.int32())], schema=schema)
+                for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
+                    own = at[a:b][np.isin(runs[place[a:b]], repeated[words.first + i])]
+                    again = np.ones(len(own), bool)
+                    again[np.unique(edges[own], return_index=True)[1]] = False
+                    row = pa.array(np.full(len(own), words.first + i))
+                    yield pa.RecordBatch.from_arrays([pa.array(edges[own]), batch["doc"].take(row), batch["part"].take(row), pa.array(own - bounds[i], pa.int32()), pa.array(again)], schema=schema)
 
     return run
 
@@ -96,12 +107,15 @@ def _cut(schema: pa.Schema, window: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, spans = batch["row"], batch["spans"]
+            rows, paths, copy_of = batch["row"], batch["spans"].to_pylist(), batch["copy_of"].to_pylist()
             texts, total, gone, prints = [], [], [], []
             for words in text_words(rows.field("text")):
                 bounds, dropped = words.bounds, np.zeros(len(words.hashes), bool)
-                for i in range(len(words.counts)):
-                    for span in spans[words.first + i].as_py() or ():
+                for i, n in enumerate(words.counts):
+                    row = words.first + i
+                    if copy_of[row] is not None and n >= window:
+                        paths[row] = [{"start": 0, "n_windows": int(n) - window + 1, "from_doc": copy_of[row]}]
+                    for span in paths[row] or ():
                         low = bounds[i] + span["start"]
                         dropped[low : low + span["n_windows"] + window - 1] = True
                 kept = np.flatnonzero(~dropped)
@@ -125,7 +139,7 @@ def _cut(schema: pa.Schema, window: int):
                     texts.append(own.decode("utf-8", "replace") if removed else rows.field("text")[words.first + i].as_py())
             fields = [pa.array(texts, pa.string()) if f.name == "text" else rows.field(f.name) for f in rows.type]
             new = pa.StructArray.from_arrays(fields, fields=list(schema.field("row").type))
-            yield pa.RecordBatch.from_arrays([new, pa.array(total, pa.int64()), pa.array(gone, pa.int64()), pa.array(prints, pa.string()), spans], schema=schema)
+            yield pa.RecordBatch.from_arrays([new, pa.array(total, pa.int64()), pa.array(gone, pa.int64()), pa.array(prints, pa.string()), pa.array(paths, schema.field("spans").type)], schema=schema)
 
     return run
 
@@ -135,15 +149,13 @@ def remove_repeated_spans(docs: DataFrame, window: int = WINDOW, anchor: int = A
 
     Earlier means in a document with a smaller doc_id (null is largest), or at an
     earlier word of the same document. Windows are judged on the input, not on
-    what is left. Rows with the same doc_id and text count as one document; among
-    other rows with the same doc_id, one of fixed order comes first.
+    what is left. Rows with the same doc_id do not remove each other's words.
 
     Returns one row per row of ``docs``: ``row`` (a struct of all its columns,
     with the text's remaining words joined by one space if any were removed),
     ``n_words``, ``n_removed``, ``kept_sha256`` (of the remaining words joined by
     one space) and ``spans``, the removed paths (start word, number of windows,
-    and the document and word where the path occurred first). A null text has no
-    words.
+    and the document where they occurred first). A null text has no words.
     """
     shared_root(docs.sparkSession)
     last = F.lit((1 << 63) - 1)
@@ -153,32 +165,35 @@ def remove_repeated_spans(docs: DataFrame, window: int = WINDOW, anchor: int = A
         F.hash("text").alias("part"),
     )
     key = ["doc", "part"]
-    anchors = texts.mapInArrow(_anchors(window, anchor), "anchor long, doc long, part int")
-    repeated = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    hits = anchors.join(repeated, "anchor").groupBy(*key).agg(F.collect_set("anchor").alias("anchors"))
+    prints = texts.select(*key, F.xxhash64("row.text").alias("print"))
+    firsts = prints.groupBy("print", "part").agg(F.min("doc").alias("copy_of"), F.max("doc").alias("latest")).where("copy_of < latest")
+    copies = prints.join(firsts, ["print", "part"]).where("doc > copy_of").select(*key, "copy_of").distinct()
 
-    # Both joins with the texts deal them out in the same way, so Spark shuffles them once.
+    # All joins with the texts deal them out in the same way, so Spark shuffles them once.
+    # An anti join would be moved below the shuffle and cause another.
     dealt = texts.repartition(*key)
-    edges = dealt.join(hits, key).mapInArrow(_edges(window, anchor), "edge long, doc long, part int, at int")
-    place = F.struct("doc", "part", "at")
-    first = edges.groupBy("edge").agg(F.min(place).alias("source"), F.max(place).alias("latest")).where("source < latest").select("edge", "source")
-    later = edges.join(first, "edge").where(place > F.col("source"))
+    own = dealt.join(copies, key, "left").where("copy_of is null").drop("copy_of")
+    anchors = own.mapInArrow(_anchors(window, anchor), "anchor long, doc long, part int, places int")
+    repeated = anchors.groupBy("anchor").agg(F.sum("places").alias("n")).where("n > 1").select("anchor")
+    hits = anchors.join(repeated, "anchor").groupBy(*key).agg(F.collect_set("anchor").alias("anchors"))
 
-    windows = later.groupBy(*key).agg(F.array_sort(F.collect_set(F.struct("at", F.col("source.doc").alias("from_doc"), F.col("source.at").alias("from_at")))).alias("windows"))
+    edges = dealt.join(hits, key).mapInArrow(_edges(window, anchor), "edge long, doc long, part int, at int, again boolean")
+    first = edges.groupBy("edge").agg(F.min("doc").alias("from_doc"), F.count("*").alias("n")).where("n > 1").select("edge", "from_doc")
+    later = edges.join(first, "edge").where("doc > from_doc or again")
+    windows = later.groupBy(*key).agg(F.array_sort(F.collect_set(F.struct("at", "from_doc"))).alias("windows"))
 
-    def follows(x, i):
+    def begins(x, i):
         before = F.get("windows", i - 1)
-        return (i > 0) & (before["at"] == x["at"] - 1) & (before["from_doc"] == x["from_doc"]) & (before["from_at"] == x["from_at"] - 1)
-
-    starts = windows.withColumn("starts", F.filter(F.transform("windows", lambda x, i: F.when(~follows(x, i), i)), lambda i: i.isNotNull()))
+        return (i == 0) | (before["at"] != x["at"] - 1) | (before["from_doc"] != x["from_doc"])
 
     def span(i, k):
         x, following = F.get("windows", i), F.coalesce(F.get("starts", k + 1), F.size("windows"))
-        return F.struct(x["at"].alias("start"), (following - i).alias("n_windows"), x["from_doc"].alias("from_doc"), x["from_at"].alias("from_at"))
+        return F.struct(x["at"].alias("start"), (following - i).alias("n_windows"), x["from_doc"].alias("from_doc"))
 
+    starts = windows.withColumn("starts", F.array_compact(F.transform("windows", lambda x, i: F.when(begins(x, i), i))))
     spans = starts.select(*key, F.transform("starts", span).alias("spans"))
 
-    found = dealt.join(spans, key, "left").select("row", "spans")
+    found = dealt.join(spans.unionByName(copies, allowMissingColumns=True), key, "left").select("row", "spans", "copy_of")
     row, paths = found.schema["row"], found.schema["spans"]
     out = StructType([row, StructField("n_words", LongType()), StructField("n_removed", LongType()), StructField("kept_sha256", StringType()), paths])
     return found.mapInArrow(_cut(to_arrow_schema(out), window), out)
