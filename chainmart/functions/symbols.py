@@ -10,6 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# A plain number, with optional spaces around it, sign, point and exponent.
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def decode_option_symbol(symbol: Column, ticker: Column) -> tuple[Column, Column, Column]:
     """Return (expiry, option_type, strike) columns for a symbol and its ticker.
 
@@ -30,5 +34,5 @@ def decode_option_symbol(symbol: Column, ticker: Column) -> tuple[Column, Column
         F.try_to_date(F.concat(F.lit("20"), ymd), "yyyyMMdd"),
     )
     option_type = F.when(well_formed, F.when(side == "C", F.lit("call")).when(side == "P", F.lit("put")))
-    strike = F.when(well_formed, digits.try_cast("double") / F.lit(1000.0))
+    strike = F.when(well_formed & digits.rlike(NUMBER), digits.try_cast("double") / F.lit(1000.0))
     return expiry, option_type, strike

@@ -11,8 +11,6 @@ DEFAULT_START = "2024-01-01"
 DEFAULT_END = "2027-12-31"
 # Event types that set a calendar flag, compared exactly (case and spaces count).
 EVENT_FLAGS = {"has_fomc": "FOMC", "has_nfp": "NFP", "has_cpi": "CPI", "has_earnings": "EARNINGS"}
-# A calendar is one row per day; this bound (about 270 years) keeps it safe to broadcast.
-MAX_CALENDAR_DAYS = 100_000
 
 CALENDAR_COLUMNS = (
     "date_key", "dow", "is_trading_day", "is_holiday", "is_early_close", "holiday_name", "has_fomc",
@@ -28,8 +26,8 @@ def date_spine(spark, start, end) -> DataFrame:
     """One row per date in [start, end], generated in parallel from a range."""
     first, last = _as_date(start), _as_date(end)
     days = (last - first).days + 1
-    if not 0 < days <= MAX_CALENDAR_DAYS:
-        raise ValueError(f"calendar range must hold 1..{MAX_CALENDAR_DAYS} days, got {days}")
+    if days < 1:
+        raise ValueError(f"the calendar ends on {last}, before it starts on {first}")
     return spark.range(days).select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("date_key"))
 
 
@@ -83,9 +81,7 @@ def trading_calendar(holidays: DataFrame, events: DataFrame, start=DEFAULT_START
 def calendar_role_join(facts: DataFrame, calendar: DataFrame) -> DataFrame:
     """Attach calendar attributes twice: as pull date and as expiry date.
 
-    The calendar is bounded by its date range (checked when it is built), so
-    both copies are broadcast and the fact side is never shuffled. Dates
-    outside the calendar keep their fact row with NULL attributes.
+    Dates outside the calendar keep their fact row with NULL attributes.
     """
     pull = calendar.select(
         F.col("date_key").alias("pull_date"),
@@ -101,8 +97,8 @@ def calendar_role_join(facts: DataFrame, calendar: DataFrame) -> DataFrame:
     )
     return (
         facts.select("pull_date", "ticker", "option_symbol", "expiry")
-        .join(F.broadcast(pull), "pull_date", "left")
-        .join(F.broadcast(expiry), "expiry", "left")
+        .join(pull, "pull_date", "left")
+        .join(expiry, "expiry", "left")
         .select(
             "pull_date", "ticker", "option_symbol", "expiry", "pull_dow", "pull_is_trading_day",
             "pull_has_fomc", "pull_has_nfp", "pull_has_cpi", "pull_has_earnings", "expiry_dow",
@@ -126,7 +122,7 @@ def missing_pull_days(chain: DataFrame, calendar: DataFrame) -> DataFrame:
     pull of that ticker.
 
     Each ticker's span is expanded to its dates (bounded by the calendar),
-    matched to the broadcast calendar's trading days, and anti-joined with
+    matched to the calendar's trading days, and anti-joined with
     the distinct (ticker, pull_date) pairs, which are pre-aggregated map-side.
     """
     pulled = chain.select("ticker", "pull_date").distinct()
@@ -139,7 +135,7 @@ def missing_pull_days(chain: DataFrame, calendar: DataFrame) -> DataFrame:
     )
     trading = calendar.filter(F.col("is_trading_day")).select(F.col("date_key").alias("missing_date"))
     return (
-        inner.join(F.broadcast(trading), "missing_date")
+        inner.join(trading, "missing_date")
         .join(pulled.withColumnRenamed("pull_date", "missing_date"), ["ticker", "missing_date"], "left_anti")
         .select("ticker", "missing_date")
     )

@@ -83,8 +83,9 @@ def pain_curve_from_cells(cells: DataFrame, weighted: bool = True) -> DataFrame:
 
     raw(K) = sum over calls below K of (K - k) * OI + sum over puts above K of
     (k - K) * OI, computed with running sums instead of a pairwise self-join:
-    raw(K) = K*C(<K) - KC(<K) + KP(>K) - K*P(>K). Sums run on exact decimals
-    of the strike, so ties between strikes are exact. With ``weighted`` the
+    raw(K) = K*C(<K) - KC(<K) + KP(>K) - K*P(>K), where a sum above K is the
+    expiry's total less the sum up to K. Sums run on exact decimals of the
+    strike, so ties between strikes are exact. With ``weighted`` the
     pain is multiplied by the number of fact rows at K (a strike listed as
     both call and put counts twice), otherwise each strike counts once.
     """
@@ -94,14 +95,13 @@ def pain_curve_from_cells(cells: DataFrame, weighted: bool = True) -> DataFrame:
         F.sum("call_oi").alias("c"),
         F.sum("put_oi").alias("p"),
     )
-    order = Window.partitionBy("pull_date", "ticker", "expiry").orderBy("strike")
-    below = order.rowsBetween(Window.unboundedPreceding, -1)
-    above = order.rowsBetween(1, Window.unboundedFollowing)
-    zero = F.lit(0).cast("decimal(38,3)")
-    c_below = F.coalesce(F.sum(F.col("c")).over(below), F.lit(0))
-    ck_below = F.coalesce(F.sum(F.col("c") * k).over(below), zero)
-    p_above = F.coalesce(F.sum(F.col("p")).over(above), F.lit(0))
-    pk_above = F.coalesce(F.sum(F.col("p") * k).over(above), zero)
+    every = Window.partitionBy("pull_date", "ticker", "expiry")
+    up_to = every.orderBy("strike").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    c, p = F.col("c"), F.col("p")
+    c_below = F.sum(c).over(up_to) - c
+    ck_below = F.sum(c * k).over(up_to) - c * k
+    p_above = F.sum(p).over(every) - F.sum(p).over(up_to)
+    pk_above = F.sum(p * k).over(every) - F.sum(p * k).over(up_to)
     raw = k * c_below - ck_below + pk_above - k * p_above
     weight = F.col("row_count") if weighted else F.lit(1)
     return per_strike.select(

@@ -115,10 +115,11 @@ def adx(di: DataFrame, period: int = PERIOD) -> DataFrame:
 def atr_percentile(facts: DataFrame) -> DataFrame:
     """Percent rank of ATR within the ticker's whole post-warm-up history
     (ties share the lowest rank), x100 at 2 dp; 0 for a single bar."""
-    w = Window.partitionBy("ticker").orderBy("atr14")
-    return facts.filter(F.col("atr14").isNotNull()).withColumn(
-        "atr_percentile_60d", round_half_away(F.percent_rank().over(w) * F.lit(100), 2)
-    )
+    below = F.rank().over(Window.partitionBy("ticker").orderBy("atr14")) - 1
+    others = F.count(F.lit(1)).over(Window.partitionBy("ticker")) - 1
+    # Multiplied before the division, so that halves round as the exact value would.
+    rank = F.when(others == 0, F.lit(0.0)).otherwise(F.lit(100.0) * below / others)
+    return facts.filter(F.col("atr14").isNotNull()).withColumn("atr_percentile_60d", round_half_away(rank, 2))
 
 
 def atr_percentile_approx(facts: DataFrame, quantiles: int = 1000, accuracy: int = 100000) -> DataFrame:

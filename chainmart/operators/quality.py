@@ -109,9 +109,9 @@ def calendar_relationship_check(facts: DataFrame, bar_facts: DataFrame, calendar
     """Fact pull dates and expiries and bar dates with no calendar row.
 
     Dates are counted map-side first, so only distinct dates meet the
-    (broadcast, range-bounded) calendar.
+    calendar.
     """
-    keys = F.broadcast(calendar.select(F.col("date_key").alias("missing_date")))
+    keys = calendar.select(F.col("date_key").alias("missing_date"))
 
     def orphans(df: DataFrame, col: str, source: str) -> DataFrame:
         return (
@@ -241,7 +241,6 @@ def reconcile_metrics(snapshot: DataFrame, bar_facts: DataFrame, external: DataF
     tolerance (absolute, or relative to the outside value). The reported
     outside value is the one farthest from ours; status is 'unavailable'
     without outside values, the rule's severity if any misses, else 'pass'.
-    Rules are a fixed, small list and are broadcast.
     """
     ours = (
         snapshot.select(
@@ -261,7 +260,7 @@ def reconcile_metrics(snapshot: DataFrame, bar_facts: DataFrame, external: DataF
     outside = external.filter(F.col("value").isNotNull()).select(
         "pull_date", "ticker", "metric", F.col("value").alias("external_value")
     )
-    r = F.broadcast(rules.select("metric", "severity", "mode", "tolerance"))
+    r = rules.select("metric", "severity", "mode", "tolerance")
     diff = F.abs(F.col("our_value") - F.col("external_value"))
     limit = F.when(F.col("mode") == "relative", F.col("tolerance") * F.abs(F.col("external_value"))).otherwise(
         F.col("tolerance")

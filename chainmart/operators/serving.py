@@ -114,9 +114,8 @@ def dashboard(
     one row with NULL position fields): the snapshot left-joined to the
     trend, alert, monitor (with its NEAR IV), mark, flow summary and
     lifecycle. Lifecycle columns are filled only on each position's latest
-    day; missing summaries stay NULL. With a calendar (bounded by its date
-    range, so broadcast), the pull date's trading-day and event flags are
-    appended."""
+    day; missing summaries stay NULL. With a calendar, the pull date's trading-day and event
+    flags are appended."""
     day = ["pull_date", "ticker"]
     t = trend.select(*day, "gex_regime", "net_gex_avg_5d", "net_gex_delta_1d", "spot_delta_1d")
     a = alerts.select(*day, F.col("alert_type").alias("gex_alert"))
@@ -147,4 +146,4 @@ def dashboard(
     if calendar is None:
         return wide.select(*DASHBOARD_COLUMNS)
     flags = calendar.select(F.col("date_key").alias("pull_date"), *DASHBOARD_CALENDAR_COLUMNS)
-    return wide.join(F.broadcast(flags), "pull_date", "left").select(*DASHBOARD_COLUMNS, *DASHBOARD_CALENDAR_COLUMNS)
+    return wide.join(flags, "pull_date", "left").select(*DASHBOARD_COLUMNS, *DASHBOARD_CALENDAR_COLUMNS)

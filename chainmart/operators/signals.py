@@ -128,8 +128,8 @@ def atm_iv(facts: DataFrame) -> DataFrame:
     )
 
 
-# Trailing IV means are taken on exact decimals, so the 6 dp rounding is
-# decided by the true mean rather than by summation order.
+# Trailing IV means are taken on exact decimals, so that the order of summation
+# never shows in them.
 EXACT = "decimal(24,12)"
 
 IV_COLUMNS = (
@@ -153,7 +153,7 @@ def iv_percentile(atm: DataFrame, days: int = IV_WINDOW_DAYS, min_obs: int = IV_
     percentile = 100 * (window rows with a lower IV) / (n - 1), reported at
     2 dp once n >= min_obs; the regime is judged on the unrounded value. The
     window holds at most days + 1 values, gathered once per row. The mean is
-    rounded half away from zero at 6 dp on exact decimals.
+    rounded half away from zero at 6 dp.
     """
     w = _by_day(days, part=("ticker", "expiry_bucket"))
     a = atm.withColumns(
@@ -173,7 +173,7 @@ def iv_percentile(atm: DataFrame, days: int = IV_WINDOW_DAYS, min_obs: int = IV_
         .withColumns(
             {
                 "iv_percentile_252d": round_half_away(F.col("_p"), 2),
-                "iv_avg_trailing": F.round(F.col("_avg"), 6).cast("double"),
+                "iv_avg_trailing": round_half_away(F.col("_avg").cast("double"), 6),
                 "iv_regime": _iv_regime(F.col("_p"), n, min_obs),
             }
         )
@@ -213,7 +213,7 @@ def iv_percentile_approx(
         .withColumns(
             {
                 "iv_percentile_252d": round_half_away(F.col("_p"), 2),
-                "iv_avg_trailing": F.round(F.col("_avg"), 6).cast("double"),
+                "iv_avg_trailing": round_half_away(F.col("_avg").cast("double"), 6),
                 "iv_regime": _iv_regime(F.col("_p"), n, min_obs),
             }
         )
@@ -286,15 +286,8 @@ def flow_summary(flow: DataFrame) -> DataFrame:
         total(unusual, F.col("delta_weighted_volume"), F.lit(0.0)).alias("unusual_delta_volume"),
         F.count_if(build).alias("position_build_count"),
         total(build, F.col("oi_delta_1d").cast("bigint"), F.lit(0).cast("bigint")).alias("position_build_oi_delta"),
+        F.min(F.when(build, F.struct((-F.abs(F.col("oi_delta_1d").cast("bigint"))).alias("k"), "strike", "expiry"))).alias("_top"),
     )
-    # The largest build per day comes from the build rows alone, a small
-    # subset, so the main aggregate keeps fixed-width (hash) buffers.
-    top = (
-        flow.filter(build)
-        .groupBy("pull_date", "ticker")
-        .agg(F.min(F.struct((-F.abs(F.col("oi_delta_1d").cast("bigint"))).alias("k"), "strike", "expiry")).alias("_top"))
-    )
-    s = s.join(top, ["pull_date", "ticker"], "left")
     n = F.col("unusual_flow_count")
     return s.withColumns(
         {

@@ -17,15 +17,14 @@ EVENT_DAYS = 14
 
 def ticker_events(days: DataFrame, events: DataFrame, horizon: int = EVENT_DAYS) -> DataFrame:
     """Events in [d, d + horizon] for each (ticker, d): market-wide events
-    and the ticker's own. Each ticker's horizon is expanded to its dates and
-    equi-joined with the events on date, so no pairing is ever formed."""
+    and the ticker's own. Each ticker's horizon is expanded to its dates;
+    market-wide events join on date, a ticker's own on ticker and date."""
     spans = days.select(
         "ticker", F.explode(F.sequence(F.col("pull_date"), F.date_add(F.col("pull_date"), horizon))).alias("event_date")
     )
-    ev = events.select(
-        "event_date", "event_id", "event_type", "event_name", "impact", F.col("ticker").alias("event_ticker")
-    )
-    joined = spans.join(ev, "event_date").filter(F.col("event_ticker").isNull() | (F.col("event_ticker") == F.col("ticker")))
+    ev = events.select("ticker", "event_date", "event_id", "event_type", "event_name", "impact")
+    shared = spans.join(ev.filter(F.col("ticker").isNull()).drop("ticker"), "event_date")
+    joined = spans.join(ev, ["ticker", "event_date"]).unionByName(shared)
     return joined.groupBy("ticker").agg(
         F.sort_array(F.collect_list(F.struct("event_date", "event_id", "event_type", "event_name", "impact"))).alias(
             "upcoming_events"
