@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from chainmart.sources.sinks import overwrite_partitions, read_back
+from chainmart.sources.sinks import is_marked, mark, read_back, replace_partitions
 
 
 def one_per_key(df: DataFrame, keys: Sequence[str], ts: str = "pull_ts_utc") -> DataFrame:
@@ -64,6 +64,13 @@ def insert_new_only(target: DataFrame, batch: DataFrame, keys: Sequence[str]) ->
     return one_per_key(fresh, keys)
 
 
+def _read_if_stored(spark: SparkSession, path: str | None) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path) if path else None
+    except AnalysisException:
+        return None
+
+
 def upsert_into(
     spark: SparkSession,
     table_path: str,
@@ -76,42 +83,41 @@ def upsert_into(
 ) -> DataFrame:
     """Apply a high-water upsert to the stored table at ``table_path``.
 
-    The table is partitioned by ``partition_col`` (the date itself by
-    default, or a coarser column such as a month for small tables). The marks
-    are saved under ``state_path`` before anything is written, so a rerun of
-    the same load after a stop uses the same marks even if some partitions
-    were already replaced. Only the touched partitions are read and
-    rewritten; the staged copy lets the job read and replace the same table.
+    The table is partitioned by ``partition_col`` (the date itself by default, or
+    a coarser column such as a month for small tables). Only the touched
+    partitions are read and rewritten.
 
-    With ``marks_path`` the per-ticker marks are kept in a small table
-    beside the store: read from there instead of scanning the whole stored
-    table, and advanced by the load's own dates afterwards.
+    ``state_path`` belongs to this one load. Each step leaves its result there
+    before the next begins: the marks, the kept rows, the new partitions. A rerun
+    after a stop at any point goes on from them and ends with the same table, and
+    a rerun of a finished load changes nothing, even if newer loads followed.
+
+    With ``marks_path`` the per-ticker marks are kept in a small table beside the
+    store: read from there instead of scanning the whole stored table, and
+    advanced by the load's own dates afterwards.
     """
     part = partition_col or date_col
     target = spark.read.parquet(table_path)
     schema = target.schema
-    run_marks = f"{state_path}/marks"
-    try:
-        marks = spark.read.parquet(run_marks)
-    except AnalysisException:
-        start = None
-        if marks_path is not None:
-            try:
-                start = spark.read.parquet(marks_path)
-            except AnalysisException:
-                start = None
-        (start if start is not None else high_water_marks(target, date_col)).write.mode("overwrite").parquet(run_marks)
-        marks = spark.read.parquet(run_marks)
-    kept = kept_batch(batch.select(*schema.fieldNames()), marks, date_col, keys)
-    kept_path = f"{state_path}/kept"
-    kept.write.mode("overwrite").parquet(kept_path)
-    kept = spark.read.schema(schema).parquet(kept_path).select(*schema.fieldNames())
-    current = target.filter(F.col(part).isin(touched_values(kept, part)))
-    overwrite_partitions(upsert_rows(current, kept, keys), table_path, [part], f"{state_path}/staging")
+    if is_marked(spark, f"{state_path}/finished"):
+        return read_back(spark, table_path, schema)
+    if not is_marked(spark, f"{state_path}/kept_complete"):
+        start = _read_if_stored(spark, marks_path)
+        (high_water_marks(target, date_col) if start is None else start).write.mode("overwrite").parquet(f"{state_path}/marks")
+        marks = spark.read.parquet(f"{state_path}/marks")
+        kept_batch(batch.select(*schema.fieldNames()), marks, date_col, keys).write.mode("overwrite").parquet(f"{state_path}/kept")
+        mark(spark, f"{state_path}/kept_complete")
+    kept = read_back(spark, f"{state_path}/kept", schema)
+
+    def new_partitions() -> DataFrame:
+        return upsert_rows(target.filter(F.col(part).isin(touched_values(kept, part))), kept, keys)
+
+    replace_partitions(spark, new_partitions, schema, table_path, [part], f"{state_path}/staging")
     if marks_path is not None:
+        marks = spark.read.parquet(f"{state_path}/marks")
         advanced = marks.unionByName(high_water_marks(kept, date_col)).groupBy("ticker").agg(F.max("_mark").alias("_mark"))
-        advanced.write.mode("overwrite").parquet(f"{state_path}/marks_next")
-        spark.read.parquet(f"{state_path}/marks_next").write.mode("overwrite").parquet(marks_path)
+        advanced.write.mode("overwrite").parquet(marks_path)
+    mark(spark, f"{state_path}/finished")
     return read_back(spark, table_path, schema)
 
 
@@ -122,12 +128,14 @@ def touched_values(kept: DataFrame, part: str) -> list:
     return [r[0] for r in kept.select(part).distinct().collect()]
 
 
-def insert_new_into(spark: SparkSession, table_path: str, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+def insert_new_into(spark: SparkSession, table_path: str, batch: DataFrame, keys: Sequence[str], date_col: str = "trade_date") -> DataFrame:
     """Append the batch's new keys to the stored table at ``table_path``.
 
-    Rerunning with the same batch appends nothing: the keys are then stored.
+    Only stored rows of the batch's dates are compared. Rerunning with the same
+    batch appends nothing: the keys are then stored.
     """
     target = spark.read.parquet(table_path)
-    fresh = insert_new_only(target, batch.select(*target.columns), keys)
-    fresh.write.mode("append").parquet(table_path)
+    rows = batch.select(*target.columns)
+    near = target.filter(F.col(date_col).isin(touched_values(rows, date_col)))
+    insert_new_only(near, rows, keys).write.mode("append").parquet(table_path)
     return spark.read.parquet(table_path)

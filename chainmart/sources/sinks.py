@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
 
 
 def read_back(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -34,19 +35,40 @@ def publish_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), sc
     return read_back(df.sparkSession, path, df.schema)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str], staging_path: str) -> None:
-    """Replace only the partitions of ``path`` that ``df`` has rows for.
+def is_marked(spark: SparkSession, path: str) -> bool:
+    """Whether a job's step was marked as finished at ``path``."""
+    try:
+        return not spark.read.parquet(path).isEmpty()
+    except AnalysisException:
+        return False
 
-    ``df`` may read ``path`` itself, so it is first written to ``staging_path``
-    and the stored table is then overwritten from there with dynamic partition
-    overwrite. Untouched partitions keep their files.
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Record that a job's step is finished."""
+    spark.range(1).write.mode("overwrite").parquet(path)
+
+
+def swap_partitions(staged: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace the partitions of the table at ``path`` that ``staged`` has rows for.
+
+    Spark removes the old files of a partition before it moves the new ones in,
+    so a stop can leave partitions missing until the swap is run again.
+    """
+    writer = staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partition_by).parquet(path)
+
+
+def replace_partitions(
+    spark: SparkSession, build: Callable[[], DataFrame], schema: StructType, path: str, partition_by: Sequence[str], staging: str
+) -> None:
+    """Replace only the partitions of ``path`` that ``build()`` has rows for.
+
+    The rows may be computed from the same table, so they are first written to
+    ``staging`` and marked as complete there. A rerun after a stop swaps the
+    marked copy in again and never computes it from a table that lacks a
+    partition. Untouched partitions keep their files.
     """
-    spark = df.sparkSession
-    df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(staging_path)
-    staged = read_back(spark, staging_path, df.schema)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+    if not is_marked(spark, f"{staging}/complete"):
+        build().hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(f"{staging}/rows")
+        mark(spark, f"{staging}/complete")
+    swap_partitions(read_back(spark, f"{staging}/rows", schema), path, partition_by)

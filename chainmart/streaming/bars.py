@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from chainmart.sources.bars import bars_normalize
-from chainmart.sources.loads import insert_new_only
+from chainmart.sources.loads import insert_new_only, touched_values
 from chainmart.sources.schemas import BAR_FEED, BAR_HISTORY
-from chainmart.streaming.common import file_stream, run_to_end
+from chainmart.streaming.common import MAX_FILES, file_stream, run_to_end
 
 BAR_KEY = ["trade_date", "ticker"]
 
@@ -34,7 +34,7 @@ def _stored(spark: SparkSession, base_path: str, appended_path: str, before_batc
 
 
 def run_bars_ingest_stream(
-    spark: SparkSession, feed_path: str, bar_history: DataFrame, out: str, load_time
+    spark: SparkSession, feed_path: str, bar_history: DataFrame, out: str, load_time, max_files: int = MAX_FILES
 ) -> DataFrame:
     """Stream the bar fetch at ``feed_path`` into stored bars seeded from
     ``bar_history``; returns the stored table after consuming everything
@@ -47,9 +47,11 @@ def run_bars_ingest_stream(
         bar_history.select(*BAR_HISTORY.fieldNames()).write.mode("overwrite").parquet(base_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        bars = bars_normalize(batch, load_time)
         existing = _stored(spark, base_path, appended_path, before_batch=batch_id)
-        fresh = insert_new_only(existing, bars_normalize(batch, load_time), BAR_KEY)
+        near = existing.filter(F.col("trade_date").isin(touched_values(bars, "trade_date")))
+        fresh = insert_new_only(near, bars, BAR_KEY)
         fresh.write.mode("overwrite").parquet(f"{appended_path}/batch_id={batch_id}")
 
-    run_to_end(file_stream(spark, feed_path, BAR_FEED), handle, f"{out}/checkpoint")
+    run_to_end(file_stream(spark, feed_path, BAR_FEED, max_files), handle, f"{out}/checkpoint")
     return _stored(spark, base_path, appended_path)

@@ -6,13 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def file_stream(spark: SparkSession, path: str, schema: StructType, max_files: int = 1) -> DataFrame:
+MAX_FILES = 1000
+"""Files that one micro-batch takes; what is waiting beyond them follows in the next."""
+
+
+def file_stream(spark: SparkSession, path: str, schema: StructType, max_files: int = MAX_FILES) -> DataFrame:
     """A Parquet file stream over ``path`` (a folder, a file or a glob).
 
-    A single file is addressed through a glob so the source lists it without
-    treating it as a partition root.
+    A single file is addressed through a pattern that only it matches, so the
+    source lists it without treating it as a partition root.
     """
-    source = path if any(ch in path for ch in "*?[") or not path.endswith(".parquet") else path + "*"
+    single = path.endswith(".parquet") and not any(ch in path for ch in "*?[")
+    source = f"{path[:-1]}[{path[-1]}]" if single else path
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(source)
 
 

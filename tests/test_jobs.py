@@ -58,12 +58,12 @@ def test_chain_ingest_matches_brute_force_and_is_idempotent(spark, sf001):
         marks AS (SELECT ticker, max(pull_date) AS m FROM chain_quotes GROUP BY ticker),
         kept AS (SELECT b.* FROM batch b LEFT JOIN marks USING (ticker) WHERE m IS NULL OR b.pull_date >= m
                  QUALIFY row_number() OVER (PARTITION BY pull_date, option_symbol ORDER BY pull_ts_utc DESC) = 1)
-        SELECT pull_date, option_symbol, pull_ts_utc, underlying_close FROM chain_quotes q
+        SELECT {", ".join(CHAIN_QUOTES.fieldNames())} FROM chain_quotes q
         WHERE NOT EXISTS (SELECT 1 FROM kept k WHERE k.pull_date = q.pull_date AND k.option_symbol = q.option_symbol)
-        UNION ALL SELECT pull_date, option_symbol, pull_ts_utc, underlying_close FROM kept
+        UNION ALL SELECT {", ".join(CHAIN_QUOTES.fieldNames())} FROM kept
     """).fetchall()
-    got = _rows(out, ["pull_date", "option_symbol", "pull_ts_utc", "underlying_close"])
-    assert got == sorted(expected)
+    cols = CHAIN_QUOTES.fieldNames()
+    assert not compare(out.select(*cols).collect(), cols, expected, cols)
     assert out.columns == CHAIN_QUOTES.fieldNames() + ["expiry", "option_type", "strike"]
 
 
@@ -94,9 +94,9 @@ def test_chain_stream_equals_batch_ingest_in_any_split(spark, sf001):
     random.Random(3).shuffle(parts)
     for i, p in enumerate(parts):
         docs.filter(F.col("_part") == p).drop("_part").coalesce(1).write.parquet(f"{work}/landing/{i}")
-    streamed = run_chain_ingest_stream(spark, f"{work}/landing/*", t.chain_quotes, f"{work}/job")
+    streamed = run_chain_ingest_stream(spark, f"{work}/landing/*", t.chain_quotes, f"{work}/job", max_files=1)
     assert _rows(streamed, CHAIN_QUOTES.fieldNames()) == batch_rows
-    resumed = run_chain_ingest_stream(spark, f"{work}/landing/*", t.chain_quotes, f"{work}/job")
+    resumed = run_chain_ingest_stream(spark, f"{work}/landing/*", t.chain_quotes, f"{work}/job", max_files=1)
     assert _rows(resumed, CHAIN_QUOTES.fieldNames()) == batch_rows
 
 
@@ -131,9 +131,9 @@ def test_bars_stream_inserts_each_new_key_once(spark, sf001):
     feed = t.bar_feed.withColumn("_p", F.pmod(F.hash("ticker", "Date"), F.lit(3)))
     for p in range(3):
         feed.filter(F.col("_p") == p).drop("_p").coalesce(1).write.parquet(f"{work}/feed/{p}")
-    stored = run_bars_ingest_stream(spark, f"{work}/feed/*", t.bar_history, f"{work}/job", load_time)
+    stored = run_bars_ingest_stream(spark, f"{work}/feed/*", t.bar_history, f"{work}/job", load_time, max_files=1)
     _check_bar_insert(stored, t.bar_history, feed_norm)
-    again = run_bars_ingest_stream(spark, f"{work}/feed/*", t.bar_history, f"{work}/job", load_time)
+    again = run_bars_ingest_stream(spark, f"{work}/feed/*", t.bar_history, f"{work}/job", load_time, max_files=1)
     assert _rows(again, BAR_HISTORY.fieldNames()) == _rows(stored, BAR_HISTORY.fieldNames())
 
 
