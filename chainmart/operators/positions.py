@@ -67,8 +67,9 @@ MTM_COLUMNS = (
 )
 
 
-def position_mtm(facts: DataFrame, positions: DataFrame) -> DataFrame:
-    """Mark each warrant to the listed call with its strike and expiry.
+def position_marks(facts: DataFrame, positions: DataFrame) -> DataFrame:
+    """Mark each warrant to the listed call with its strike and expiry; carries
+    the quantities held and all Greeks.
 
     mark = coalesce(mid, theo, last); value = mark x quantity (no contract
     multiplier); P&L = value - previous value, the whole value on the first
@@ -76,9 +77,9 @@ def position_mtm(facts: DataFrame, positions: DataFrame) -> DataFrame:
     """
     calls = facts.filter(F.col("option_type") == "call").select(
         "pull_date", "ticker", F.col("strike").alias("warrant_strike"), F.col("expiry").alias("warrant_expiry"),
-        "spot", "dte", "mid_price", "theo", "last_trade_price", "implied_vol", "delta", "theta", "vega",
+        "spot", "dte", "mid_price", "theo", "last_trade_price", "implied_vol", "delta", "gamma", "theta", "vega",
     )
-    held = positions.select("position_id", "ticker", "warrant_strike", "warrant_expiry", "warrant_qty")
+    held = positions.select("position_id", "ticker", "warrant_strike", "warrant_expiry", "warrant_qty", "share_qty")
     m = calls.join(held, ["ticker", "warrant_strike", "warrant_expiry"])
     qty = F.col("warrant_qty")
     mark = F.coalesce(F.col("mid_price"), F.col("theo"), F.col("last_trade_price"))
@@ -92,7 +93,12 @@ def position_mtm(facts: DataFrame, positions: DataFrame) -> DataFrame:
             "position_theta": F.col("theta") * qty,
             "position_vega": F.col("vega") * qty,
         }
-    ).select(*MTM_COLUMNS)
+    )
+
+
+def position_mtm(facts: DataFrame, positions: DataFrame) -> DataFrame:
+    """Daily mark, value and P&L of each position (see ``position_marks``)."""
+    return position_marks(facts, positions).select(*MTM_COLUMNS)
 
 
 LIFECYCLE_COLUMNS = (

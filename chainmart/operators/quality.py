@@ -37,12 +37,13 @@ def check_not_null(df: DataFrame, cols: Sequence[str], keep: Sequence[str]) -> D
     return df.filter(any_null).select(*keep, null_columns(cols).alias("null_columns"))
 
 
-def check_unique(df: DataFrame, keys: Sequence[str], skip_null_keys: bool = False) -> DataFrame:
-    """Key values occurring on more than one row, with their row count."""
+def check_unique(df: DataFrame, keys: Sequence[str], skip_null_keys: bool = False, extra: Sequence[Column] = ()) -> DataFrame:
+    """Key values occurring on more than one row, with their row count and any
+    ``extra`` aggregates."""
     if skip_null_keys:
         for k in keys:
             df = df.filter(F.col(k).isNotNull())
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count")).filter(F.col("row_count") > 1)
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count"), *extra).filter(F.col("row_count") > 1)
 
 
 def check_accepted_values(df: DataFrame, col: str, values: Sequence) -> DataFrame:
@@ -87,22 +88,66 @@ def bar_price_null_check(bar_facts: DataFrame) -> DataFrame:
 def chain_duplicate_keys(chain: DataFrame) -> DataFrame:
     """Raw (pull_date, option_symbol) keys stored more than once, with the
     number of distinct load times; NULL symbols are skipped."""
-    return (
-        chain.filter(F.col("option_symbol").isNotNull())
-        .groupBy("pull_date", "option_symbol")
-        .agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct("pull_ts_utc").alias("distinct_loads"))
-        .filter(F.col("row_count") > 1)
-    )
+    named = chain.filter(F.col("option_symbol").isNotNull())
+    return check_unique(named, ["pull_date", "option_symbol"], extra=[F.count_distinct("pull_ts_utc").alias("distinct_loads")])
 
 
 def bar_duplicate_keys(bar_history: DataFrame) -> DataFrame:
     """Stored (trade_date, ticker) keys on more than one row, with the number
     of distinct non-NULL closes."""
-    return (
-        bar_history.groupBy("trade_date", "ticker")
-        .agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct("close").alias("distinct_closes"))
-        .filter(F.col("row_count") > 1)
-    )
+    return check_unique(bar_history, ["trade_date", "ticker"], extra=[F.count_distinct("close").alias("distinct_closes")])
+
+
+FACT_GRAIN = ("pull_date", "ticker", "expiry", "strike", "option_type")
+
+
+def fact_grain_duplicates(facts: DataFrame) -> DataFrame:
+    """Contracts with more than one fact row on a day, and their symbols: two
+    symbols can decode to one contract, which would then be marked twice."""
+    return check_unique(facts, FACT_GRAIN, extra=[F.array_sort(F.collect_list("option_symbol")).alias("option_symbols")])
+
+
+def bar_plausibility_check(
+    bar_facts: DataFrame, max_ratio: float = 5.0, bounds: dict[str, tuple[float, float]] | None = None
+) -> DataFrame:
+    """Bars with a high below the low, a close more than ``max_ratio`` times the
+    previous one or the reverse, or a close outside its ticker's ``bounds``
+    (lowest and highest, inclusive). One row per violation; NULL passes."""
+
+    def found(rows: DataFrame, name: str, value: str, other: Column) -> DataFrame:
+        return rows.select(F.lit(name).alias("check_name"), "trade_date", "ticker", F.col(value).alias("value"), other.alias("compared_with"))
+
+    w = Window.partitionBy("ticker").orderBy("trade_date")
+    priced = bar_facts.filter(F.col("close") > 0).withColumn("prev", F.lag("close").over(w))
+    jumps = priced.filter((F.col("close") > max_ratio * F.col("prev")) | (F.col("prev") > max_ratio * F.col("close")))
+    out = found(bar_facts.filter(F.col("high") < F.col("low")), "high_below_low", "high", F.col("low"))
+    out = out.unionByName(found(jumps, "price_jump", "close", F.col("prev")))
+    for ticker, (low, high) in (bounds or {}).items():
+        broken = check_range(bar_facts.filter(F.col("ticker") == ticker), "close", low, high)
+        out = out.unionByName(found(broken, "close_bounds", "close", F.when(F.col("close") < low, F.lit(float(low))).otherwise(F.lit(float(high)))))
+    return out
+
+
+ACCEPTED_LABELS = {
+    "contract_facts": {"option_type": ("call", "put"), "series_type": ("MONTHLY", "LEAP", "WARRANT")},
+    "gex_trend": {"gex_regime": ("POSITIVE_EXPANDING", "POSITIVE_STABLE", "NEGATIVE_EXPANDING", "NEGATIVE_STABLE", "NEUTRAL")},
+    "gex_flip_alerts": {"alert_type": ("GEX_FLIP_POSITIVE", "GEX_FLIP_NEGATIVE", "NEGATIVE_GEX_WORSENING", "REGIME_CHANGE", "NO_ALERT")},
+    "flow_pressure": {"flow_pressure_label": ("UNUSUAL_FLOW", "POSITION_BUILD", "TRADING_CHURN", "NORMAL")},
+    "iv_percentile": {"expiry_bucket": ("NEAR", "MID", "FAR"), "iv_regime": ("IV_LOW", "IV_NORMAL", "IV_HIGH", "INSUFFICIENT_DATA")},
+    "flow_summary": {"flow_signal": ("HIGH_ACTIVITY", "MODERATE_ACTIVITY", "NORMAL")},
+    "market_regime": {"regime": ("STRONG_TREND", "TRENDING", "RANGING", "LOW_VOL_RANGE")},
+}
+
+
+def label_values_check(tables: dict[str, DataFrame], accepted: dict[str, dict[str, Sequence[str]]] = ACCEPTED_LABELS) -> DataFrame:
+    """Rows per label value of each table, and whether the value is accepted (NULL is)."""
+    out = None
+    for name, labels in accepted.items():
+        pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"), (F.col(c).isNull() | F.col(c).isin(*v)).alias("accepted")) for c, v in labels.items()])
+        counts = tables[name].select(F.inline(pairs)).groupBy("column_name", "value", "accepted").agg(F.count(F.lit(1)).alias("row_count"))
+        rows = counts.select(F.lit(name).alias("table_name"), "column_name", "value", "row_count", "accepted")
+        out = rows if out is None else out.unionByName(rows)
+    return out
 
 
 def calendar_relationship_check(facts: DataFrame, bar_facts: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -111,16 +156,9 @@ def calendar_relationship_check(facts: DataFrame, bar_facts: DataFrame, calendar
     Dates are counted map-side first, so only distinct dates meet the
     calendar.
     """
-    keys = calendar.select(F.col("date_key").alias("missing_date"))
-
     def orphans(df: DataFrame, col: str, source: str) -> DataFrame:
-        return (
-            df.filter(F.col(col).isNotNull())
-            .groupBy(F.col(col).alias("missing_date"))
-            .agg(F.count(F.lit(1)).alias("row_count"))
-            .join(keys, "missing_date", "left_anti")
-            .select(F.lit(source).alias("source"), "missing_date", "row_count")
-        )
+        missing = check_relationship(df, col, calendar, "date_key")
+        return missing.select(F.lit(source).alias("source"), F.col(col).alias("missing_date"), "row_count")
 
     return (
         orphans(facts, "pull_date", "contract_facts.pull_date")
@@ -177,17 +215,8 @@ def check_null_rate(df: DataFrame, by: Sequence[str], cols: Sequence[str], max_r
 def greek_null_rate_check(facts: DataFrame, max_rate: float = 0.05) -> DataFrame:
     """Ticker-days where gamma, delta or IV is NULL in more than ``max_rate``
     of the facts."""
-    total = F.count(F.lit(1))
-
-    def rate(c):
-        return (F.count_if(F.col(c).isNull()) / total).alias(f"null_{'iv' if c == 'implied_vol' else c}_rate")
-
-    r = facts.groupBy("pull_date", "ticker").agg(
-        total.alias("total"), rate("gamma"), rate("delta"), rate("implied_vol")
-    )
-    return r.filter(
-        (F.col("null_gamma_rate") > max_rate) | (F.col("null_delta_rate") > max_rate) | (F.col("null_iv_rate") > max_rate)
-    )
+    found = check_null_rate(facts, ["pull_date", "ticker"], ["gamma", "delta", "implied_vol"], max_rate)
+    return found.withColumnRenamed("null_implied_vol_rate", "null_iv_rate")
 
 
 def spot_consistency_check(facts: DataFrame) -> DataFrame:

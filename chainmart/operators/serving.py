@@ -26,6 +26,17 @@ def top_gex_latest(strike_gex_rows: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
+def latest_flow_contracts(facts: DataFrame) -> DataFrame:
+    """All facts of the contracts that take part in their ticker's latest flow day.
+
+    A flow row needs an earlier fact row of its contract, so that day is the
+    latest on which a contract seen before has a row.
+    """
+    seen = facts.groupBy("ticker", "option_symbol").agg(F.min("pull_date").alias("first_date"), F.max("pull_date").alias("last_date"))
+    latest = latest_rows(seen.filter("last_date > first_date"), "last_date")
+    return facts.join(latest.select("ticker", "option_symbol"), ["ticker", "option_symbol"], "left_semi")
+
+
 def top_flow_latest(flow: DataFrame, k: int = 5) -> DataFrame:
     """Per ticker, on its latest flow day (chosen before the label filter),
     the k unusual-flow or position-build contracts with the largest |OI change|."""

@@ -107,11 +107,7 @@ def expiry_bucket(dte):
 
 def atm_iv(facts: DataFrame) -> DataFrame:
     """Per day and DTE bucket: IV of the MONTHLY call nearest the money
-    (then shortest DTE, smaller strike, earlier expiry).
-
-    The nearest distance is a hash aggregate; only the calls at that
-    distance (a handful per group) reach the tie-breaking window.
-    """
+    (then shortest DTE, smaller strike, earlier expiry)."""
     group = ["pull_date", "ticker", "expiry_bucket"]
     calls = facts.filter(
         (F.col("series_type") == "MONTHLY") & (F.col("option_type") == "call") & (F.col("implied_vol") > 0)
@@ -120,10 +116,8 @@ def atm_iv(facts: DataFrame) -> DataFrame:
         expiry_bucket(F.col("dte")).alias("expiry_bucket"),
         F.abs(F.col("strike") - F.col("spot")).alias("_dist"),
     ).filter(F.col("expiry_bucket").isNotNull())
-    nearest = calls.groupBy(*group).agg(F.min("_dist").alias("_dist"))
-    near = calls.join(nearest, [*group, "_dist"], "left_semi")
-    w = Window.partitionBy(*group).orderBy("dte", "strike", "expiry")
-    return near.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).select(
+    w = Window.partitionBy(*group).orderBy("_dist", "dte", "strike", "expiry")
+    return calls.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).select(
         *group, "spot", F.col("implied_vol").alias("iv_atm"), F.col("strike").alias("atm_strike"), "dte"
     )
 

@@ -66,6 +66,15 @@ DEPENDS = {
     "gex_zscore_check": ["daily_net_gex"],
     "gex_by_expiry": _FACTS,
     "bar_regime_changes": ["market_regime"],
+    "fact_grain_duplicates": _FACTS,
+    "bar_plausibility_check": ["bar_facts"],
+    "iv_skew": _FACTS,
+    "iv_vs_realized": ["atm_iv", "bar_facts"],
+    "max_pain_outcome": ["max_pain_by_expiry", "daily_snapshot", "bar_facts"],
+    "position_pnl_attribution": _FACTS,
+    "position_risk": ["contract_facts", "bar_facts"],
+    "signal_backtest": ["gex_trend", "gex_flip_alerts", "flow_summary", "iv_percentile", "adx", "atr_percentile_trailing", "bar_facts"],
+    "bar_feed_revisions": ["bars_normalize", "bar_facts"],
 }
 
 

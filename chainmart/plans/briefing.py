@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainmart.operators import serving
+from chainmart.operators import exposure, serving, signals
 
 EVENT_DAYS = 14
 
@@ -41,12 +41,12 @@ def daily_briefing(mart) -> DataFrame:
         )
     )
     gex = (
-        serving.top_gex_latest(mart.strike_gex)
+        serving.top_gex_latest(exposure.strike_gex(mart.latest_facts))
         .groupBy("ticker")
         .agg(F.sort_array(F.collect_list(F.struct("gex_rank", "strike", "expiry", "net_gex", "total_oi"))).alias("top_gex"))
     )
     flow = (
-        serving.top_flow_latest(mart.flow)
+        serving.top_flow_latest(signals.flow_pressure(serving.latest_flow_contracts(mart.facts)))
         .groupBy("ticker")
         .agg(
             F.sort_array(

@@ -1,9 +1,9 @@
 """The options mart as a job: raw chain -> facts -> summaries -> dashboard.
 
-``OptionsMart`` builds each table at most once per job. Facts, the daily
-snapshot, the GEX trend and the IV percentile table are written to the job's
-folder and read back, so every later step scans stored files instead of
-re-running the plan above it, and a lost executor costs only its own tasks.
+``OptionsMart`` builds each table at most once per job. The daily snapshot, the
+GEX trend and the IV percentile table are written to the job's folder and read
+back. Jobs that read the facts several times store them too; a query that reads
+them once computes them within its own plan and writes nothing.
 """
 
 from __future__ import annotations
@@ -23,15 +23,23 @@ from chainmart.sources.workspace import work_dir
 class OptionsMart:
     """Tables of the options mart for one root folder of stored tables.
 
-    ``chain`` overrides the stored raw chain (e.g. the table after a load).
+    ``chain`` overrides the stored raw chain (e.g. the table after a load);
+    ``store_facts`` is for jobs that read the facts several times.
     """
 
-    def __init__(self, spark: SparkSession, root: str, out_dir: str | None = None, chain: DataFrame | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, out_dir: str | None = None, chain: DataFrame | None = None, store_facts: bool = False
+    ):
         self.spark = spark
         self.tables = TableSet(spark, root)
-        self.out = out_dir or work_dir(spark, "options")
+        self.store_facts = store_facts
+        self._out = out_dir
         self._chain = chain
 
+    @cached_property
+    def out(self) -> str:
+        return self._out or work_dir(self.spark, "options")
+
     def _path(self, name: str) -> str:
         return f"{self.out}/{name}"
 
@@ -41,15 +49,16 @@ class OptionsMart:
 
     @cached_property
     def facts(self) -> DataFrame:
-        """Contract facts, written once to the job's folder so every summary
-        scans them instead of re-deduplicating the raw chain. (A plain
-        written table computes them once; an unpersisted checkpoint would
-        compute them twice.)"""
-        return publish_table(contracts.contract_facts(self.chain, self.tables.positions), self._path("facts_stage"))
+        """Contract facts; stored, partitioned by pull_date, if the job asked for it."""
+        facts = contracts.contract_facts(self.chain, self.tables.positions)
+        if not self.store_facts:
+            return facts
+        return publish_table(facts, self._path("contract_facts"), partition_by=["pull_date"])
 
-    def publish_facts(self) -> DataFrame:
-        """Write the fact table partitioned by pull_date and return it."""
-        return publish_table(self.facts, self._path("contract_facts"), partition_by=["pull_date"])
+    @cached_property
+    def latest_facts(self) -> DataFrame:
+        """Facts of each ticker's latest day."""
+        return serving.latest_rows(self.facts)
 
     @cached_property
     def facts_by_day(self) -> DataFrame:
@@ -134,10 +143,12 @@ class OptionsMart:
         return cal.trading_calendar(self.tables.holidays, self.tables.market_events)
 
     def publish_all(self) -> DataFrame:
-        """Write every summary and the dashboard; return the stored dashboard."""
-        self.publish_facts()
+        """Write every summary and the dashboard; return the stored dashboard.
+
+        Each summary is read back, so later ones build on the stored copy.
+        """
         for name in ("strike_gex", "flow", "flow_summary", "alerts", "monitor", "mtm", "lifecycle"):
-            publish_table(getattr(self, name), self._path(name))
+            setattr(self, name, publish_table(getattr(self, name), self._path(name)))
         return publish_table(self.dashboard, self._path("dashboard"))
 
 

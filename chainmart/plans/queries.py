@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainmart.operators import calendar as cal
-from chainmart.operators import contracts, exposure, indicators, profiling, quality, serving, signals
+from chainmart.operators import contracts, exposure, indicators, outcomes, profiling, quality, serving, signals
 from chainmart.plans.bars import BarsMart
+from chainmart.operators.positions import position_marks
 from chainmart.plans.options import OptionsMart, latest_date, quality_checks, scorecard
+from chainmart.plans.publish import publish_marts
 from chainmart.sources.bars import bars_normalize as normalize_bars
 from chainmart.sources.chain import chain_flatten as flatten_docs
 from chainmart.sources.loads import insert_new_into, upsert_into
@@ -36,7 +38,7 @@ RAW_CHAIN_COLUMNS = CHAIN_QUOTES.fieldNames() + ["expiry", "option_type", "strik
 
 def contract_facts(spark: SparkSession, root: str) -> DataFrame:
     """Clean daily contract facts, written partitioned by pull_date."""
-    return OptionsMart(spark, root).publish_facts()
+    return OptionsMart(spark, root, store_facts=True).facts
 
 
 def option_symbol_decode(spark: SparkSession, root: str) -> DataFrame:
@@ -89,19 +91,20 @@ def top_oi_strikes(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """One summary row per ticker-day, written as the snapshot table."""
-    return OptionsMart(spark, root).snapshot
+    return OptionsMart(spark, root, store_facts=True).snapshot
 
 
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    return serving.latest_rows(OptionsMart(spark, root).snapshot)
+    """The snapshot of each ticker's latest day, from that day's facts alone."""
+    return exposure.daily_snapshot(OptionsMart(spark, root, store_facts=True).latest_facts)
 
 
 def gex_trend(spark: SparkSession, root: str) -> DataFrame:
-    return OptionsMart(spark, root).trend
+    return OptionsMart(spark, root, store_facts=True).trend
 
 
 def gex_flip_alerts(spark: SparkSession, root: str) -> DataFrame:
-    return OptionsMart(spark, root).alerts
+    return OptionsMart(spark, root, store_facts=True).alerts
 
 
 def atm_iv(spark: SparkSession, root: str) -> DataFrame:
@@ -126,7 +129,7 @@ def flow_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def position_monitor(spark: SparkSession, root: str) -> DataFrame:
-    return OptionsMart(spark, root).monitor
+    return OptionsMart(spark, root, store_facts=True).monitor
 
 
 def position_mtm(spark: SparkSession, root: str) -> DataFrame:
@@ -134,24 +137,25 @@ def position_mtm(spark: SparkSession, root: str) -> DataFrame:
 
 
 def position_lifecycle(spark: SparkSession, root: str) -> DataFrame:
-    return OptionsMart(spark, root).lifecycle
+    return OptionsMart(spark, root, store_facts=True).lifecycle
 
 
 def dashboard(spark: SparkSession, root: str) -> DataFrame:
-    return OptionsMart(spark, root).dashboard
+    return OptionsMart(spark, root, store_facts=True).dashboard
 
 
 def briefing_assessment(spark: SparkSession, root: str) -> DataFrame:
-    m = OptionsMart(spark, root)
+    m = OptionsMart(spark, root, store_facts=True)
     return serving.briefing_assessment(m.trend, m.mtm)
 
 
 def top_gex_latest(spark: SparkSession, root: str) -> DataFrame:
-    return serving.top_gex_latest(OptionsMart(spark, root).strike_gex)
+    return serving.top_gex_latest(exposure.strike_gex(OptionsMart(spark, root).latest_facts))
 
 
 def top_flow_latest(spark: SparkSession, root: str) -> DataFrame:
-    return serving.top_flow_latest(OptionsMart(spark, root).flow)
+    facts = serving.latest_flow_contracts(OptionsMart(spark, root).facts)
+    return serving.top_flow_latest(signals.flow_pressure(facts))
 
 
 def top_oi_latest(spark: SparkSession, root: str) -> DataFrame:
@@ -163,7 +167,7 @@ def daily_briefing(spark: SparkSession, root: str) -> DataFrame:
     top flow, the next two weeks' events and the assessment."""
     from chainmart.plans.briefing import daily_briefing as build
 
-    return build(OptionsMart(spark, root))
+    return build(OptionsMart(spark, root, store_facts=True))
 
 
 def series_mix(spark: SparkSession, root: str) -> DataFrame:
@@ -361,10 +365,10 @@ def options_mart_refresh(spark: SparkSession, root: str) -> DataFrame:
     raw = upsert_into(
         spark, path, batch, CHAIN_KEY, "pull_date", f"{out}/state", marks_path=f"{out}/raw_chain_marks"
     ).select(*CHAIN_QUOTES.fieldNames())
-    mart = OptionsMart(spark, root, out_dir=out, chain=raw)
+    mart = OptionsMart(spark, root, out_dir=out, chain=raw, store_facts=True)
     board = mart.publish_all()
     bars = BarsMart(spark, root, out_dir=out)
-    as_of = latest_date(raw, "pull_ts_utc")
+    as_of = _as_of_load(raw, t.bar_history)
     publish_table(scorecard(quality_checks(mart, bars.facts, as_of)), f"{out}/quality_scorecard")
     return board
 
@@ -379,11 +383,9 @@ def unusual_flow_stream(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- quality
 
 
-def _as_of_load(t: TableSet) -> dt.datetime:
+def _as_of_load(chain: DataFrame, bars: DataFrame) -> dt.datetime:
     """The latest load time across the raw chain and stored bars."""
-    a = latest_date(t.chain_quotes, "pull_ts_utc")
-    b = latest_date(t.bar_history, "pull_ts_utc")
-    return max(x for x in (a, b) if x is not None)
+    return max(x for x in (latest_date(chain, "pull_ts_utc"), latest_date(bars, "pull_ts_utc")) if x is not None)
 
 
 def facts_not_null_check(spark: SparkSession, root: str) -> DataFrame:
@@ -403,12 +405,12 @@ def bar_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def calendar_relationship_check(spark: SparkSession, root: str) -> DataFrame:
-    m = OptionsMart(spark, root)
+    m = OptionsMart(spark, root, store_facts=True)
     return quality.calendar_relationship_check(m.facts, BarsMart(spark, root, out_dir=m.out).facts, m.calendar)
 
 
 def range_check(spark: SparkSession, root: str) -> DataFrame:
-    m = OptionsMart(spark, root)
+    m = OptionsMart(spark, root, store_facts=True)
     return quality.range_check(m.facts, m.iv)
 
 
@@ -436,17 +438,88 @@ def holiday_seed_check(spark: SparkSession, root: str) -> DataFrame:
 def freshness_check(spark: SparkSession, root: str) -> DataFrame:
     """Freshness graded at the latest load time found in the tables."""
     t = TableSet(spark, root)
-    return quality.freshness_check(t.chain_quotes, t.bar_history, _as_of_load(t))
+    return quality.freshness_check(t.chain_quotes, t.bar_history, _as_of_load(t.chain_quotes, t.bar_history))
 
 
 def reconcile_metrics(spark: SparkSession, root: str) -> DataFrame:
-    m = OptionsMart(spark, root)
+    m = OptionsMart(spark, root, store_facts=True)
     t = m.tables
     return quality.reconcile_metrics(m.snapshot, BarsMart(spark, root, out_dir=m.out).facts, t.external_metrics, t.recon_rules)
 
 
 def quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """One status per control class, written as the scorecard table."""
-    m = OptionsMart(spark, root)
-    checks = quality_checks(m, BarsMart(spark, root, out_dir=m.out).facts, _as_of_load(m.tables))
+    m = OptionsMart(spark, root, store_facts=True)
+    checks = quality_checks(m, BarsMart(spark, root, out_dir=m.out).facts, _as_of_load(m.tables.chain_quotes, m.tables.bar_history))
     return publish_table(scorecard(checks), f"{m.out}/quality_scorecard")
+
+
+def fact_grain_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    return quality.fact_grain_duplicates(OptionsMart(spark, root).facts)
+
+
+def bar_plausibility_check(spark: SparkSession, root: str) -> DataFrame:
+    return quality.bar_plausibility_check(BarsMart(spark, root).facts)
+
+
+def label_values_check(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per label value of the published tables, with those not accepted marked."""
+    m = OptionsMart(spark, root, store_facts=True)
+    tables = {
+        "contract_facts": m.facts, "gex_trend": m.trend, "gex_flip_alerts": m.alerts, "flow_pressure": m.flow,
+        "iv_percentile": m.iv, "flow_summary": m.flow_summary, "market_regime": BarsMart(spark, root, out_dir=m.out).regime,
+    }
+    return quality.label_values_check(tables)
+
+
+# ---------------------------------------------------------------- outcomes
+
+
+def mart_publish(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild and publish both marts; returns what was stored."""
+    return publish_marts(spark, root)
+
+
+def iv_skew(spark: SparkSession, root: str) -> DataFrame:
+    return outcomes.iv_skew(OptionsMart(spark, root).facts)
+
+
+def iv_vs_realized(spark: SparkSession, root: str) -> DataFrame:
+    return outcomes.iv_vs_realized(OptionsMart(spark, root).atm_iv, BarsMart(spark, root).facts)
+
+
+def max_pain_outcome(spark: SparkSession, root: str) -> DataFrame:
+    m = OptionsMart(spark, root, store_facts=True)
+    return outcomes.max_pain_outcome(m.max_pain_by_expiry, m.snapshot, BarsMart(spark, root, out_dir=m.out).facts)
+
+
+def position_pnl_attribution(spark: SparkSession, root: str) -> DataFrame:
+    m = OptionsMart(spark, root)
+    return outcomes.position_pnl_attribution(position_marks(m.facts, m.tables.positions))
+
+
+def position_risk(spark: SparkSession, root: str) -> DataFrame:
+    m = OptionsMart(spark, root)
+    return outcomes.position_risk(position_marks(m.facts, m.tables.positions), BarsMart(spark, root).facts)
+
+
+def signal_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Forward returns after each label of the published signals."""
+    m = OptionsMart(spark, root, store_facts=True)
+    bars = BarsMart(spark, root, out_dir=m.out).facts
+    sources = {
+        "gex_regime": m.trend, "alert_type": m.alerts, "flow_signal": m.flow_summary,
+        "iv_regime": m.iv.filter(F.col("expiry_bucket") == "NEAR"),
+    }
+    signals = {name: rows.select("ticker", F.col("pull_date").alias("date"), F.col(name).alias("label")) for name, rows in sources.items()}
+    signals["regime"] = outcomes.causal_regime(bars).select("ticker", F.col("trade_date").alias("date"), F.col("regime").alias("label"))
+    return outcomes.signal_backtest(signals, bars)
+
+
+def snapshot_restatements(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSet(spark, root)
+    return outcomes.snapshot_restatements(t.chain_quotes, t.positions)
+
+
+def bar_feed_revisions(spark: SparkSession, root: str) -> DataFrame:
+    return outcomes.bar_feed_revisions(bars_normalize(spark, root), indicators.latest_bars(TableSet(spark, root).bar_history))

@@ -597,3 +597,41 @@ def test_approximate_atr_rank_edges(spark):
     for r in indicators.atr_percentile_approx(facts).collect():
         assert abs(r.atr_percentile_60d - exact[(r.ticker, r.trade_date)]) <= 1.0
     assert sorted(v for (t, _), v in exact.items() if t == "TIE") == [0.0, 0.0, 100.0]
+
+
+def test_atr_rank_rounds_halves_exactly(spark):
+    import datetime as dt
+
+    from chainmart.operators.indicators import atr_percentile
+
+    start = dt.date(2026, 1, 1)
+    bars = spark.createDataFrame([("A", start + dt.timedelta(n), float(n)) for n in range(161)] + [("B", start, 1.0)], "ticker string, trade_date date, atr14 double")
+    got = {(r.ticker, r.atr14): r.atr_percentile_60d for r in atr_percentile(bars).collect()}
+    # The 24th of 161 bars: 100 * 23 / 160 = 14.375.
+    assert got["A", 23.0] == 14.38 and got["A", 160.0] == 100.0 and got["A", 0.0] == 0.0 and got["B", 1.0] == 0.0
+
+
+def test_strikes_must_be_plain_numbers(spark):
+    from pyspark.sql import functions as F
+
+    from chainmart.functions.symbols import decode_option_symbol
+
+    strikes = {"00020500": 20.5, "  -20500": -20.5, "+2.05e4 ": 20.5, "0002050D": None, "Infinity": None, "     NaN": None, "0x000001": None}
+    rows = spark.createDataFrame([(f"ABC260619C{k}", k) for k in strikes], "symbol string, digits string")
+    strike = decode_option_symbol(F.col("symbol"), F.lit("ABC"))[2]
+    assert {r.digits: r.strike for r in rows.select("digits", strike.alias("strike")).collect()} == strikes
+
+
+def test_briefing_events_of_two_tickers(spark):
+    import datetime as dt
+
+    from chainmart.plans.briefing import ticker_events
+
+    def june(n):
+        return dt.date(2026, 6, n)
+
+    days = spark.createDataFrame([("A", june(1)), ("B", june(10))], "ticker string, pull_date date")
+    events = [(1, june(1), "CPI", None), (2, june(15), "EARNINGS", "A"), (3, june(15), "EARNINGS", "B"), (4, june(16), "FOMC", None), (5, june(25), "NFP", None), (6, june(2), "EARNINGS", "C")]
+    table = spark.createDataFrame([(i, d, k, k, "high", t) for i, d, k, t in events], "event_id long, event_date date, event_type string, event_name string, impact string, ticker string")
+    got = {r.ticker: [e.event_id for e in r.upcoming_events] for r in ticker_events(days, table).collect()}
+    assert got == {"A": [1, 2], "B": [3, 4]}
