@@ -9,10 +9,12 @@ Each path becomes one text with the places of the assistant's words in it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainmart.sources.workspace import shared_root
+from chainmart.llm.files import store
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 LEARNED_ROLE = "assistant"
@@ -41,28 +43,26 @@ def reply_paths(messages: DataFrame, best: int = 1) -> DataFrame:
     first. A message whose parent is missing is a root. Messages in a circle of
     replies have no root and are left out. (tree, node) must be unique.
     """
-    shared_root(messages.sparkSession)
     here = ["tree", "node"]
     score = F.coalesce(F.col("score").cast("double"), F.lit(0.0))
-    jumps = messages.select(*here, F.col("parent").alias("up"), F.lit(1).cast("long").alias("depth"), score.alias("total")).checkpoint()
-    steps, reach, size = [jumps], 1, jumps.count()
-    while reach <= size and not jumps.where("up is not null").isEmpty():
-        above = jumps.select("tree", F.col("node").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"), F.col("total").alias("rest"))
-        jumps = (
-            jumps.join(above, ["tree", "up"], "left")
-            .select(*here, F.col("next").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), (F.col("total") + F.coalesce("rest", F.lit(0.0))).alias("total"))
-            .checkpoint()
-        )
-        steps.append(jumps)
-        reach *= 2
-    rooted = jumps.where("up is null")
+    first = messages.select(*here, F.col("parent").alias("up"), F.lit(1).cast("long").alias("depth"), score.alias("total"))
+    # Each step holds the messages that had not reached their root before it.
+    steps = [store(first, "replies")]
+    size = steps[0].count()
+    while 2 ** (len(steps) - 1) <= size and not steps[-1].where("up is not null").isEmpty():
+        known = reduce(DataFrame.unionByName, [s.where("up is null") for s in steps[:-1]], steps[-1])
+        above = known.select("tree", F.col("node").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"), F.col("total").alias("rest"))
+        depth, total = F.col("depth") + F.coalesce("more", F.lit(0)), F.col("total") + F.coalesce("rest", F.lit(0.0))
+        further = steps[-1].where("up is not null").join(above, ["tree", "up"], "left")
+        steps.append(store(further.select(*here, F.col("next").alias("up"), depth.alias("depth"), total.alias("total")), "replies"))
+    rooted = reduce(DataFrame.unionByName, [s.where("up is null") for s in steps])
     parents = messages.select("tree", F.col("parent").alias("node")).distinct()
     order = Window.partitionBy("tree").orderBy(F.desc(F.col("total") / F.col("depth")), "node")
     leaves = rooted.join(parents, here, "left_anti").withColumn("place", F.row_number().over(order)).where(F.col("place") <= best)
     paths = leaves.select("tree", F.col("node").alias("leaf"), "node")
     for step in reversed(steps[:-1]):
         higher = paths.join(step.where("up is not null").select(*here, "up"), here).select("tree", "leaf", F.col("up").alias("node"))
-        paths = paths.unionByName(higher)
+        paths = store(paths.unionByName(higher), "paths")
     return paths.join(rooted.select(*here, "depth"), here).select("tree", "leaf", "node", "depth")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainmart.sources.workspace import shared_root
+from chainmart.llm.files import store
 
 
 def _state(edges: DataFrame) -> tuple:
@@ -18,16 +18,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``component`` is the smallest node reachable. Each round moves every node's
     links to its smallest neighbour, first to larger and then to smaller nodes,
     until all links are stars around the smallest nodes; the number of rounds
-    grows with the logarithm of the longest chain. Each round is checkpointed.
+    grows with the logarithm of the longest chain. Each round's links are stored.
     Links with a null end or from a node to itself are ignored.
     """
-    shared_root(links.sparkSession)
-    edges = (
-        links.where("a != b")
-        .select(F.greatest("a", "b").cast("long").alias("a"), F.least("a", "b").cast("long").alias("b"))
-        .distinct()
-        .checkpoint()
-    )
+    larger, smaller = F.greatest("a", "b").cast("long"), F.least("a", "b").cast("long")
+    edges = store(links.where("a != b").select(larger.alias("a"), smaller.alias("b")).distinct(), "links")
     before, now = None, _state(edges)
     while now != before:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -35,7 +30,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         least = larger.groupBy("a").agg(F.min("b").alias("least"))
         moved = larger.join(least, "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        edges = moved.unionByName(least.withColumnRenamed("least", "b")).distinct().checkpoint()
+        edges = store(moved.unionByName(least.withColumnRenamed("least", "b")).distinct(), "links")
         before, now = now, _state(edges)
     roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)

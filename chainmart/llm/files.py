@@ -8,6 +8,19 @@ import uuid
 
 import numpy as np
 from pyarrow import fs
+from pyspark.sql import DataFrame
+
+from chainmart.sources.workspace import work_dir
+
+
+def store(table: DataFrame, label: str) -> DataFrame:
+    """Write a table to the shared folder once and read it from there.
+
+    This cuts its lineage as a checkpoint does, but computes it only once.
+    """
+    path = work_dir(table.sparkSession, label)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainmart.llm.files import locate, new_file
+from chainmart.llm.files import locate, new_file, store
 from chainmart.sources.workspace import work_dir
 
 SHARED_BYTES = 100
@@ -176,12 +176,13 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     firsts = large.groupBy("digest").agg(F.min("page_id").alias("first_id"), F.max("page_id").alias("last_id")).where("first_id < last_id")
     again = large.join(firsts, "digest").where("page_id > first_id").select("page_id", F.xxhash64("digest").alias("print"), "first_id").distinct()
     stored = records.withColumn("print", F.xxhash64("digest")).join(again, ["page_id", "print"], "left")
-    return stored.mapInArrow(_write(folder), "archive string").checkpoint()
+    return store(stored.mapInArrow(_write(folder), "archive string"), "archive-names")
 
 
 def index_archives(archives: DataFrame, folder: str) -> DataFrame:
     """Rewrite archives record by record; return ranges (archive, place, size) to read."""
-    return archives.repartition("archive").mapInArrow(_normalise(folder), "archive string, place long, size long").checkpoint()
+    ranges = archives.repartition("archive").mapInArrow(_normalise(folder), "archive string, place long, size long")
+    return store(ranges, "archive-ranges")
 
 
 def read_archives(ranges: DataFrame) -> DataFrame:
