@@ -24,7 +24,7 @@ from chainmart.sources.workspace import work_dir
 
 BEGIN, END = np.uint64(1), np.uint64(2)
 """Hashes of the marks before and after each text; no word has them in practice."""
-HELD_WORDS = 3_000_000
+HELD_WORDS = 2_000_000
 """Words whose pairs a counting task combines before it sends them on."""
 PRIOR = 0.1
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-PART_BYTES = 4 << 20
+PART_BYTES = 2 << 20
 """Texts are hashed in groups of about this many bytes, which bounds memory."""
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
