@@ -21,15 +21,20 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
+
+from chainmart.llm.words import slices
 
 CHUNK = 100_000
 """Characters of a chunk; texts longer than that are cut."""
 SPACE = "▁"
+ROWS = 2000
+"""Texts that are encoded or decoded together."""
 
 Span = tuple[int, int]
 """Start and end of a token, counted from a cut."""
@@ -47,6 +52,7 @@ class PieceModel:
         self.scores = {lib.id_to_piece(i): lib.get_score(i) for i in plain}
         self.ids = {lib.id_to_piece(i): i for i in plain}
         self.bytes = [lib.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
+        self.written = pa.array([bytes([int(lib.id_to_piece(i)[3:5], 16)]) if lib.is_byte(i) else lib.id_to_piece(i).replace(SPACE, " ").encode() for i in every])
         self.longest = max(map(len, self.scores))
         self.adjoin = lru_cache(1 << 18)(self._adjoin)
 
@@ -157,13 +163,56 @@ def _model(content: bytes) -> PieceModel:
     return PieceModel(content)
 
 
+def _lists(values: list[list[int]]) -> pa.ListArray:
+    ends = np.concatenate([[0], np.cumsum([len(x) for x in values])]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.fromiter((i for x in values for i in x), np.int32, ends[-1])))
+
+
+def encode_batch(model: PieceModel, texts: pa.Array) -> pa.ListArray:
+    """Token ids of each text.
+
+    No token reaches over the start of a word, so each distinct word is encoded
+    once for all texts. Texts with other than single spaces between their words
+    go to the library as they are.
+    """
+    texts = pc.fill_null(texts, "")
+    plain = pc.invert(pc.match_substring_regex(texts, f"^$|^ | $|  |{SPACE}"))
+    others = model.library.encode(texts.filter(pc.invert(plain)).to_pylist(), num_threads=1)
+    words = pc.split_pattern(texts.filter(plain), " ")
+    found = words.flatten().dictionary_encode()
+    tokens = _lists(model.library.encode(found.dictionary.to_pylist(), num_threads=1)).take(found.indices)
+    ends = pa.array(np.asarray(tokens.offsets)[np.asarray(words.offsets)])
+    both = pa.concat_arrays([pa.ListArray.from_arrays(ends, tokens.flatten()), _lists(others)])
+    order = np.argsort(np.argsort(~np.asarray(plain), kind="stable"), kind="stable")
+    return both.take(pa.array(order))
+
+
+def decode_batch(model: PieceModel, tokens: pa.ListArray) -> pa.Array:
+    """The text of each row's token ids."""
+    ids, ends = tokens.flatten(), np.asarray(tokens.offsets) - tokens.offsets[0].as_py()
+    if pc.min(ids).as_py() is not None and pc.min(ids).as_py() >= model.bytes[0]:
+        pieces = model.written.take(ids)
+        data = np.frombuffer(pieces.buffers()[2] or b"", np.uint8)
+        places = np.frombuffer(pieces.buffers()[1], np.int32)[ends]
+        shown = np.ones(places[-1], bool)
+        starts = places[:-1][places[1:] > places[:-1]]
+        shown[starts[data[starts] == 0x20]] = False  # the space that encoding put in front
+        cut = np.concatenate([[0], np.cumsum(shown)])[places].astype(np.int32)
+        try:
+            return pa.Array.from_buffers(pa.binary(), len(tokens), [None, pa.py_buffer(cut), pa.py_buffer(data[: places[-1]][shown])]).cast(pa.string())
+        except pa.ArrowInvalid:  # bytes that are no character
+            pass
+    return pa.array((model.library.decode(x or [], num_threads=1) for x in tokens.to_pylist()), pa.string())
+
+
 def _encode(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library = _model(shared.value).library
-        for batch in batches:
-            ids = [np.array(library.encode(text or "", num_threads=1), np.int32) for text in (x.as_py() for x in batch["row"].field("text"))]
-            ends = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([batch["row"], pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids) if ids else [], pa.int32()))], ["row", "tokens"])
+        model = _model(shared.value)
+        for part in slices(batches, ROWS):
+            texts = pc.struct_field(part["row"], "text")
+            tokens = encode_batch(model, texts)
+            restored = pc.equal(decode_batch(model, tokens), pc.fill_null(texts, ""))
+            yield pa.RecordBatch.from_arrays([part["row"], tokens, restored], ["row", "tokens", "restored"])
 
     return run
 
@@ -202,7 +251,8 @@ def _trace(shared):
 
 
 def encode_texts(docs: DataFrame, model: bytes, chunk: int = CHUNK) -> DataFrame:
-    """``row`` (a struct of all columns) and ``tokens``, the ids of its text.
+    """``row`` (a struct of all columns), ``tokens``, the ids of its text, and
+    ``restored``, whether they decode to the same text.
 
     ``model`` is the content of a byte-pair SentencePiece model file whose
     normaliser changes nothing but spaces. Null and empty texts have no tokens.
@@ -212,7 +262,7 @@ def encode_texts(docs: DataFrame, model: bytes, chunk: int = CHUNK) -> DataFrame
     longest = PieceModel(model).longest
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     long = F.coalesce(F.length("row.text") > chunk, F.lit(False))
-    kind = StructType([rows.schema["row"], StructField("tokens", ArrayType(IntegerType()))])
+    kind = StructType([rows.schema["row"], StructField("tokens", ArrayType(IntegerType())), StructField("restored", BooleanType())])
     whole = rows.where(~long).mapInArrow(_encode(shared), kind)
 
     giant = rows.where(long).withColumn("key", F.xxhash64("row.text"))
@@ -232,7 +282,8 @@ def encode_texts(docs: DataFrame, model: bytes, chunk: int = CHUNK) -> DataFrame
     cuts = transfers.groupBy("key").applyInArrow(_settle, "key long, chunk int, cuts array<int>")
     traced = chunks.join(cuts, ["key", "chunk"]).mapInArrow(_trace(shared), "key long, chunk int, tokens array<int>")
     joined = traced.groupBy("key").agg(F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("chunk", "tokens"))), lambda x: x["tokens"])).alias("tokens"))
-    return whole.unionByName(giant.join(joined, "key").select("row", "tokens"))
+    decoded = decode_tokens(giant.join(joined, "key").select("row", "tokens"), model)
+    return whole.unionByName(decoded.select("row", "tokens", (F.col("decoded") == F.col("row.text")).alias("restored")))
 
 
 def decode_tokens(encoded: DataFrame, model: bytes) -> DataFrame:
@@ -242,10 +293,8 @@ def decode_tokens(encoded: DataFrame, model: bytes) -> DataFrame:
     schema = to_arrow_schema(kind)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library = _model(shared.value).library
-        for batch in batches:
-            texts = pa.array((library.decode(x.as_py() or [], num_threads=1) for x in batch["tokens"]), pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], schema=schema)
+        for part in slices(batches, ROWS):
+            yield pa.RecordBatch.from_arrays([*part.columns, decode_batch(_model(shared.value), part["tokens"])], schema=schema)
 
     return encoded.mapInArrow(run, kind)
 
@@ -258,7 +307,5 @@ def read_model(path: str | None = None) -> bytes:
 
 def document_piece_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Encode all documents, decode the tokens and say whether the text came back."""
-    docs, model = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text"), read_model()
-    out = decode_tokens(encode_texts(docs, model), model)
-    restored = F.coalesce("row.text", F.lit("")) == F.col("decoded")
-    return out.select("row.doc_id", F.size("tokens").cast("long").alias("n_tokens"), restored.alias("restored"), "tokens")
+    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
+    return encode_texts(docs, read_model()).select("row.doc_id", F.size("tokens").cast("long").alias("n_tokens"), "restored", "tokens")

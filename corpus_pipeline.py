@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainmart.llm.jaccard_join import near_duplicates
-from chainmart.llm.piece_tokens import decode_tokens, encode_texts, read_model
+from chainmart.llm.piece_tokens import encode_texts, read_model
 from chainmart.llm.quality_classifier import fit_quality, score_quality
 from chainmart.llm.repeated_spans import remove_repeated_spans
 from chainmart.llm.source_mixing import mix_sources
@@ -51,10 +51,8 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Turn each text into tokens, and say whether they decode to it again."""
-    model = read_model()
-    out = decode_tokens(encode_texts(docs, model), model)
-    restored = F.coalesce("row.text", F.lit("")) == F.col("decoded")
-    return out.select("row.doc_id", "row.lang", "row.source", F.size("tokens").cast("long").alias("n_tokens"), restored.alias("restored"), "tokens")
+    out = encode_texts(docs, read_model())
+    return out.select("row.doc_id", "row.lang", "row.source", F.size("tokens").cast("long").alias("n_tokens"), "restored", "tokens")
 
 
 STAGES = [

@@ -160,9 +160,10 @@ def test_tokens_are_the_librarys_and_decode(odd, piece_model, chunk):
     texts, docs = odd
     library = PieceModel(piece_model).library
     short = docs.where("length(text) < 1500 or text is null")
-    rows = decode_tokens(encode_texts(short, piece_model, chunk), piece_model).select("row.doc_id", "row.tokens", F.col("tokens").alias("ids"), "decoded").collect()
+    rows = decode_tokens(encode_texts(short, piece_model, chunk), piece_model).select("row.doc_id", "row.tokens", F.col("tokens").alias("ids"), "restored", "decoded").collect()
     assert len(rows) == short.count()
     for r in rows:
+        assert r.restored
         if r.doc_id is not None:
             assert r.ids == library.encode(texts[r.doc_id] or "")
             assert r.decoded == (texts[r.doc_id] or "")
