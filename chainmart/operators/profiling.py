@@ -43,11 +43,11 @@ def symbol_parse_profile(chain: DataFrame) -> DataFrame:
 
 def unparsed_symbols(chain: DataFrame, k: int = 20) -> DataFrame:
     """Per ticker, the k undecodable-expiry rows with most open interest
-    (NULLs last; ties by symbol then date). The rank filter lets Spark keep
+    (NULLs last; ties by symbol, date, then load time). The rank filter lets Spark keep
     only a per-partition top-k before the shuffle."""
     d = occ_decode(chain).filter(F.col("expiry").isNull()).withColumn("symbol_length", F.length("option_symbol"))
     w = Window.partitionBy("ticker").orderBy(
-        F.col("open_interest").desc_nulls_last(), F.col("option_symbol"), F.col("pull_date")
+        F.col("open_interest").desc_nulls_last(), F.col("option_symbol"), F.col("pull_date"), F.col("pull_ts_utc")
     )
     return (
         d.withColumn("rank", F.row_number().over(w))
