@@ -22,13 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainmart.llm.components import connected_components
-from chainmart.llm.words import mix, shingles, text_words
+from chainmart.llm.words import mix, shingles, slices, text_words
 from chainmart.sources.workspace import work_dir
 
 SHINGLE = 3
 PERCENT = 90
-TILE_SHINGLES = 2_000_000
-"""Shingles in one block of a tile, 16 MB; larger groups are cut into blocks."""
+TILE_SHINGLES = 1_000_000
+"""Shingles in one block of a tile, 8 MB; larger groups are cut into blocks."""
 
 
 @lru_cache
@@ -98,7 +98,7 @@ def _sketch(size: int, percent: int):
     schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("print_1", pa.int64()), ("print_2", pa.int64()), ("keys", pa.list_(pa.int64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             sets = [s for _, s in shingle_sets(batch["text"], size)]
             keys = [candidate_keys(s, percent) for s in sets]
             prints = np.array([_fingerprint(s) for s in sets], np.int64).reshape(-1, 2)
@@ -114,7 +114,7 @@ def _chosen_sets(size: int):
     """Shingle sets of the rows whose text is the one that was chosen."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             prints = zip(batch["print_1"].to_pylist(), batch["print_2"].to_pylist())
             sets = [s.tobytes() if _fingerprint(s) == p else None for (_, s), p in zip(shingle_sets(batch["text"], size), prints)]
             kept = batch.select(["doc_id", "grp", "n_shingles"]).append_column("shingles", pa.array(sets, pa.binary()))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainmart.llm.files import map_array, new_file, write_array
-from chainmart.llm.words import Words, mix, text_words
+from chainmart.llm.words import Words, mix, slices, text_words
 from chainmart.sources.workspace import work_dir
 
 BEGIN, END = np.uint64(1), np.uint64(2)
@@ -85,7 +85,7 @@ def _count_pairs(bits: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for batch in batches:
+        for batch in slices(batches):
             for words in text_words(batch["text"], lower=True):
                 held.append(text_pairs(words)[:2])
                 size += len(words.hashes)
@@ -262,7 +262,7 @@ def _score(model: BigramModel):
     schema = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             for words in text_words(batch["text"], lower=True):
                 before, tokens, starts = text_pairs(words)
                 distinct, which = np.unique(tokens, return_inverse=True)

@@ -16,10 +16,11 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.compute import struct_field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainmart.llm.words import Words, mix, text_words
+from chainmart.llm.words import Words, mix, slices, text_words
 
 BITS = 18
 SHARDS = 8
@@ -84,7 +85,7 @@ def _train_shard(table: pa.Table) -> pa.Table:
             row = words.first + i
             own = np.concatenate([f[bounds[i] : bounds[i + 1]] for f in found]) if n else np.zeros(0, np.int64)
             at, count = np.unique(own, return_counts=True)
-            at, x = np.append(at, 1 << BITS), np.append(count / max(n, 1), 1.0)
+            at, x = np.append(at, 1 << BITS).astype(np.int32), np.append(count / max(n, 1), 1.0).astype(np.float32)
             examples.append((order[row], (at, x, int(table["label"][row].as_py()))))
     weights = train([e for _, e in sorted(examples, key=lambda e: e[0])])
     return pa.table([[weights.tobytes()]], schema=pa.schema([("weights", pa.binary())]))
@@ -108,9 +109,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, shards
 def _score(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = np.frombuffer(shared.value)
-        for batch in batches:
+        for batch in slices(batches):
             scores = []
-            for words in text_words(batch["row"].field("text")):
+            for words in text_words(struct_field(batch["row"], "text")):
                 sums = np.concatenate([[0.0], np.cumsum(sum((weights[f] for f in features(words)), np.zeros(len(words.hashes))))])
                 total = np.diff(sums[words.bounds]) / np.maximum(words.counts, 1) + weights[-1]
                 scores.append(1 / (1 + np.exp(-np.clip(total, -30, 30))))

@@ -19,12 +19,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.compute import struct_field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from chainmart.llm.words import Words, inside, shingles, text_words
+from chainmart.llm.words import Words, inside, shingles, slices, text_words
 from chainmart.sources.workspace import shared_root
 
 WINDOW = 20
@@ -52,8 +53,8 @@ def _anchors(window: int, anchor: int):
     schema = pa.schema([("anchor", pa.int64()), ("doc", pa.int64()), ("part", pa.int32()), ("places", pa.int32())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for words in text_words(batch["row"].field("text")):
+        for batch in slices(batches):
+            for words in text_words(struct_field(batch["row"], "text")):
                 _, place = _window_anchors(words, window, anchor)
                 place = place[np.diff(place, prepend=-1) != 0]
                 text = np.searchsorted(words.bounds, place, "right") - 1
@@ -76,9 +77,9 @@ def _edges(window: int, anchor: int):
     schema = pa.schema([("edge", pa.int64()), ("doc", pa.int64()), ("part", pa.int32()), ("at", pa.int32()), ("again", pa.bool_())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             repeated = [np.asarray(x.values) for x in batch["anchors"]]
-            for words in text_words(batch["row"].field("text")):
+            for words in text_words(struct_field(batch["row"], "text")):
                 at, place = _window_anchors(words, window, anchor)
                 if not len(at):
                     continue
@@ -106,10 +107,11 @@ def _cut(schema: pa.Schema, window: int):
     """Cut the spans out of the texts; count and fingerprint what is left."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, paths, copy_of = batch["row"], batch["spans"].to_pylist(), batch["copy_of"].to_pylist()
+        for batch in slices(batches):
+            column = dict(zip(batch["row"].type.names, batch["row"].flatten()))
+            paths, copy_of = batch["spans"].to_pylist(), batch["copy_of"].to_pylist()
             texts, total, gone, prints = [], [], [], []
-            for words in text_words(rows.field("text")):
+            for words in text_words(column["text"]):
                 bounds, dropped = words.bounds, np.zeros(len(words.hashes), bool)
                 for i, n in enumerate(words.counts):
                     row = words.first + i
@@ -136,8 +138,8 @@ def _cut(schema: pa.Schema, window: int):
                     total.append(int(n))
                     gone.append(removed)
                     prints.append(hashlib.sha256(own).hexdigest())
-                    texts.append(own.decode("utf-8", "replace") if removed else rows.field("text")[words.first + i].as_py())
-            fields = [pa.array(texts, pa.string()) if f.name == "text" else rows.field(f.name) for f in rows.type]
+                    texts.append(own.decode("utf-8", "replace") if removed else column["text"][words.first + i].as_py())
+            fields = [pa.array(texts, pa.string()) if f.name == "text" else column[f.name] for f in batch["row"].type]
             new = pa.StructArray.from_arrays(fields, fields=list(schema.field("row").type))
             yield pa.RecordBatch.from_arrays([new, pa.array(total, pa.int64()), pa.array(gone, pa.int64()), pa.array(prints, pa.string()), pa.array(paths, schema.field("spans").type)], schema=schema)
 
