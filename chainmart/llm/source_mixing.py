@@ -18,7 +18,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chainmart.sources.workspace import work_dir
+from chainmart.llm.files import store
 
 MAX_REPEATS = 2.0
 STEPS = 32
@@ -79,12 +79,9 @@ def mix_sources(docs: DataFrame, entropy: float | None = None, max_repeats: floa
     that are equal in doc_id and text are used equally often. Each source's
     budget is met up to one document.
     """
-    spark = docs.sparkSession
     key = F.xxhash64(F.col("doc_id"), F.col("text"))
     tokens = F.coalesce(F.regexp_count("text", F.lit(r"[^ \t-\r]+")), F.lit(0)) + 1
-    path = work_dir(spark, "token-counts")
-    docs.select(F.struct("source").alias("origin"), key.alias("key"), tokens.cast("long").alias("tokens")).write.parquet(path)
-    counts = spark.read.parquet(path)
+    counts = store(docs.select(F.struct("source").alias("origin"), key.alias("key"), tokens.cast("long").alias("tokens")), "token-counts")
 
     sizes = counts.groupBy("origin").agg(F.sum("tokens").alias("size"))
     every = sizes.agg(F.sum("size")).first()[0] or 0
@@ -93,7 +90,8 @@ def mix_sources(docs: DataFrame, entropy: float | None = None, max_repeats: floa
     weight = F.pow("share", F.lit(exponent))
     scale = shares.agg((F.lit(float(budget)) / F.sum(weight)) if budget else F.max(F.col("size") / weight)).first()[0] or 0.0
     passes = F.round(weight * scale / F.col("size"), 9)
-    targets = shares.select("origin", "size", passes.alias("passes"), F.floor(passes).alias("whole"))
+    # Stored, the tables of sources have a known size, by which Spark chooses the joins.
+    targets = store(shares.select("origin", "size", passes.alias("passes"), F.floor(passes).alias("whole")), "source-passes")
 
     # Where the last pass ends: first the block, then the document.
     wanted = (F.col("passes") - F.col("whole")) * F.col("size")
@@ -103,7 +101,8 @@ def mix_sources(docs: DataFrame, entropy: float | None = None, max_repeats: floa
     last = blocks.withColumn("before", before).where("before < wanted and before + held >= wanted").select("origin", "block", "before")
     so_far = F.col("before") + F.sum("tokens").over(Window.partitionBy("origin", "block").orderBy("draw"))
     cuts = drawn.join(last, ["origin", "block"]).withColumn("so_far", so_far).where("so_far >= wanted").groupBy("origin").agg(F.min("draw").alias("cut"))
-    plan = targets.join(cuts, "origin", "left").select("origin", "passes", "whole", F.coalesce("cut", F.lit(-1.0)).alias("cut"))
+    ended = targets.join(cuts, "origin", "left").select("origin", "passes", "whole", F.coalesce("cut", F.lit(-1.0)).alias("cut"))
+    plan = store(ended, "source-plan")
 
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.struct("source").alias("origin"), key.alias("key"))
     uses = rows.join(plan, "origin").withColumn("epoch", F.explode(F.sequence(F.lit(0).cast("long"), F.col("whole"))))
