@@ -8,6 +8,8 @@ like any other table beyond that.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -67,9 +69,9 @@ MTM_COLUMNS = (
 )
 
 
-def position_marks(facts: DataFrame, positions: DataFrame) -> DataFrame:
+def position_marks(facts: DataFrame, positions: DataFrame, greeks: Sequence[str] = ("delta", "theta", "vega")) -> DataFrame:
     """Mark each warrant to the listed call with its strike and expiry; carries
-    the quantities held and all Greeks.
+    the quantities held and the named Greeks.
 
     mark = coalesce(mid, theo, last); value = mark x quantity (no contract
     multiplier); P&L = value - previous value, the whole value on the first
@@ -77,7 +79,7 @@ def position_marks(facts: DataFrame, positions: DataFrame) -> DataFrame:
     """
     calls = facts.filter(F.col("option_type") == "call").select(
         "pull_date", "ticker", F.col("strike").alias("warrant_strike"), F.col("expiry").alias("warrant_expiry"),
-        "spot", "dte", "mid_price", "theo", "last_trade_price", "implied_vol", "delta", "gamma", "theta", "vega",
+        "spot", "dte", "mid_price", "theo", "last_trade_price", "implied_vol", *greeks,
     )
     held = positions.select("position_id", "ticker", "warrant_strike", "warrant_expiry", "warrant_qty", "share_qty")
     m = calls.join(held, ["ticker", "warrant_strike", "warrant_expiry"])

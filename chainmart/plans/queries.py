@@ -30,6 +30,7 @@ from chainmart.sources.workspace import work_dir
 
 CHAIN_KEY = ["pull_date", "option_symbol"]
 BAR_KEY = ["trade_date", "ticker"]
+ALL_GREEKS = ("delta", "gamma", "theta", "vega")
 RAW_CHAIN_COLUMNS = CHAIN_QUOTES.fieldNames() + ["expiry", "option_type", "strike"]
 
 
@@ -495,12 +496,12 @@ def max_pain_outcome(spark: SparkSession, root: str) -> DataFrame:
 
 def position_pnl_attribution(spark: SparkSession, root: str) -> DataFrame:
     m = OptionsMart(spark, root)
-    return outcomes.position_pnl_attribution(position_marks(m.facts, m.tables.positions))
+    return outcomes.position_pnl_attribution(position_marks(m.facts, m.tables.positions, ALL_GREEKS))
 
 
 def position_risk(spark: SparkSession, root: str) -> DataFrame:
     m = OptionsMart(spark, root)
-    return outcomes.position_risk(position_marks(m.facts, m.tables.positions), BarsMart(spark, root).facts)
+    return outcomes.position_risk(position_marks(m.facts, m.tables.positions, ALL_GREEKS), BarsMart(spark, root).facts)
 
 
 def signal_backtest(spark: SparkSession, root: str) -> DataFrame:
