@@ -635,3 +635,22 @@ def test_briefing_events_of_two_tickers(spark):
     table = spark.createDataFrame([(i, d, k, k, "high", t) for i, d, k, t in events], "event_id long, event_date date, event_type string, event_name string, impact string, ticker string")
     got = {r.ticker: [e.event_id for e in r.upcoming_events] for r in ticker_events(days, table).collect()}
     assert got == {"A": [1, 2], "B": [3, 4]}
+
+
+def test_restated_snapshots_name_what_changed(spark):
+    from chainmart.operators.outcomes import snapshot_restatements
+
+    one, two = D(2026, 1, 2), D(2026, 1, 5)
+    call = "ABC260320C00030000"
+    chain = _chain(spark, [
+        (one, call, 100, 0.05, 24.0, dt.datetime(2026, 1, 2, 20)),
+        (one, call, 100, 0.05, 25.0, dt.datetime(2026, 1, 2, 20, 11)),
+        (two, call, 100, 0.05, 24.0, dt.datetime(2026, 1, 5, 20)),
+        (two, call, 100, 0.05, 24.0, dt.datetime(2026, 1, 5, 23)),
+        (two, "ABC260320P00030000", 50, 0.05, 24.0, dt.datetime(2026, 1, 5, 20, 10)),
+    ])
+    pos = spark.createDataFrame([], "position_id string, ticker string, warrant_strike double, warrant_expiry date, warrant_qty int, share_qty int")
+    rows = snapshot_restatements(chain, pos).collect()
+    # On the second day a late copy changed nothing.
+    assert [(r.pull_date, r.first_spot, r.final_spot, r.first_max_pain_strike, r.final_max_pain_strike, r.late_rows) for r in rows] == [(one, 24.0, 25.0, 30.0, 30.0, 1)]
+    assert rows[0].first_net_gex == pytest.approx(0.05 * 100 * 100 * 24**2 * 0.01) and rows[0].final_net_gex == pytest.approx(0.05 * 100 * 100 * 25**2 * 0.01)
