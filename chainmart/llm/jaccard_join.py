@@ -1,8 +1,8 @@
 """Near-duplicate documents by the Jaccard similarity of their word shingles.
 
 Finding the candidates: two sets this similar differ in few shingles. Cut the
-range of shingle hashes into one part more than they can differ in, and at least
-one part is equal in both. Documents that share such a part form a candidate
+range of shingle hashes into more parts than they can differ in, and at least one
+part is equal in both. Documents that share such a part form a candidate
 group, which holds near copies and hardly anything else: a passage that many
 documents share falls into some parts only and leaves none of them equal.
 
@@ -27,6 +27,8 @@ from chainmart.sources.workspace import work_dir
 
 SHINGLE = 3
 PERCENT = 90
+CUTS = 16
+"""Times that a set is cut anew at most to find its candidates."""
 TILE_SHINGLES = 1_000_000
 """Shingles in one block of a tile, 8 MB; larger groups are cut into blocks."""
 
@@ -56,35 +58,47 @@ def shingle_sets(texts: pa.Array, size: int = SHINGLE) -> Iterator[tuple[int, np
                 yield part.first + i, shingles(part.hashes[at : at + n], n) if n else np.zeros(0, np.uint64)
 
 
-def _part_keys(values: np.ndarray, parts: int, salt: np.uint64, depth: int = 0) -> list[np.ndarray]:
-    """One key for each part of a sorted set, equal for equal parts.
+@lru_cache(maxsize=1024)
+def _part_count(largest: int, differ: int) -> int:
+    """Parts of which a set of ``largest`` shingles most likely fills more than ``differ``."""
+    wanted, parts = differ + 1 + 0.3 * differ**0.5, differ + 1
+    while differ and parts * -np.expm1(-largest / parts) < wanted and parts < 4 * largest:
+        parts += 1 + parts // 100
+    return parts
 
-    Empty parts say little, so the set is cut anew by other hashes for each.
-    """
+
+def _part_keys(values: np.ndarray, parts: int, salt: np.uint64) -> np.ndarray:
+    """One key for each part of a sorted set that is not empty, equal for equal parts."""
     cuts = np.searchsorted(values, (np.arange(1, parts, dtype=np.float64) * 2.0**64 / parts).astype(np.uint64))
     cuts = np.concatenate([[0], cuts, [len(values)]])
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(values + np.uint64(1)), dtype=np.uint64)])
-    number = np.arange(1, parts + 1, dtype=np.uint64)
-    keys = mix(sums[cuts[1:]] - sums[cuts[:-1]] + mix(number + salt))
-    empty = cuts[1:] == cuts[:-1]
-    if depth == 3 or not empty.any():
-        return [keys]
-    out = [keys[~empty]]
-    for salt in mix(number[empty] ^ mix(salt + np.uint64(depth + 1) * np.ones(1, np.uint64))):
-        out += _part_keys(np.sort(mix(values ^ salt)), parts, salt, depth + 1)
-    return out
+    keys = mix(sums[cuts[1:]] - sums[cuts[:-1]] + mix(np.arange(1, parts + 1, dtype=np.uint64) + salt))
+    return keys[cuts[1:] > cuts[:-1]]
 
 
 def candidate_keys(values: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of which two sets of the given similarity share at least one."""
+    """Keys of which two sets of the given similarity share at least one.
+
+    A set that fills more parts than it can differ in has a filled part in common
+    with each similar set. One that does not is cut anew by other hashes until it
+    does. Of two similar sets, the one that is cut less often settles it. Sets that
+    never get there share one key.
+    """
     if not len(values):
         return np.zeros(0, np.int64)
     starts = band_starts(percent, 1 << 40)
     band = int(np.searchsorted(starts, len(values), "right")) - 1
     out = []
     for group in {band, max(band - 1, 0)}:
-        differ = (100 - percent) * int(starts[group + 1] - 1) // percent
-        out += _part_keys(values, differ + 1, mix(np.array([group + 1], np.uint64))[0])
+        largest = int(starts[group + 1] - 1)
+        parts = _part_count(largest, (100 - percent) * largest // percent)
+        differ = (100 - percent) * min(largest, len(values)) // percent
+        for cut, salt in enumerate(mix(np.arange(CUTS, dtype=np.uint64) * np.uint64(1 << 32) + np.uint64(group + 1))):
+            out.append(_part_keys(np.sort(mix(values ^ salt)) if cut else values, parts, salt))
+            if len(out[-1]) > differ:
+                break
+        else:
+            out.append(mix(np.array([group + 1], np.uint64)))
     return np.concatenate(out).view(np.int64)
 
 

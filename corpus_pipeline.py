@@ -17,6 +17,8 @@ from chainmart.llm.source_mixing import mix_sources
 from chainmart.sources.workspace import work_dir
 
 KEEP_SCORE = 0.5
+COPY_WORDS, COPY_PERCENT = 5, 80
+"""Texts are near copies when this share of their runs of so many words is the same."""
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -30,7 +32,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) ->
 
     Of rows equal in doc_id and text one stays. Other rows without a doc_id stay.
     """
-    gone = near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct()
+    gone = near_duplicates(docs, COPY_WORDS, COPY_PERCENT).where("doc_id != component_id").select("doc_id").distinct()
     once = docs.join(gone, "doc_id", "left_anti").withColumn("_print", F.xxhash64("text"))
     return once.dropDuplicates(["doc_id", "_print"]).select(*docs.columns)
 
