@@ -1,10 +1,11 @@
-"""Word bigram language model with interpolated modified Kneser-Ney smoothing.
-
-Counting: tasks count the word pairs of their texts and send them to buckets by
-the first word, then each bucket's distinct pairs tell how many different words
-precede each word. Both kinds of buckets store their counts as arrays sorted by
-hash. Scoring tasks memory-map these files, so a worker holds only the pages it
-touches, whatever the size of the model.
+"""Word n-gram language model with interpolated modified Kneser-Ney smoothing.
+
+Counting: tasks count the n-grams of their texts and send them to buckets by the
+word before the last. A bucket so holds all that is needed for its shorter n-grams
+too, down to pairs; its distinct pairs tell how many different words precede each
+word. All buckets store their counts as arrays sorted by hash. Scoring tasks
+memory-map these files, so a worker holds only the pages it touches, whatever the
+size of the model.
 """
 
 from __future__ import annotations
@@ -24,11 +25,12 @@ from chainmart.sources.workspace import work_dir
 
 BEGIN, END = np.uint64(1), np.uint64(2)
 """Hashes of the marks before and after each text; no word has them in practice."""
+ORDER = 3
+"""Words in the longest n-grams."""
 HELD_WORDS = 2_000_000
-"""Words whose pairs a counting task combines before it sends them on."""
+"""Words whose n-grams a counting task combines before it sends them on."""
 PRIOR = 0.1
 
-_CONTEXT = np.dtype([("word", "u8"), ("total", "f4"), ("ones", "f4"), ("twos", "f4"), ("more", "f4")])
 _WORD = np.dtype([("word", "u8"), ("before", "u4"), ("count", "u8")])
 _ROWS = pa.schema([("bucket", pa.int32()), ("kind", pa.string()), ("a", pa.binary()), ("b", pa.binary()), ("c", pa.binary()), ("totals", pa.list_(pa.float64()))])
 _ROWS_SQL = "bucket int, kind string, a binary, b binary, c binary, totals array<double>"
@@ -42,14 +44,21 @@ def bucket_of(words: np.ndarray, bits: int) -> np.ndarray:
     return (mix(words) >> np.uint64(64 - bits)).astype(np.int32) if bits else np.zeros(len(words), np.int32)
 
 
-def text_pairs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(previous word, word) of every token, ends included, and each text's first token."""
+def context_hash(words: list[np.ndarray]) -> np.ndarray:
+    """Hash of the words before a token, the nearest last."""
+    out = words[-1]
+    for word in words[-2::-1]:
+        out = pair_hash(out, word)
+    return out
+
+
+def text_grams(words: Words, order: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The ``order`` - 1 words before every token and the token, ends included, and each text's first token."""
     bounds = words.bounds
     starts = bounds[:-1] + np.arange(len(words.counts))
     tokens = np.insert(words.hashes, bounds[1:], END)
-    before = np.roll(tokens, 1)
-    before[starts] = BEGIN
-    return before, tokens, starts
+    place = np.arange(len(tokens)) - np.repeat(starts, words.counts + 1)
+    return [*(np.where(place >= k, np.roll(tokens, k), BEGIN) for k in range(order - 1, 0, -1)), tokens], starts
 
 
 def combine(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
@@ -74,20 +83,37 @@ def _split(buckets: np.ndarray, kind: str, *columns: np.ndarray) -> list[tuple]:
     return [(int(n), kind, *(c[order[low:high]].tobytes() for c in columns), None) for n, low, high in zip(numbers, cuts[:-1], cuts[1:])]
 
 
-def _count_pairs(bits: int):
-    def flush(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        before, tokens = (np.concatenate(x) for x in zip(*held))
-        _, at, (counts,) = combine(pair_hash(before, tokens), np.ones(len(tokens), np.uint32))
-        before, tokens = before[at], tokens[at]
-        order = np.argsort(before, kind="stable")  # equal neighbours compress well
-        before = before[order]
-        return _rows(_split(bucket_of(before, bits), "pairs", before, tokens[order], counts[order].astype(np.uint32)))
+def _pack(grams: list[np.ndarray]) -> tuple[bytes, bytes]:
+    """The distinct words, frequent ones first, and the compressed places of all words among them."""
+    names, which, times = np.unique(np.concatenate(grams), return_inverse=True, return_counts=True)
+    order = np.argsort(-times)
+    place = np.empty(len(names), np.uint32)
+    place[order] = np.arange(len(names))
+    return names[order].tobytes(), pa.compress(place[which].view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(names: bytes, places: bytes, order: int, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(places, 4 * order * size, "zstd", asbytes=True), np.uint8)
+    return np.frombuffer(names, np.uint64)[np.ascontiguousarray(planes.reshape(4, -1).T).view(np.uint32).reshape(order, size)]
+
+
+def _count_grams(bits: int, order: int):
+    def flush(held: list[list[np.ndarray]]) -> pa.RecordBatch:
+        grams = [np.concatenate(x) for x in zip(*held)]
+        _, at, (counts,) = combine(pair_hash(context_hash(grams[:-1]), grams[-1]), np.ones(len(grams[-1]), np.uint32))
+        before, tokens = grams[-2][at], grams[-1][at]
+        # By bucket, then by the last two words: equal neighbours compress well.
+        by = np.argsort((mix(before) >> np.uint64(32) << np.uint64(32)) | (tokens >> np.uint64(32)))
+        grams, counts = [g[at[by]] for g in grams], counts[by].astype(np.uint32)
+        numbers, begins = np.unique(bucket_of(grams[-2], bits), return_index=True)
+        cuts = np.append(begins, len(counts))
+        return _rows([(int(n), "grams", *_pack([g[low:high] for g in grams]), counts[low:high].tobytes(), None) for n, low, high in zip(numbers, cuts[:-1], cuts[1:])])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in slices(batches):
             for words in text_words(batch["text"], lower=True):
-                held.append(text_pairs(words)[:2])
+                held.append(text_grams(words, order)[0])
                 size += len(words.hashes)
                 if size >= HELD_WORDS:
                     yield flush(held)
@@ -106,25 +132,63 @@ def _frequencies(counts: np.ndarray) -> list[float]:
     return [float((counts == k).sum()) for k in (1, 2, 3, 4)]
 
 
-def _store_pairs(folder: str, bits: int):
-    """Store one bucket of pairs; pass on what it says about the second words."""
+def _write_table(uri: str, keys: np.ndarray, *columns: np.ndarray) -> None:
+    """Store sorted hashes and a number for each in every column.
+
+    The first bits of a hash lead to a short stretch of the table, which holds the
+    next 32 bits. An unknown hash is taken for a stored one in fewer than one of
+    100 million lookups.
+    """
+    bits = max(1, (len(keys) // 16).bit_length())
+    begins = np.searchsorted(keys >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
+    parts = [np.array([bits]), begins, _short(keys, bits), *(c.astype(np.float32).view(np.uint32) for c in columns)]
+    write_array(uri, np.concatenate([x.astype(np.uint32) for x in parts]))
+
+
+def _short(keys: np.ndarray, bits: int) -> np.ndarray:
+    return (keys >> np.uint64(32 - bits) & np.uint64(0xFFFFFFFF)).astype(np.uint32)
+
+
+def _look_up(table: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the wanted hashes a table holds, and their numbers, a row for each column."""
+    bits = int(table[0])
+    begins, rest = table[1 : (1 << bits) + 2], table[(1 << bits) + 2 :]
+    size = int(begins[-1])
+    if not size:
+        return np.zeros(0, np.int64), np.zeros((4, 0))
+    stored, keys, slot = rest[:size], _short(wanted, bits), (wanted >> np.uint64(64 - bits)).astype(np.int64)
+    low, end = begins[slot].astype(np.int64), begins[slot + 1].astype(np.int64)
+    high = end
+    for _ in range(int((end - low).max(initial=0)).bit_length()):
+        middle = (low + high) >> 1
+        less = (low < high) & (stored[np.minimum(middle, size - 1)] < keys)
+        low, high = np.where(less, middle + 1, low), np.where(less, high, middle)
+    found = np.flatnonzero((low < end) & (stored[np.minimum(low, size - 1)] == keys))
+    return found, rest[size:].view(np.float32).reshape(-1, size)[:, low[found]].astype(np.float64)
+
+
+def _store_grams(folder: str, bits: int, order: int):
+    """Store one bucket of n-grams of all lengths; pass on what it says about the last words."""
 
     def run(key: tuple, table: pa.Table) -> pa.Table:
-        before, tokens = _column(table, "a", np.uint64), _column(table, "b", np.uint64)
-        pairs, at, (counts,) = combine(pair_hash(before, tokens), _column(table, "c", np.uint32).astype(np.uint64))
-        before, tokens = before[at], tokens[at]
-        uri = new_file(folder, f"pairs-{key[0].as_py()}")
-        once = counts == 1
-        write_array(f"{uri}.once", pairs[once])
-        write_array(f"{uri}.more", pairs[~once])
-        write_array(f"{uri}.counts", counts[~once])
-        contexts, _, sums = combine(before, *(x.astype(np.float64) for x in (counts, once, counts == 2, counts > 2)))
-        stored = np.empty(len(contexts), _CONTEXT)
-        for name, values in zip(_CONTEXT.names, (contexts, *sums)):
-            stored[name] = values
-        write_array(f"{uri}.contexts", stored)
-        words, _, (preceding, total) = combine(tokens, np.ones(len(tokens), np.uint32), counts)
-        done = (key[0].as_py(), "stored", uri.encode(), None, None, _frequencies(counts))
+        counts = _column(table, "c", np.uint32).astype(np.uint64)
+        rows = zip(*(table[x].to_pylist() for x in "abc"))
+        grams = list(np.concatenate([_unpack(a, b, order, len(c) // 4) for a, b, c in rows], axis=1))
+        uri, total, frequencies = new_file(folder, f"grams-{key[0].as_py()}"), counts, []
+        for length in range(order, 1, -1):
+            grams = grams[-length:]
+            keys, at, (counts, total) = combine(pair_hash(context_hash(grams[:-1]), grams[-1]), counts, total)
+            grams = [g[at] for g in grams]
+            once = counts == 1
+            _write_table(f"{uri}.{length}.once", keys[once])
+            _write_table(f"{uri}.{length}.more", keys[~once], counts[~once])
+            contexts, _, sums = combine(context_hash(grams[:-1]), *(x.astype(np.float64) for x in (counts, once, counts == 2, counts > 2)))
+            often = sums[0] > 1  # the others have one n-gram, seen once
+            _write_table(f"{uri}.{length}.contexts", contexts[often], *(x[often] for x in sums))
+            frequencies += _frequencies(counts)
+            counts = np.ones(len(keys), np.uint64)  # a shorter n-gram counts the different words before it
+        words, _, (preceding, total) = combine(grams[-1], counts, total)
+        done = (key[0].as_py(), "stored", uri.encode(), None, None, frequencies)
         return pa.Table.from_batches([_rows([done, *_split(bucket_of(words, bits), "words", words, preceding.astype(np.uint32), total.astype(np.uint64))])])
 
     return run
@@ -164,13 +228,14 @@ def discounts(ones: float, twos: float, threes: float, fours: float) -> np.ndarr
 
 
 @dataclass
-class BigramModel:
+class NgramModel:
     """Names of the model's files by bucket, and its totals; small, so it travels with tasks."""
 
+    order: int
     bits: int
-    pairs: dict[int, str]
+    grams: dict[int, str]
     words: dict[int, str]
-    pair_discounts: np.ndarray
+    gram_discounts: dict[int, np.ndarray]
     word_discounts: np.ndarray
     word_frequencies: tuple[float, float, float]
     vocabulary: int
@@ -210,25 +275,30 @@ class BigramModel:
         taken = self.word_discounts[np.minimum(before, 3).astype(int)]
         return counts, (before - taken) / self.distinct_pairs + self._left_for_unseen / (self.vocabulary + 1)
 
-    def pair_values(self, first: np.ndarray, pairs: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        """Probability of the second word of distinct pairs after the first.
+    def gram_values(self, before: list[np.ndarray], tokens: np.ndarray, lower: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Probability of tokens after the words before them, and which of these n-grams are known.
 
-        ``pairs`` are the pairs' hashes in order, ``lower`` the second words'
-        lower-order probabilities.
+        ``lower`` are the probabilities after one word less, ``seen`` tells whether
+        the words before occur in training.
         """
-        out = lower.copy()
-        for at, uri in self._by_bucket(first, self.pairs):
-            contexts = self._array(f"{uri}.contexts", _CONTEXT)
-            place, found = _find(contexts["word"], first[at])
-            at, context = at[found], contexts[place]
+        length, context = len(before) + 1, context_hash(before)
+        grams, taken = pair_hash(context, tokens), self.gram_discounts[length]
+        out, known = lower.copy(), np.zeros(len(tokens), bool)
+        rows = np.flatnonzero(seen)
+        rows = rows[np.argsort(grams[rows])]  # near each other in the files
+        for at, uri in self._by_bucket(before[-1][rows], self.grams):
+            at = rows[at]
+            sums = np.repeat([[1.0], [1.0], [0.0], [0.0]], len(at), axis=1)
+            often, values = _look_up(self._array(f"{uri}.{length}.contexts", np.uint32), context[at])
+            sums[:, often] = values
             counts = np.zeros(len(at))
-            counts[_find(self._array(f"{uri}.once", np.uint64), pairs[at])[1]] = 1
-            more, seen = _find(self._array(f"{uri}.more", np.uint64), pairs[at])
-            counts[seen] = self._array(f"{uri}.counts", np.uint64)[more]
-            taken = self.pair_discounts
-            left = taken[1] * context["ones"] + taken[2] * context["twos"] + taken[3] * context["more"]
-            out[at] = (counts - taken[np.minimum(counts, 3).astype(int)] + left * lower[at]) / context["total"].astype(np.float64)
-        return out
+            more, values = _look_up(self._array(f"{uri}.{length}.more", np.uint32), grams[at])
+            counts[more] = values[0]
+            rest = np.flatnonzero(counts == 0)
+            counts[rest[_look_up(self._array(f"{uri}.{length}.once", np.uint32), grams[at[rest]])[0]]] = 1
+            out[at] = (counts - taken[np.minimum(counts, 3).astype(int)] + taken[1:] @ sums[1:] * lower[at]) / sums[0]
+            known[at] = counts > 0
+        return out, known
 
 
 def _find(stored: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -240,44 +310,49 @@ def _find(stored: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return place[found], found
 
 
-def fit_bigrams(texts: DataFrame) -> BigramModel:
+def fit_ngrams(texts: DataFrame, order: int = ORDER) -> NgramModel:
     """Count all texts (column ``text``; null counts as empty) and store the model.
 
+    ``order`` is the number of words in the longest n-grams, 2 or more.
     A-Z count as a-z. The number of buckets follows ``spark.sql.shuffle.partitions``.
     """
     spark = texts.sparkSession
     bits = (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()
-    folder = work_dir(spark, "bigrams")
-    counted = texts.select("text").mapInArrow(_count_pairs(bits), _ROWS_SQL)
-    pairs = counted.groupBy("bucket").applyInArrow(_store_pairs(folder, bits), _ROWS_SQL)
-    stored = pairs.groupBy("bucket").applyInArrow(_store_words(folder), _ROWS_SQL).select("bucket", "kind", "a", "totals").collect()
+    folder = work_dir(spark, "ngrams")
+    counted = texts.select("text").mapInArrow(_count_grams(bits, order), _ROWS_SQL)
+    grams = counted.groupBy("bucket").applyInArrow(_store_grams(folder, bits, order), _ROWS_SQL)
+    stored = grams.groupBy("bucket").applyInArrow(_store_words(folder), _ROWS_SQL).select("bucket", "kind", "a", "totals").collect()
     names = {kind: {r.bucket: bytes(r.a).decode() for r in stored if r.kind == kind} for kind in ("stored", "words")}
-    of_pairs = np.sum([r.totals for r in stored if r.kind == "stored"] or [[0.0] * 4], axis=0)
+    of_grams = np.sum([r.totals for r in stored if r.kind == "stored"] or [[0.0] * 4 * (order - 1)], axis=0).reshape(-1, 4)
     of_words = np.sum([r.totals for r in stored if r.kind == "words"] or [[0.0] * 7], axis=0)
     ones, twos, threes, fours, vocabulary, distinct, tokens = map(float, of_words)
-    return BigramModel(bits, names["stored"], names["words"], discounts(*of_pairs), discounts(ones, twos, threes, fours), (ones, twos, vocabulary - ones - twos), int(vocabulary), distinct, int(tokens))
+    taken = {order - k: discounts(*n) for k, n in enumerate(of_grams)}
+    return NgramModel(order, bits, names["stored"], names["words"], taken, discounts(ones, twos, threes, fours), (ones, twos, vocabulary - ones - twos), int(vocabulary), distinct, int(tokens))
 
 
-def _score(model: BigramModel):
+def _score(model: NgramModel):
     schema = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             for words in text_words(batch["text"], lower=True):
-                before, tokens, starts = text_pairs(words)
-                distinct, which = np.unique(tokens, return_inverse=True)
+                grams, starts = text_grams(words, model.order)
+                distinct, which = np.unique(grams[-1], return_inverse=True)
                 counts, lower = model.word_values(distinct)
                 base = np.log10((counts + PRIOR) / (model.tokens + PRIOR * (model.vocabulary + 1)))
-                pairs, at, pair = np.unique(pair_hash(before, tokens), return_index=True, return_inverse=True)
-                scores = np.log10(model.pair_values(before[at], pairs, lower[which[at]]))
-                columns = [words.counts + 1, np.add.reduceat((counts > 0).astype(np.int64)[which], starts), np.add.reduceat(base[which], starts), np.add.reduceat(scores[pair], starts)]
+                chances, known = lower[which], (counts > 0)[which]
+                for length in range(2, model.order + 1):
+                    seen = np.roll(known, 1)  # the words before a token are the n-gram that ends there
+                    seen[starts] = model.tokens > 0
+                    chances, known = model.gram_values(grams[-length:-1], grams[-1], chances, seen)
+                columns = [words.counts + 1, np.add.reduceat((counts > 0).astype(np.int64)[which], starts), np.add.reduceat(base[which], starts), np.add.reduceat(np.log10(chances), starts)]
                 ids = batch["doc_id"].slice(words.first, len(words.counts)).cast(pa.int64())
                 yield pa.RecordBatch.from_arrays([ids, *(pa.array(c, f.type) for c, f in zip(columns, list(schema)[1:]))], schema=schema)
 
     return run
 
 
-def score_texts(docs: DataFrame, model: BigramModel) -> DataFrame:
+def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
     """Log10 probability of every text under the model and under plain word counts.
 
     One row per row of ``docs``: doc_id, ``n_tokens`` (words and one end),
@@ -291,6 +366,6 @@ def document_language_scores(spark: SparkSession, root: str) -> DataFrame:
     """Score all documents with a model of nine tenths of them, chosen by doc_id."""
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))
-    model = fit_bigrams(docs.where(~held_out))
+    model = fit_ngrams(docs.where(~held_out))
     scored = score_texts(docs, model).withColumns({"held_out": held_out, "train_tokens": F.lit(model.tokens).cast("long")})
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

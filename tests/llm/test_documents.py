@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chainmart.llm.jaccard_join import near_duplicates
-from chainmart.llm.language_model import fit_bigrams, score_texts
+from chainmart.llm.language_model import fit_ngrams, score_texts
 from chainmart.llm.piece_tokens import PieceModel, decode_tokens, encode_texts, read_model
 from chainmart.llm.quality_classifier import fit_quality, score_quality
 from chainmart.llm.quality_rules import apply_rules, text_measures
@@ -99,35 +99,42 @@ def discount(counts):
     return out
 
 
-def test_language_model_matches_plain_formula(odd):
+@pytest.mark.parametrize("order", [2, None, 4])
+def test_language_model_matches_plain_formula(odd, order):
     texts, docs = odd
     train = [i for i in range(len(texts)) if i % 4]
     tokens = [[*words_of(t, lower=True), "</s>"] for t in texts]
-    model = fit_bigrams(docs.where("doc_id % 4 != 0").dropDuplicates(["doc_id"]))
+    model = fit_ngrams(docs.where("doc_id % 4 != 0").dropDuplicates(["doc_id"]), **({"order": order} if order else {}))
+    order = order or 3
     counts = Counter(w for i in train for w in tokens[i])
-    pairs = Counter(p for i in train for p in zip(["<s>", *tokens[i]], tokens[i]))
-    before, after = Counter(w for _, w in pairs), defaultdict(list)
-    for (u, _), n in pairs.items():
-        after[u].append(n)
-    high, low = discount(pairs.values()), discount(before.values())
-
-    def lower(w):
-        left = sum(low[min(n, 3)] for n in before.values()) / len(pairs)
-        return (before[w] - low[min(before[w], 3)]) / len(pairs) + left / (len(counts) + 1)
-
-    def chance(u, w):
-        if u not in after:
-            return lower(w)
-        n, total = pairs[u, w], sum(after[u])
-        return (n - high[min(n, 3)] + sum(high[min(x, 3)] for x in after[u]) * lower(w)) / total
-
-    assert sum(chance("bar", w) for w in counts) + chance("bar", "unseen") == pytest.approx(1)
+
+    def grams(words):
+        padded = ["<s>"] * (order - 1) + words
+        return [tuple(padded[k : k + order]) for k in range(len(words))]
+
+    seen = {order: Counter(g for i in train for g in grams(tokens[i]))}
+    for n in range(order - 1, 0, -1):
+        seen[n] = Counter(g[1:] for g in seen[n + 1])
+    taken, after = {n: discount(c.values()) for n, c in seen.items()}, defaultdict(list)
+    for c in seen.values():
+        for g, n in c.items():
+            after[g[:-1]].append(n)
+
+    def chance(gram):
+        n, low = seen[len(gram)][gram], taken[len(gram)]
+        if gram[:-1] not in after:
+            return chance(gram[1:])
+        left = sum(low[min(x, 3)] for x in after[gram[:-1]])
+        return (n - low[min(n, 3)] + left * (chance(gram[1:]) if gram[1:] else 1 / (len(counts) + 1))) / sum(after[gram[:-1]])
+
+    context = next(g[:-1] for g in seen[order] if g[-2] == "bar")
+    assert sum(chance((*context, w)) for w in counts) + chance((*context, "unseen")) == pytest.approx(1)
     size = sum(counts.values())
     for r in score_texts(docs, model).where("doc_id is not null").collect():
         words = tokens[r.doc_id]
         assert (r.n_tokens, r.n_known) == (len(words), sum(counts[w] > 0 for w in words))
         assert r.base_score == pytest.approx(sum(math.log10((counts[w] + 0.1) / (size + 0.1 * (len(counts) + 1))) for w in words))
-        assert r.score == pytest.approx(sum(math.log10(chance(u, w)) for u, w in zip(["<s>", *words], words)), rel=1e-6)
+        assert r.score == pytest.approx(sum(math.log10(chance(g)) for g in grams(words)), rel=1e-6)
 
 
 def test_classifier_separates_held_out_texts(spark, sf001):
@@ -211,7 +218,7 @@ def test_empty_tables(spark, piece_model):
         apply_rules(text_measures(docs)),
         near_duplicates(docs),
         remove_repeated_spans(docs),
-        score_texts(docs, fit_bigrams(docs)),
+        score_texts(docs, fit_ngrams(docs)),
         score_quality(docs, fit_quality(docs, labels)),
         decode_tokens(encode_texts(docs, piece_model), piece_model),
         mix_sources(docs),
