@@ -52,9 +52,16 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Turn each text into tokens, and say whether they decode to it again."""
+    """Turn each text into tokens, and say whether they decode to it again.
+
+    Stored rows keep no order, so each gets a random ``position``, from 0 up to 1.
+    Sorted by it, any stretch holds the sources by their weights, and the uses of
+    one document lie apart.
+    """
     out = encode_texts(docs, read_model())
-    return out.select("row.doc_id", "row.lang", "row.source", F.size("tokens").cast("long").alias("n_tokens"), "restored", "tokens")
+    # The row's number tells the uses of one document apart.
+    draw = F.shiftrightunsigned(F.xxhash64("row.doc_id", F.monotonically_increasing_id()), 11) / F.lit(float(1 << 53))
+    return out.select("row.doc_id", "row.lang", "row.source", F.size("tokens").cast("long").alias("n_tokens"), "restored", "tokens", draw.alias("position"))
 
 
 STAGES = [

@@ -1,3 +1,5 @@
+import os
+
 import numpy as np
 import pytest
 
@@ -27,3 +29,15 @@ def test_similar_sets_share_one_of_few_keys(percent):
             assert len(keys) < 3 * size + 50
             for other in (np.unique(np.concatenate([one, extra])), np.sort(fewer)):
                 assert np.intersect1d(keys, candidate_keys(other, percent)).size
+
+
+def test_tokens_can_be_put_in_mixed_order(spark):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR names no folder of tokenizer files")
+    # Made-up texts, stored source by source, each document used twice.
+    rows = [(i // 2, f"text number {i // 2}", "en", "a" if i < 1000 else "b") for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    out = corpus_pipeline.encode_pieces(spark, docs, "").select("doc_id", "source", "position").collect()
+    assert len({r.position for r in out}) == len(rows) and all(0 <= r.position < 1 for r in out)
+    first = sorted(out, key=lambda r: r.position)[:1000]
+    assert 400 < sum(r.source == "a" for r in first) < 600
