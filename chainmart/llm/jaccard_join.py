@@ -181,9 +181,9 @@ def _tiles(percent: int):
     starts = band_starts(percent, 1 << 40)
 
     def links(band: int, rows: list[tuple[int, bytes]]) -> pa.RecordBatch:
-        distinct = dict(rows)
-        sets = [np.frombuffer(x, np.uint64) for x in distinct.values()]
-        found = np.array(tile_links(np.array(list(distinct)), sets, percent, int(starts[band])), np.int64).reshape(-1, 2)
+        distinct = sorted(set(rows))  # a doc_id with several texts has a set for each
+        sets = [np.frombuffer(x, np.uint64) for _, x in distinct]
+        found = np.array(tile_links(np.array([doc for doc, _ in distinct]), sets, percent, int(starts[band])), np.int64).reshape(-1, 2)
         return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], schema=schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

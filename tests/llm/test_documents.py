@@ -69,6 +69,17 @@ def test_near_duplicates_match_all_pairs(odd, tile_shingles):
     assert [r.component_id for r in rows if r.doc_id is None] == [roots[25]]
 
 
+def test_each_text_of_a_repeated_doc_id_keeps_its_links(spark):
+    # Made-up texts: each is near the next only, and the first and last neighbours share a doc_id.
+    chain = [[f"w{i}" for i in range(400)]]
+    for k in (60, 130, 200, 270, 340):
+        chain.append([*chain[-1][:k], *(f"x{k + j}" for j in range(12)), *chain[-1][k + 12 :]])
+    for order in (1, -1):
+        rows = [(i, " ".join(t)) for i, t in zip((9, 5, 7, 6, 8, 5), chain[::order])]
+        found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+        assert {r.component_id for r in found} == {5}
+
+
 @pytest.mark.parametrize("window, anchor", [(20, 8), (5, 2)])
 def test_repeated_spans_match_plain_search(odd, window, anchor):
     texts, docs = odd
