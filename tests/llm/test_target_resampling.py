@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chainmart.llm import target_resampling
-from tests.llm.texts import LOWER, odd_documents
+from tests.llm.texts import LOWER, ODD_TEXTS, odd_documents, some_texts
 
 WORDS = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -43,9 +43,8 @@ def plain_draw(rows, target, buckets, percent, min_words, seed):
     return out, drawn
 
 
-@pytest.mark.parametrize("part_chars, percent", [(1 << 20, 25), (50, 70)])
-def test_draw_equals_plain_version(spark, monkeypatch, part_chars, percent):
-    monkeypatch.setattr(target_resampling, "PART_CHARS", part_chars)
+@pytest.mark.parametrize("percent", [25, 70])
+def test_draw_equals_plain_version(spark, percent):
     texts, docs = odd_documents(spark)
     long_word = "w" * 500 + " X-y " + "é" * 90
     docs = docs.select("doc_id", "text", "score").unionByName(spark.createDataFrame([(900, long_word, 1)], "doc_id long, text string, score int"))
@@ -79,6 +78,16 @@ def test_empty_tables(spark):
     assert row.n_features == 5 and row["rank"] == 1
 
 
+def test_long_texts_are_cut_in_parts(monkeypatch):
+    texts = [*ODD_TEXTS, *some_texts(30), "w" * 300, "-" * 300]
+    monkeypatch.setattr(target_resampling, "PART_CHARS", 50)
+    found = [Counter() for _ in texts]
+    for _, rows, own in target_resampling.feature_buckets(texts, 97):
+        for row, bucket in zip(rows, own):
+            found[row][bucket] += 1
+    assert found == [Counter(crc32(f.encode()) % 97 for f in features(text)[1]) for text in texts]
+
+
 def test_hashes_of_spans():
     data = np.frombuffer(bytes(range(256)) * 3, np.uint8)
     starts, ends = np.array([0, 5, 5, 7, 100]), np.array([1, 5, 70, 600, 164])
