@@ -53,10 +53,13 @@ def context_hash(words: list[np.ndarray]) -> np.ndarray:
 
 
 def text_grams(words: Words, order: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """The ``order`` - 1 words before every token and the token, ends included, and each text's first token."""
+    """The ``order`` - 1 words before every token and the token, ends included, and each text's first token.
+
+    A word is stood for by 48 bits of its hash, which saves much of what is sent.
+    """
     bounds = words.bounds
     starts = bounds[:-1] + np.arange(len(words.counts))
-    tokens = np.insert(words.hashes, bounds[1:], END)
+    tokens = np.insert(words.hashes >> np.uint64(16), bounds[1:], END)
     place = np.arange(len(tokens)) - np.repeat(starts, words.counts + 1)
     return [*(np.where(place >= k, np.roll(tokens, k), BEGIN) for k in range(order - 1, 0, -1)), tokens], starts
 
@@ -83,18 +86,26 @@ def _split(buckets: np.ndarray, kind: str, *columns: np.ndarray) -> list[tuple]:
     return [(int(n), kind, *(c[order[low:high]].tobytes() for c in columns), None) for n, low, high in zip(numbers, cuts[:-1], cuts[1:])]
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """Compressed numbers: all their first bytes, then all second ones, and so on."""
+    return pa.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), "zstd", asbytes=True)
+
+
+def _from_planes(data: bytes, size: int, dtype) -> np.ndarray:
+    width = np.dtype(dtype).itemsize
+    planes = np.frombuffer(pa.decompress(data, width * size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, -1).T).view(dtype).ravel()
+
+
 def _pack(grams: list[np.ndarray]) -> tuple[bytes, bytes]:
-    """The distinct words, frequent ones first, and the compressed places of all words among them."""
-    names, which, times = np.unique(np.concatenate(grams), return_inverse=True, return_counts=True)
-    order = np.argsort(-times)
-    place = np.empty(len(names), np.uint32)
-    place[order] = np.arange(len(names))
-    return names[order].tobytes(), pa.compress(place[which].view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+    """The steps between the distinct words, after their number, and the places of all words among them."""
+    names, which = np.unique(np.concatenate(grams), return_inverse=True)
+    return len(names).to_bytes(4) + _planes(np.diff(names, prepend=np.uint64(0))), _planes(which.astype(np.uint32))
 
 
 def _unpack(names: bytes, places: bytes, order: int, size: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(places, 4 * order * size, "zstd", asbytes=True), np.uint8)
-    return np.frombuffer(names, np.uint64)[np.ascontiguousarray(planes.reshape(4, -1).T).view(np.uint32).reshape(order, size)]
+    words = np.cumsum(_from_planes(names[4:], int.from_bytes(names[:4]), np.uint64), dtype=np.uint64)
+    return words[_from_planes(places, order * size, np.uint32)].reshape(order, size)
 
 
 def _count_grams(bits: int, order: int):
@@ -137,11 +148,14 @@ def _write_table(uri: str, keys: np.ndarray, *columns: np.ndarray) -> None:
 
     The first bits of a hash lead to a short stretch of the table, which holds the
     next 32 bits. An unknown hash is taken for a stored one in fewer than one of
-    100 million lookups.
+    100 million lookups. Most numbers are small and take a byte; those from 255 on
+    stand at the end, with their places.
     """
     bits = max(1, (len(keys) // 16).bit_length())
     begins = np.searchsorted(keys >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
-    parts = [np.array([bits]), begins, _short(keys, bits), *(c.astype(np.float32).view(np.uint32) for c in columns)]
+    numbers = np.concatenate([*columns, np.zeros(-len(columns) * len(keys) % 4)])
+    large = np.flatnonzero(numbers >= 255)
+    parts = [np.array([bits]), begins, _short(keys, bits), np.minimum(numbers, 255).astype(np.uint8).view(np.uint32), large, numbers[large].astype(np.float32).view(np.uint32)]
     write_array(uri, np.concatenate([x.astype(np.uint32) for x in parts]))
 
 
@@ -149,13 +163,13 @@ def _short(keys: np.ndarray, bits: int) -> np.ndarray:
     return (keys >> np.uint64(32 - bits) & np.uint64(0xFFFFFFFF)).astype(np.uint32)
 
 
-def _look_up(table: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _look_up(table: np.ndarray, wanted: np.ndarray, columns: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Which of the wanted hashes a table holds, and their numbers, a row for each column."""
     bits = int(table[0])
     begins, rest = table[1 : (1 << bits) + 2], table[(1 << bits) + 2 :]
     size = int(begins[-1])
     if not size:
-        return np.zeros(0, np.int64), np.zeros((4, 0))
+        return np.zeros(0, np.int64), np.zeros((columns, 0))
     stored, keys, slot = rest[:size], _short(wanted, bits), (wanted >> np.uint64(64 - bits)).astype(np.int64)
     low, end = begins[slot].astype(np.int64), begins[slot + 1].astype(np.int64)
     high = end
@@ -164,7 +178,11 @@ def _look_up(table: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndar
         less = (low < high) & (stored[np.minimum(middle, size - 1)] < keys)
         low, high = np.where(less, middle + 1, low), np.where(less, high, middle)
     found = np.flatnonzero((low < end) & (stored[np.minimum(low, size - 1)] == keys))
-    return found, rest[size:].view(np.float32).reshape(-1, size)[:, low[found]].astype(np.float64)
+    places, end = np.arange(columns)[:, None] * size + low[found], size + -(-columns * size // 4)
+    values = rest[size:end].view(np.uint8)[places].astype(np.float64)
+    large = rest[end:].reshape(2, -1)
+    values[values == 255] = large[1].view(np.float32)[np.searchsorted(large[0], places[values == 255])]
+    return found, values
 
 
 def _store_grams(folder: str, bits: int, order: int):
@@ -186,7 +204,8 @@ def _store_grams(folder: str, bits: int, order: int):
             often = sums[0] > 1  # the others have one n-gram, seen once
             _write_table(f"{uri}.{length}.contexts", contexts[often], *(x[often] for x in sums))
             frequencies += _frequencies(counts)
-            counts = np.ones(len(keys), np.uint64)  # a shorter n-gram counts the different words before it
+            # A shorter n-gram counts the different words before it, or its uses if it begins a text.
+            counts = np.where(grams[1] == BEGIN, total, np.uint64(1))
         words, _, (preceding, total) = combine(grams[-1], counts, total)
         done = (key[0].as_py(), "stored", uri.encode(), None, None, frequencies)
         return pa.Table.from_batches([_rows([done, *_split(bucket_of(words, bits), "words", words, preceding.astype(np.uint32), total.astype(np.uint64))])])
@@ -289,10 +308,10 @@ class NgramModel:
         for at, uri in self._by_bucket(before[-1][rows], self.grams):
             at = rows[at]
             sums = np.repeat([[1.0], [1.0], [0.0], [0.0]], len(at), axis=1)
-            often, values = _look_up(self._array(f"{uri}.{length}.contexts", np.uint32), context[at])
+            often, values = _look_up(self._array(f"{uri}.{length}.contexts", np.uint32), context[at], 4)
             sums[:, often] = values
             counts = np.zeros(len(at))
-            more, values = _look_up(self._array(f"{uri}.{length}.more", np.uint32), grams[at])
+            more, values = _look_up(self._array(f"{uri}.{length}.more", np.uint32), grams[at], 1)
             counts[more] = values[0]
             rest = np.flatnonzero(counts == 0)
             counts[rest[_look_up(self._array(f"{uri}.{length}.once", np.uint32), grams[at[rest]])[0]]] = 1

@@ -125,7 +125,9 @@ def test_language_model_matches_plain_formula(odd, order):
 
     seen = {order: Counter(g for i in train for g in grams(tokens[i]))}
     for n in range(order - 1, 0, -1):
+        plain = Counter(g[-n:] for i in train for g in grams(tokens[i]))
         seen[n] = Counter(g[1:] for g in seen[n + 1])
+        seen[n].update({g: plain[g] - seen[n][g] for g in seen[n] if g[0] == "<s>"})  # nothing stands before a start
     taken, after = {n: discount(c.values()) for n, c in seen.items()}, defaultdict(list)
     for c in seen.values():
         for g, n in c.items():
