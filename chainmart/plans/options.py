@@ -24,15 +24,18 @@ class OptionsMart:
     """Tables of the options mart for one root folder of stored tables.
 
     ``chain`` overrides the stored raw chain (e.g. the table after a load);
-    ``store_facts`` is for jobs that read the facts several times.
+    ``store_facts`` is for jobs that read the facts several times, ``dated_facts``
+    for those that leave them behind as a table.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, out_dir: str | None = None, chain: DataFrame | None = None, store_facts: bool = False
+        self, spark: SparkSession, root: str, out_dir: str | None = None, chain: DataFrame | None = None,
+        store_facts: bool = False, dated_facts: bool = False,
     ):
         self.spark = spark
         self.tables = TableSet(spark, root)
         self.store_facts = store_facts
+        self.dated_facts = dated_facts
         self._out = out_dir
         self._chain = chain
 
@@ -49,11 +52,15 @@ class OptionsMart:
 
     @cached_property
     def facts(self) -> DataFrame:
-        """Contract facts; stored, partitioned by pull_date, if the job asked for it."""
+        """Contract facts; stored if the job asked for it.
+
+        Only a table that outlives the job gets a folder per date, which costs more
+        than the job's own reads gain from it.
+        """
         facts = contracts.contract_facts(self.chain, self.tables.positions)
         if not self.store_facts:
             return facts
-        return publish_table(facts, self._path("contract_facts"), partition_by=["pull_date"])
+        return publish_table(facts, self._path("contract_facts"), partition_by=["pull_date"] if self.dated_facts else [])
 
     @cached_property
     def latest_facts(self) -> DataFrame:

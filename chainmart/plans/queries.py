@@ -39,7 +39,7 @@ RAW_CHAIN_COLUMNS = CHAIN_QUOTES.fieldNames() + ["expiry", "option_type", "strik
 
 def contract_facts(spark: SparkSession, root: str) -> DataFrame:
     """Clean daily contract facts, written partitioned by pull_date."""
-    return OptionsMart(spark, root, store_facts=True).facts
+    return OptionsMart(spark, root, store_facts=True, dated_facts=True).facts
 
 
 def option_symbol_decode(spark: SparkSession, root: str) -> DataFrame:
@@ -155,7 +155,7 @@ def top_gex_latest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_flow_latest(spark: SparkSession, root: str) -> DataFrame:
-    facts = serving.latest_flow_contracts(OptionsMart(spark, root).facts)
+    facts = serving.latest_flow_contracts(OptionsMart(spark, root, store_facts=True).facts)
     return serving.top_flow_latest(signals.flow_pressure(facts))
 
 
@@ -366,7 +366,7 @@ def options_mart_refresh(spark: SparkSession, root: str) -> DataFrame:
     raw = upsert_into(
         spark, path, batch, CHAIN_KEY, "pull_date", f"{out}/state", marks_path=f"{out}/raw_chain_marks"
     ).select(*CHAIN_QUOTES.fieldNames())
-    mart = OptionsMart(spark, root, out_dir=out, chain=raw, store_facts=True)
+    mart = OptionsMart(spark, root, out_dir=out, chain=raw, store_facts=True, dated_facts=True)
     board = mart.publish_all()
     bars = BarsMart(spark, root, out_dir=out)
     as_of = _as_of_load(raw, t.bar_history)

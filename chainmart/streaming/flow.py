@@ -40,14 +40,16 @@ def run_unusual_flow_stream(
     """Stream raw chain rows at ``chain_path``; returns the alert rows once
     everything available is consumed."""
     cols = CHAIN_QUOTES.fieldNames()
+    # A declared schema also reads the folder of a batch without rows.
+    stored = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in CHAIN_QUOTES) + ", bucket int"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         own_path = f"{out}/landed/batch_id={batch_id}"
         rows = batch.select(*cols).withColumn("bucket", symbol_bucket(buckets))
         rows.write.mode("overwrite").partitionBy("bucket").parquet(own_path)
-        own = spark.read.parquet(own_path)
+        own = spark.read.schema(stored).parquet(own_path)
         brought = own.select("option_symbol").distinct()
-        landed = spark.read.parquet(f"{out}/landed").filter((F.col("batch_id") <= batch_id) & F.col("bucket").isin(touched_values(own, "bucket")))
+        landed = spark.read.schema(f"{stored}, batch_id bigint").parquet(f"{out}/landed").filter((F.col("batch_id") <= batch_id) & F.col("bucket").isin(touched_values(own, "bucket")))
         history = landed.join(brought, "option_symbol", "left_semi").select(*cols)
         flagged = flow_pressure(contract_facts(history, positions)).filter(F.col("flow_pressure_label").isin(*ALERT_LABELS))
         flagged.write.mode("overwrite").parquet(f"{out}/alerts/batch_id={batch_id}")

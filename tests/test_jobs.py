@@ -10,6 +10,8 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from chainmart.operators.contracts import contract_facts
+from chainmart.operators.signals import flow_pressure
 from chainmart.oracle import oracle_query
 from chainmart.plans import queries
 from chainmart.plans.bars import BarsMart
@@ -17,6 +19,7 @@ from chainmart.sources.schemas import BAR_HISTORY, CHAIN_QUOTES
 from chainmart.sources.tables import TableSet
 from chainmart.streaming.bars import run_bars_ingest_stream
 from chainmart.streaming.chain import run_chain_ingest_stream
+from chainmart.streaming.flow import run_unusual_flow_stream
 from tests.compare import compare, duckdb_rows
 
 
@@ -167,6 +170,20 @@ def test_unusual_flow_stream_equals_batch_flags(spark, sf001):
     assert not compare(streamed.collect(), streamed.columns, batch.select(*streamed.columns).collect(), streamed.columns)
 
 
+@pytest.mark.parametrize("parts", [[0], [0, 1, 0, 2, 0]])
+def test_unusual_flow_stream_takes_files_without_rows(spark, sf0001, tmp_path, parts):
+    """Each part is a micro-batch of its own; part 0 has no rows."""
+    t = TableSet(spark, sf0001)
+    early = F.col("pull_date") < F.lit("2026-05-01").cast("date")
+    rows = {0: t.chain_quotes.limit(0), 1: t.chain_quotes.where(early), 2: t.chain_quotes.where(~early)}
+    for i, part in enumerate(parts):
+        rows[part].coalesce(1).write.parquet(f"{tmp_path}/chain/{i}")
+    streamed = run_unusual_flow_stream(spark, f"{tmp_path}/chain/*", t.positions, f"{tmp_path}/out", max_files=1)
+    given = t.chain_quotes.where(F.lit(1 in parts))
+    batch = flow_pressure(contract_facts(given, t.positions)).filter(F.col("flow_pressure_label").isin("UNUSUAL_FLOW", "POSITION_BUILD"))
+    assert not compare(streamed.collect(), streamed.columns, batch.select(*streamed.columns).collect(), streamed.columns)
+
+
 def test_wilder_atr_and_adx_match_a_plain_loop(spark, sf001):
     bars = _bars_py(sf001)
     atr = {(r.ticker, r.trade_date): r.wilder_atr for r in queries.wilder_atr(spark, sf001).collect()}
