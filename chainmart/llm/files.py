@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 import numpy as np
 from pyarrow import fs
@@ -13,6 +14,9 @@ from pyspark.sql import DataFrame
 from chainmart.sources.workspace import work_dir
 
 
+_stored: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def store(table: DataFrame, label: str) -> DataFrame:
     """Write a table to the shared folder once and read it from there.
 
@@ -20,7 +24,15 @@ def store(table: DataFrame, label: str) -> DataFrame:
     """
     path = work_dir(table.sparkSession, label)
     table.write.parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+    stored = table.sparkSession.read.schema(table.schema).parquet(path)
+    _stored[stored] = path
+    return stored
+
+
+def discard(stored: DataFrame) -> None:
+    """Remove the files of a table that ``store`` returned and that nothing reads any more."""
+    system, path = locate(_stored.pop(stored))
+    system.delete_dir(path)
 
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:

@@ -4,7 +4,8 @@ Finding the candidates: two sets this similar differ in few shingles. Cut the
 range of shingle hashes into more parts than they can differ in, and at least one
 part is equal in both. Documents that share such a part form a candidate
 group, which holds near copies and hardly anything else: a passage that many
-documents share falls into some parts only and leaves none of them equal.
+documents share falls into some parts only and leaves none of them equal. There are
+many parts, and nearly all stand alone, so they are compared as packed arrays.
 
 Deciding: groups are dealt out as tiles of documents of about equal set size.
 Within a tile, hashed bitmaps bound each overlap from above; only pairs that
@@ -22,13 +23,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainmart.llm.components import connected_components
+from chainmart.llm.files import store
 from chainmart.llm.words import mix, shingles, slices, text_words
-from chainmart.sources.workspace import work_dir
 
 SHINGLE = 3
 PERCENT = 90
 CUTS = 16
 """Times that a set is cut anew at most to find its candidates."""
+PART_KEYS = 3_000_000
+"""Candidate keys that a task holds at a time."""
 TILE_SHINGLES = 1_000_000
 """Shingles in one block of a tile, 8 MB; larger groups are cut into blocks."""
 
@@ -108,35 +111,101 @@ def _fingerprint(values: np.ndarray) -> tuple[int, int]:
     return int(one.sum(dtype=np.uint64).view(np.int64)), int(two.sum(dtype=np.uint64).view(np.int64))
 
 
-def _sketch(size: int, percent: int):
-    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("print_1", pa.int64()), ("print_2", pa.int64()), ("keys", pa.list_(pa.int64()))])
+def _sketch(size: int):
+    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("print_1", pa.int64()), ("print_2", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sets = [s for _, s in shingle_sets(batch["text"], size)]
-            keys = [candidate_keys(s, percent) for s in sets]
             prints = np.array([_fingerprint(s) for s in sets], np.int64).reshape(-1, 2)
-            ends = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
-            flat = np.concatenate(keys) if keys else np.zeros(0, np.int64)
-            columns = [batch["doc_id"].cast(pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array(prints[:, 0]), pa.array(prints[:, 1]), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))]
+            columns = [batch["doc_id"].cast(pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array(prints[:, 0]), pa.array(prints[:, 1])]
             yield pa.RecordBatch.from_arrays(columns, schema=schema)
 
     return run
 
 
-def _chosen_sets(size: int):
-    """Shingle sets of the rows whose text is the one that was chosen."""
+def _same_key(keys: np.ndarray, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(keys, the first print of each, links from its other prints to the first)."""
+    order = np.lexsort((prints, keys))
+    keys, prints = keys[order], prints[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    to = np.repeat(prints[first], np.diff(np.append(first, len(keys))))
+    links = np.stack([prints, to], axis=1)[prints != to]
+    return keys[first], prints[first], np.unique(links, axis=0)
+
+
+_PACK = pa.schema([("part", pa.int64()), ("keys", pa.binary()), ("prints", pa.binary()), ("places", pa.binary()), ("links", pa.binary())])
+
+
+def _packs(size: int, percent: int, parts: int, width: int):
+    """Candidate keys in sorted arrays, one for each part of their range.
+
+    Of a key only the ``width`` highest bytes are kept, enough to make chance agreement rare; a
+    candidate too many does no harm. Prints are listed once an array. Keys that
+    texts of the same task share are linked at once and sent once.
+    """
+
+    def pack(keys: list[np.ndarray], prints: list[int]) -> pa.RecordBatch:
+        owners = np.repeat(np.array(prints, np.int64), [len(k) for k in keys])
+        flat, owners, links = _same_key(np.concatenate(keys).view(np.uint64), owners)
+        part = ((flat >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+        cuts = np.append(np.flatnonzero(np.append(True, part[1:] != part[:-1])), len(part))
+        rows = []
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            listed, places = np.unique(owners[a:b], return_inverse=True)
+            short = flat[a:b].astype(">u8").view(np.uint8).reshape(-1, 8)[:, :width]
+            rows.append((int(part[a]), short.tobytes(), listed.tobytes(), places.astype(np.uint32 if len(listed) > 1 << 16 else np.uint16).tobytes(), links.tobytes()))
+            links = links[:0]
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _PACK)], schema=_PACK)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, prints, n = [], [], 0
         for batch in slices(batches):
-            prints = zip(batch["print_1"].to_pylist(), batch["print_2"].to_pylist())
-            sets = [s.tobytes() if _fingerprint(s) == p else None for (_, s), p in zip(shingle_sets(batch["text"], size), prints)]
-            kept = batch.select(["doc_id", "grp", "n_shingles"]).append_column("shingles", pa.array(sets, pa.binary()))
-            yield kept.filter(kept["shingles"].is_valid())
+            for _, values in shingle_sets(batch["text"], size):
+                if len(values):
+                    keys.append(candidate_keys(values, percent))
+                    prints.append(_fingerprint(values)[0])
+                    n += len(keys[-1])
+                if n >= PART_KEYS:
+                    yield pack(keys, prints)
+                    keys, prints, n = [], [], 0
+        if keys:
+            yield pack(keys, prints)
 
     return run
 
 
+def _shared_keys(width: int):
+    """Links between the texts that share a key of one part."""
+
+    def run(packs: pa.Table) -> pa.Table:
+        keys, prints, links = [], [], []
+        for row in packs.to_pylist():
+            short = np.frombuffer(row["keys"], np.uint8).reshape(-1, width)
+            full = np.zeros((len(short), 8), np.uint8)
+            full[:, :width] = short
+            keys.append(full.view(">u8").ravel().astype(np.uint64))
+            listed = np.frombuffer(row["prints"], np.int64)
+            prints.append(listed[np.frombuffer(row["places"], np.uint32 if len(listed) > 1 << 16 else np.uint16)])
+            links.append(np.frombuffer(row["links"], np.int64).reshape(-1, 2))
+        found = np.unique(np.concatenate([*links, _same_key(np.concatenate(keys), np.concatenate(prints))[2]]), axis=0)
+        return pa.table({"a": found[:, 0], "b": found[:, 1]})
+
+    return run
+
+
+def candidate_links(docs: DataFrame, size: int, percent: int, n_shingles: int) -> DataFrame:
+    """(a, b) prints of different shingle sets that share a candidate key.
+
+    Nearly all keys belong to one text only. So keys are dealt out by their range as packed arrays,
+    a few bytes a key, and only links come back. ``n_shingles`` is the number of shingles in all texts.
+    """
+    parts = n_shingles // PART_KEYS + 1
+    width = min(8, (n_shingles.bit_length() + 15) // 8)
+    packs = docs.select("text").mapInArrow(_packs(size, percent, parts, width), "part long, keys binary, prints binary, places binary, links binary")
+    return packs.groupBy("part").applyInArrow(_shared_keys(width), "a long, b long")
+
+
 def tile_links(ids: np.ndarray, sets: list[np.ndarray], percent: int, below: int) -> list[tuple[int, int]]:
     """Links that connect the similar sets of one tile.
 
@@ -174,8 +243,12 @@ def tile_links(ids: np.ndarray, sets: list[np.ndarray], percent: int, below: int
     return links
 
 
-def _tiles(percent: int):
-    """Links of each tile; a partition holds whole tiles, one after the other."""
+def _tiles(size: int, percent: int):
+    """Links of each tile; a partition holds whole tiles, one after the other.
+
+    Rows bring their texts, which are much shorter than their shingles. A row whose text
+    is not the one that was chosen for its doc_id is passed over.
+    """
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
     starts = band_starts(percent, 1 << 40)
@@ -188,14 +261,16 @@ def _tiles(percent: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile, rows = None, []
-        for batch in batches:
+        for batch in slices(batches):
             keys = zip(*(batch[c].to_pylist() for c in ("grp", "band", "i", "j")))
-            for key, doc, values in zip(keys, batch["doc_id"].to_pylist(), batch["shingles"].to_pylist()):
+            prints = zip(batch["print_1"].to_pylist(), batch["print_2"].to_pylist())
+            for key, doc, chosen, (_, values) in zip(keys, batch["doc_id"].to_pylist(), prints, shingle_sets(batch["text"], size)):
                 if key != tile and rows:
                     yield links(tile[1], rows)
                     rows = []
                 tile = key
-                rows.append((doc, values))
+                if _fingerprint(values) == chosen:
+                    rows.append((doc, values.tobytes()))
         if rows:
             yield links(tile[1], rows)
 
@@ -212,40 +287,38 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
     takes its copies' component and has none if it has no copies. Only doc_id and
     text are read, so other columns may have any name.
     """
-    spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    path = work_dir(spark, "shingle-sketches")
-    columns = "doc_id long, n_shingles long, print_1 long, print_2 long, keys array<long>"
-    docs.mapInArrow(_sketch(size, percent), columns).write.parquet(path)
-    sketch = spark.read.parquet(path)
-
-    keys = sketch.select(F.explode("keys").alias("key"), "print_1")
-    shared = keys.groupBy("key").agg(F.min("print_1").alias("b"), F.max("print_1").alias("top")).where("b < top")
-    near = keys.join(shared, "key").where("print_1 != b").select(F.col("print_1").alias("a"), "b")
+    sketch = store(docs.mapInArrow(_sketch(size), "doc_id long, n_shingles long, print_1 long, print_2 long"), "shingle-sketches")
+    total = sketch.agg(F.sum("n_shingles")).first()[0] or 0
+    near = candidate_links(docs, size, percent, total)
     groups = connected_components(near).select(F.col("node").alias("print_1"), F.col("component").alias("grp"))
 
     same = ["print_1", "print_2", "n_shingles"]
     classes = sketch.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-    chosen = classes.join(groups, "print_1").withColumnRenamed("first_id", "doc_id")
-    sets = docs.join(chosen, "doc_id").mapInArrow(_chosen_sets(size), "doc_id long, grp long, n_shingles long, shingles binary")
-    sets_path = work_dir(spark, "candidate-sets")
-    sets.write.parquet(sets_path)
-    sets = spark.read.parquet(sets_path)
-
-    starts = F.array(*[F.lit(int(x)) for x in band_starts(percent, 1 << 40)])
-    band = F.size(F.filter(starts, lambda x: x <= F.col("n_shingles")))
-    banded = sets.withColumn("band", F.explode(F.array(band, band - 1)))
+    chosen = store(classes.join(groups, "print_1").select(*same, F.col("first_id").alias("doc_id"), "grp"), "candidates")
+
+    # A group that fits is one tile; a larger one is cut by set size and then into blocks.
+    starts = band_starts(percent, 1 << 40)
+    sizes = chosen.groupBy("grp").agg(F.sum("n_shingles").alias("held"), F.count("*").alias("members")).where("members > 1")
+    sized = chosen.join(sizes.drop("members"), "grp")
+    whole = sized.where(F.col("held") <= tile_shingles).withColumns({"band": F.lit(len(starts) - 1), "i": F.lit(0), "j": F.lit(0)})
+    band = F.size(F.filter(F.array(*[F.lit(int(x)) for x in starts]), lambda x: x <= F.col("n_shingles")))
+    banded = sized.where(F.col("held") > tile_shingles).withColumn("band", F.explode(F.array(band, band - 1)))
     blocks = banded.groupBy("grp", "band").agg(F.ceil(F.sum("n_shingles") / tile_shingles).cast("int").alias("blocks"), F.count("*").alias("members"))
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    tiles = (
+    parts = (
         banded.join(blocks.where("members > 1"), ["grp", "band"])
         .withColumn("block", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .where("other != block or blocks = 1")
-        .select("grp", "band", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "doc_id", "shingles")
+        .withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")})
     )
+    # Stored, the tiles have a known size. If they are few, Spark need not shuffle the texts to find theirs.
     tile = ["grp", "band", "i", "j"]
-    links = tiles.repartition(*tile).sortWithinPartitions(*tile).mapInArrow(_tiles(percent), "a long, b long")
+    columns = [*tile, "doc_id", *same]
+    tiles = store(whole.select(*columns).unionByName(parts.select(*columns)), "tiles")
+    dealt = docs.join(tiles, "doc_id").repartition(*tile).sortWithinPartitions(*tile)
+    links = dealt.mapInArrow(_tiles(size, percent), "a long, b long")
     found = connected_components(links)
 
     linked = classes.join(found, classes["first_id"] == found["node"], "left").select(*same, "first_id", "copies", "component")

@@ -49,21 +49,21 @@ def test_rules_reject_short_repeating_and_symbol_texts(spark):
         assert set(cases[r.doc_id][2]) <= set(r.broken_rules)
 
 
-@pytest.mark.parametrize("tile_shingles", [2_000_000, 400])
-def test_near_duplicates_match_all_pairs(odd, tile_shingles):
+@pytest.mark.parametrize("tile_shingles, size, percent", [(2_000_000, 3, 90), (400, 3, 90), (2_000_000, 5, 80), (400, 5, 80)])
+def test_near_duplicates_match_all_pairs(odd, tile_shingles, size, percent):
     texts, docs = odd
     sets = []
     for text in texts:
         words = words_of(text, lower=True)
-        sets.append({tuple(words[k : k + 3]) for k in range(len(words) - 2)} or ({tuple(words)} if words else set()))
+        sets.append({tuple(words[k : k + size]) for k in range(len(words) - size + 1)} or ({tuple(words)} if words else set()))
     links = []
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if a and b and 100 * len(a & b) >= 90 * len(a | b):
+            if a and b and 100 * len(a & b) >= percent * len(a | b):
                 links.append((i, j))
     roots = smallest_reachable(list(range(len(texts))), links)
     assert len(links) > 20
-    rows = near_duplicates(docs, tile_shingles=tile_shingles).collect()
+    rows = near_duplicates(docs, size, percent, tile_shingles).collect()
     assert len(rows) == docs.count()
     assert by_id(rows, "n_shingles", "component_id") == {i: (len(s), roots[i]) for i, s in enumerate(sets)}
     assert [r.component_id for r in rows if r.doc_id is None] == [roots[25]]
