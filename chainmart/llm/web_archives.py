@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import io
 import re
 import zlib
 from collections.abc import Iterator
@@ -115,26 +116,37 @@ def _write(folder: str):
 
 
 def _normalise(folder: str):
-    schema = pa.schema([("archive", pa.string()), ("place", pa.int64()), ("size", pa.int64())])
+    """Rewrite archives record by record, each with an index of its records beside it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for archive in batch["archive"].to_pylist():
                 uri = new_file(folder, "records") + ".warc.gz"
                 (store, path), (target, new) = locate(archive), locate(uri)
-                ranges = [[0, 0]]
                 with store.open_input_stream(path, compression=None) as source, target.open_output_stream(new, compression=None) as out, target.open_output_stream(f"{new}.index", compression=None) as index:
                     for place, size in make_seekable(source, out):
                         index.write(f"{place} {size}\n".encode())
-                        if ranges[-1][1] + size > RANGE_BYTES and ranges[-1][1]:
-                            ranges.append([place, 0])
-                        ranges[-1][1] += size
-                places, sizes = zip(*ranges)
-                yield pa.RecordBatch.from_arrays([pa.array([uri] * len(ranges)), pa.array(places, pa.int64()), pa.array(sizes, pa.int64())], schema=schema)
+                yield pa.RecordBatch.from_arrays([pa.array([uri])], ["archive"])
 
     return run
 
 
+def _ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stretches of whole records of about ``RANGE_BYTES``, from the indexes."""
+    for batch in batches:
+        for archive in batch["archive"].to_pylist():
+            store, path = locate(archive)
+            ranges = [[0, 0]]
+            with store.open_input_stream(f"{path}.index", compression=None) as index:
+                for line in io.BufferedReader(pa.PythonFile(index, "r")):
+                    place, size = map(int, line.split())
+                    if ranges[-1][1] + size > RANGE_BYTES and ranges[-1][1]:
+                        ranges.append([place, 0])
+                    ranges[-1][1] += size
+            places, sizes = zip(*ranges)
+            yield pa.RecordBatch.from_arrays([pa.array([archive] * len(ranges)), pa.array(places, pa.int64()), pa.array(sizes, pa.int64())], ["archive", "place", "size"])
+
+
 def _page(field: str | None) -> int | None:
     number = (field or "").removeprefix("<urn:page:").removesuffix(">")
     return int(number) if number else None
@@ -179,19 +191,28 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     return store(stored.mapInArrow(_write(folder), "archive string"), "archive-names")
 
 
+def _one_a_task(table: DataFrame) -> DataFrame:
+    """A stored list of large pieces of work, one row each, dealt out evenly.
+
+    Without a number of tasks Spark would merge the few short rows into one.
+    """
+    return table.coalesce(1).repartition(max(1, table.count()))
+
+
 def index_archives(archives: DataFrame, folder: str) -> DataFrame:
-    """Rewrite archives record by record; return ranges (archive, place, size) to read."""
-    ranges = archives.repartition("archive").mapInArrow(_normalise(folder), "archive string, place long, size long")
-    return store(ranges, "archive-ranges")
+    """Rewrite archives so that each record can be read by itself, with an index beside each file; one row per file."""
+    return store(_one_a_task(archives).mapInArrow(_normalise(folder), "archive string"), "indexed-archives")
 
 
-def read_archives(ranges: DataFrame) -> DataFrame:
+def read_archives(archives: DataFrame) -> DataFrame:
     """One row per record, with the size and SHA-256 of its whole payload.
 
-    The payloads that are stored are checked against their stated digests.
+    Large archives are read in several places at once, which their indexes tell. The
+    payloads that are stored are checked against their stated digests.
     """
+    ranges = store(archives.mapInArrow(_ranges, "archive string, place long, size long"), "archive-ranges")
     columns = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
-    return ranges.repartition("archive", "place").mapInArrow(_read, columns)
+    return _one_a_task(ranges).mapInArrow(_read, columns)
 
 
 def page_archive_records(spark: SparkSession, root: str) -> DataFrame:
