@@ -33,8 +33,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) ->
     Of rows equal in doc_id and text one stays. Other rows without a doc_id stay.
     """
     gone = near_duplicates(docs, COPY_WORDS, COPY_PERCENT).where("doc_id != component_id").select("doc_id").distinct()
-    once = docs.join(gone, "doc_id", "left_anti").withColumn("_print", F.xxhash64("text"))
-    return once.dropDuplicates(["doc_id", "_print"]).select(*docs.columns)
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id", F.xxhash64("text").alias("print"))
+    return rows.join(gone, "doc_id", "left_anti").dropDuplicates(["doc_id", "print"]).select("row.*")
 
 
 def cut_repeated_spans(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -44,17 +44,17 @@ def cut_repeated_spans(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Flatten the sources' shares, in an order that holds the mix throughout.
+    """Flatten the sources' shares. Every document is used once at least and twice at most.
 
-    Every document is used once at least and twice at most.
+    Stored rows keep no order, so the last stage gives the position of each use.
     """
-    return mix_sources(docs).orderBy("position").select("row.*")
+    return mix_sources(docs).select("row.*")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Turn each text into tokens, and say whether they decode to it again.
 
-    Stored rows keep no order, so each gets a random ``position``, from 0 up to 1.
+    Each row gets a random ``position``, from 0 up to 1.
     Sorted by it, any stretch holds the sources by their weights, and the uses of
     one document lie apart.
     """
