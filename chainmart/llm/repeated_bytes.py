@@ -17,8 +17,10 @@ strings at the edges of buckets are then compared with one another.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -145,16 +147,19 @@ def sort_suffixes(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np
     """(index into ``starts``, group) of the suffixes whose first ``length`` bytes are not unique.
 
     A multikey quicksort that splits all groups at once: each step orders them by the next eight
-    bytes, and a suffix that stands alone needs no further look.
+    bytes. A group whose bytes agree stays as it is, and a suffix that stands alone needs no further look.
     """
     eights = np.lib.stride_tricks.sliding_window_view(np.append(data, np.zeros(8, np.uint8)), 8)
     left, group = np.arange(len(starts)), np.zeros(len(starts), np.int64)
     for depth in [*range(0, length - 8, 8), length - 8]:
         key = eights[starts[left] + depth].view(">u8").ravel().astype(np.uint64)
-        order = np.lexsort((key, group))
-        left, group, key = left[order], group[order], key[order]
-        new = np.append(True, (group[1:] != group[:-1]) | (key[1:] != key[:-1]))[: len(left)]
-        group = np.cumsum(new)
+        first = np.flatnonzero(np.diff(group, prepend=-1))
+        mixed = np.logical_or.reduceat(key != np.repeat(key[first], np.diff(np.append(first, len(group)))), first) if len(first) else first
+        slots = np.flatnonzero(np.repeat(mixed, np.diff(np.append(first, len(group)))))
+        order = slots[np.lexsort((key[slots], group[slots]))]
+        left[slots], key[slots] = left[order], key[order]
+        new = (np.diff(group, prepend=-1) != 0) | np.append(True, key[1:] != key[:-1])[: len(left)]
+        group = np.cumsum(new) - 1
         shared = np.bincount(group, minlength=1)[group] > 1
         left, group = left[shared], group[shared]
     return left, group
@@ -172,9 +177,21 @@ def _buckets(length: int, held: int, apart: bool):
     bytes, to be compared with those of other buckets.
     """
 
+    def distinct(rows: list[tuple]) -> tuple[list[tuple], list[tuple]]:
+        """The rows to sort, and what is settled: equal stretches repeat the first of them."""
+        first: dict[bytes, tuple] = {}
+        for row in sorted(rows, key=itemgetter(1, 2, 3)):
+            first.setdefault(row[5], row)
+        stretches = Counter(row[0] for row in first.values())
+        later = [(*row[1:5], None) for row in rows if row[1:4] != first[row[5]][1:4]]
+        return [row for row in first.values() if stretches[row[0]] > 1], later
+
     def repeats(rows: list[tuple], edges: set[bytes]) -> pa.RecordBatch:
-        _, doc, part, at, n, body = zip(*rows)
-        doc, part, at, n = (np.array(x) for x in (doc, part, at, n))
+        found = []
+        if not apart:
+            rows, found = distinct(rows)
+        _, doc, part, at, n, body = zip(*rows) if rows else [()] * 6
+        doc, part, at, n = (np.array(x) for x in (doc, part, at, n)) if rows else np.zeros((4, 0), int)
         row = np.repeat(np.arange(len(n)), n)
         inner = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
         sizes = n + length - 1
@@ -192,7 +209,7 @@ def _buckets(length: int, held: int, apart: bool):
         begins = np.flatnonzero((np.diff(doc_, prepend=-1) != 0) | (np.diff(part_, prepend=-1) != 0) | (np.diff(at, prepend=-2) > 1))
         begins = np.union1d(begins, [0])[: len(at)].astype(int)
         ends = np.append(begins[1:], len(at))[: len(begins)] - 1
-        found = list(zip(doc_[begins].tolist(), part_[begins].tolist(), at[begins].tolist(), (at[ends] - at[begins] + 1).tolist(), [None] * len(begins)))
+        found += list(zip(doc_[begins].tolist(), part_[begins].tolist(), at[begins].tolist(), (at[ends] - at[begins] + 1).tolist(), [None] * len(begins)))
         for edge in edges:
             found.append((*min(r[1:4] for r in rows if r[0] == edge), 1, edge))
         return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*found) if found else [[]] * 5, _FOUND)], schema=_FOUND)
