@@ -18,6 +18,8 @@ TRADING_DAYS = 252
 RETURN_ROWS = 20
 HORIZONS = (1, 5, 20)
 FIRST_VIEW_MINUTES = 10
+EVENT_WAIT = 4
+EVENT_REACH = 5
 RESTATED = ("spot", "max_pain_strike", "net_gex", "pc_ratio")
 
 
@@ -207,3 +209,45 @@ def bar_feed_revisions(fetched: DataFrame, stored: DataFrame) -> DataFrame:
         "trade_date", "ticker", "changed_columns", "stored_close", F.col("close").alias("fetched_close"),
         (safe_div(F.col("close") - F.col("stored_close"), F.col("stored_close")) * 100).alias("close_change_pct"),
     )
+
+
+def _event_days(prices: DataFrame, events: DataFrame) -> DataFrame:
+    """``prices`` rows that are the first within ``EVENT_WAIT`` days from an event, once per event.
+
+    A price row answers for the dates since the row before it, a few at most, so events
+    are found by equal dates. Those of one company are looked up by ticker as well.
+    """
+    kinds = events.select("event_date", F.upper(F.trim("event_type")).alias("event_type"), F.col("ticker").alias("company")).distinct()
+    earliest = F.greatest(F.date_sub("date", EVENT_WAIT), F.date_add("prev_date", 1))
+    dated = prices.withColumn("event_date", F.explode(F.sequence(earliest, F.col("date"))))
+    general = dated.join(kinds.filter(F.col("company").isNull()).drop("company"), "event_date")
+    own = dated.join(kinds.withColumnRenamed("company", "ticker"), ["event_date", "ticker"])
+    return general.unionByName(own)
+
+
+def event_study(events: DataFrame, bar_facts: DataFrame, atm: DataFrame, reach: int = EVENT_REACH) -> DataFrame:
+    """Mean return, size of move and change in near at-the-money IV on the ``reach``
+    price rows before and after each kind of event, pooled over tickers.
+
+    An event without a ticker concerns all. The size of a move is relative to the
+    ticker's usual one. Every price row carries its neighbours, so that the rows
+    around an event are there once its day is found.
+    """
+    near = atm.filter(F.col("expiry_bucket") == "NEAR").select("ticker", F.col("pull_date").alias("date"), "iv_atm")
+    w = Window.partitionBy("ticker").orderBy("date")
+    prices = bar_facts.filter(F.col("close") > 0).select("ticker", F.col("trade_date").alias("date"), "close").join(near, ["ticker", "date"], "left")
+    moves = prices.select(
+        "ticker", "date", F.lag("date").over(w).alias("prev_date"),
+        (F.col("close") / F.lag("close").over(w) - 1).alias("r"), (F.col("iv_atm") - F.lag("iv_atm").over(w)).alias("iv_change"),
+    )
+    usual = F.avg(F.abs("r")).over(Window.partitionBy("ticker"))
+    row = F.struct("r", safe_div(F.abs("r"), F.col("usual")).alias("relative"), "iv_change")
+    around = moves.withColumn("usual", usual).withColumn("row", row)
+    beside = F.array(*[F.struct(F.lit(k).alias("day_offset"), F.lead("row", k).over(w).alias("row")) for k in range(-reach, reach + 1)])
+    found = _event_days(around.select("ticker", "date", "prev_date", beside.alias("beside")), events)
+    return found.select("event_type", F.inline("beside")).filter(F.col("row.r").isNotNull()).groupBy("event_type", "day_offset").agg(
+        F.count(F.lit(1)).alias("observations"),
+        F.avg("row.r").alias("mean_return"),
+        F.avg("row.relative").alias("mean_relative_move"),
+        F.avg("row.iv_change").alias("mean_iv_change"),
+    )

@@ -418,3 +418,34 @@ def quality_scorecard(
         n.cast("bigint").alias("violation_count"),
         F.when(n == 0, F.lit("pass")).when(F.coalesce(F.col("_warn"), F.lit(False)), F.lit("warn")).otherwise(F.lit("fail")).alias("status"),
     )
+
+
+def quote_consistency_check(facts: DataFrame) -> DataFrame:
+    """Quotes that cannot all be right, one row per contract and violation.
+
+    'crossed': the bid is above the ask. 'below_intrinsic': the ask is more than a cent
+    below what exercising would bring. 'strike_order': the bid is above the lowest ask
+    of a contract worth at least as much, which is a call of a lower or a put of a
+    higher strike with the same expiry. Prices of 0 or less don't count.
+    """
+    call = F.col("option_type") == "call"
+    quotes = facts.filter(F.col("option_type").isNotNull()).select(
+        "pull_date", "ticker", "option_symbol", "expiry", "option_type", "spot",
+        *[F.when(F.col(c) > 0, F.col(c)).alias(c) for c in ("bid", "ask")],
+        F.when(call, F.col("strike")).otherwise(-F.col("strike")).alias("worth"),
+        F.when(call, F.col("spot") - F.col("strike")).otherwise(F.col("strike") - F.col("spot")).alias("intrinsic"),
+    )
+    series = Window.partitionBy("pull_date", "ticker", "expiry", "option_type")
+    ranked = quotes.withColumn("step", F.dense_rank().over(series.orderBy("worth")))
+    better = F.min("ask").over(series.orderBy("step").rangeBetween(Window.unboundedPreceding, -1))
+
+    def violation(name, broken, value, compared):
+        return F.when(broken, F.struct(F.lit(name).alias("check_name"), F.col(value).alias("value"), F.col(compared).alias("compared_with")))
+
+    found = F.array_compact(F.array(
+        violation("crossed", F.col("bid") > F.col("ask"), "bid", "ask"),
+        violation("below_intrinsic", (F.col("spot") > 0) & (F.round(F.col("intrinsic") - F.col("ask"), 6) > 0.01), "ask", "intrinsic"),
+        violation("strike_order", F.col("bid") > F.col("better"), "bid", "better"),
+    ))
+    rows = ranked.withColumn("better", better).select("pull_date", "ticker", "option_symbol", F.inline(found))
+    return rows.select("check_name", "pull_date", "ticker", "option_symbol", "value", "compared_with")

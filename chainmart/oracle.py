@@ -74,6 +74,9 @@ DEPENDS = {
     "position_pnl_attribution": _FACTS,
     "position_risk": ["contract_facts", "bar_facts"],
     "signal_backtest": ["gex_trend", "gex_flip_alerts", "flow_summary", "iv_percentile", "adx", "atr_percentile_trailing", "bar_facts"],
+    "gamma_flip_level": _FACTS,
+    "quote_consistency_check": _FACTS,
+    "event_study": ["bar_facts", "atm_iv"],
     "bar_feed_revisions": ["bars_normalize", "bar_facts"],
 }
 

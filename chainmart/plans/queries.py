@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainmart.operators import calendar as cal
-from chainmart.operators import contracts, exposure, indicators, outcomes, profiling, quality, serving, signals
+from chainmart.operators import contracts, exposure, indicators, outcomes, pricing, profiling, quality, serving, signals
 from chainmart.plans.bars import BarsMart
 from chainmart.operators.positions import position_marks
 from chainmart.plans.options import OptionsMart, latest_date, quality_checks, scorecard
@@ -427,6 +427,11 @@ def spot_consistency_check(spark: SparkSession, root: str) -> DataFrame:
     return quality.spot_consistency_check(OptionsMart(spark, root).facts)
 
 
+def quote_consistency_check(spark: SparkSession, root: str) -> DataFrame:
+    """Quotes that are crossed, below intrinsic value or out of order by strike."""
+    return quality.quote_consistency_check(OptionsMart(spark, root).facts)
+
+
 def gex_zscore_check(spark: SparkSession, root: str) -> DataFrame:
     return quality.gex_zscore_check(OptionsMart(spark, root).daily_net_gex)
 
@@ -524,3 +529,19 @@ def snapshot_restatements(spark: SparkSession, root: str) -> DataFrame:
 
 def bar_feed_revisions(spark: SparkSession, root: str) -> DataFrame:
     return outcomes.bar_feed_revisions(bars_normalize(spark, root), indicators.latest_bars(TableSet(spark, root).bar_history))
+
+
+def gamma_flip_level(spark: SparkSession, root: str) -> DataFrame:
+    """The price at which each ticker-day's total gamma exposure would change sign."""
+    return pricing.gamma_flip_level(OptionsMart(spark, root).facts)
+
+
+def greeks_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Contracts whose feed left out volatility, delta or gamma, filled in from the option model."""
+    return pricing.greeks_repair(OptionsMart(spark, root).facts)
+
+
+def event_study(spark: SparkSession, root: str) -> DataFrame:
+    """Prices and volatility in the days around each kind of market event."""
+    m = OptionsMart(spark, root)
+    return outcomes.event_study(m.tables.market_events, BarsMart(spark, root).facts, m.atm_iv)
