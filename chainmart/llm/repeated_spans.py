@@ -7,9 +7,10 @@ equal anchors and neighbours mostly share theirs, which leaves about one anchor
 for seven words to count. Whole copies of a text are found by its hash before
 that, and only the first of them takes part in the rest.
 
-Only windows whose anchor occurs again become rows. A join gives each the document where it occurred first. Windows along an
-unbranched path of the graph have the same source, so per document such a path
-compacts into one span; the spans are what is removed.
+Only windows whose anchor occurs again become rows. A join gives each the place where
+it occurred first. Windows that follow each other both here and there lie on an
+unbranched path of the graph, which compacts into one span; the spans are what is
+removed. Two windows count as equal if 96 bits of two independent hashes agree.
 """
 
 from __future__ import annotations
@@ -25,11 +26,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from chainmart.llm.words import Words, inside, shingles, slices, text_words
+from chainmart.llm.words import Words, inside, mix, shingles, slices, text_words
 from chainmart.sources.workspace import shared_root
 
 WINDOW = 20
 ANCHOR = 8
+COMMON = 20_000
+"""Places of an anchor above which its windows are dealt out to several tasks."""
 
 
 def _window_anchors(words: Words, window: int, anchor: int) -> tuple[np.ndarray, np.ndarray]:
@@ -69,28 +72,41 @@ def _anchors(window: int, anchor: int):
     return run
 
 
-def _edges(window: int, anchor: int):
+def _edges(window: int, anchor: int, bits: int):
     """The windows whose anchor is among the repeated anchors of their text.
 
-    ``again`` marks a window that already occurred in the same text.
+    ``edge`` and ``proof`` are independent hashes of the same words, ``edge`` of ``bits``
+    bits. ``again`` marks a window that already occurred in the same text, ``deals`` is
+    the number of tasks that share the windows of its anchor.
     """
-    schema = pa.schema([("edge", pa.int64()), ("doc", pa.int64()), ("part", pa.int32()), ("at", pa.int32()), ("again", pa.bool_())])
+    schema = pa.schema([
+        ("edge", pa.int64()), ("proof", pa.int32()), ("doc", pa.int64()), ("part", pa.int32()), ("at", pa.int32()), ("again", pa.bool_()), ("deals", pa.int32()),
+    ])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            repeated = [np.asarray(x.values) for x in batch["anchors"]]
+            repeated = [(np.asarray(x.values.field("anchor")), np.asarray(x.values.field("deals"))) for x in batch["anchors"]]
             for words in text_words(struct_field(batch["row"], "text")):
                 at, place = _window_anchors(words, window, anchor)
                 if not len(at):
                     continue
-                runs, edges, bounds = shingles(words.hashes, anchor).view(np.int64), shingles(words.hashes, window).view(np.int64), words.bounds
+                runs, bounds = shingles(words.hashes, anchor).view(np.int64), words.bounds
+                edges = (shingles(words.hashes, window) >> np.uint64(64 - bits)).view(np.int64)
+                proofs = (shingles(mix(~words.hashes), window) >> np.uint64(32)).astype(np.uint32).view(np.int32)
                 cuts = np.searchsorted(at, bounds)
                 for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
-                    own = at[a:b][np.isin(runs[place[a:b]], repeated[words.first + i])]
-                    again = np.ones(len(own), bool)
-                    again[np.unique(edges[own], return_index=True)[1]] = False
+                    known, deals = repeated[words.first + i]
+                    order, wanted = np.argsort(known), runs[place[a:b]]
+                    found = order[np.minimum(np.searchsorted(known, wanted, sorter=order), len(known) - 1)]
+                    hit = known[found] == wanted
+                    own, deals = at[a:b][hit], deals[found[hit]]
+                    edge, proof = edges[own], proofs[own]
+                    order = np.lexsort((proof, edge))  # keeps the order of equal windows
+                    again = np.zeros(len(own), bool)
+                    again[order[1:]] = (edge[order[1:]] == edge[order[:-1]]) & (proof[order[1:]] == proof[order[:-1]])
                     row = pa.array(np.full(len(own), words.first + i))
-                    yield pa.RecordBatch.from_arrays([pa.array(edges[own]), batch["doc"].take(row), batch["part"].take(row), pa.array(own - bounds[i], pa.int32()), pa.array(again)], schema=schema)
+                    columns = [edge, proof, batch["doc"].take(row), batch["part"].take(row), (own - bounds[i]).astype(np.int32), again, deals]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], schema=schema)
 
     return run
 
@@ -116,7 +132,7 @@ def _cut(schema: pa.Schema, window: int):
                 for i, n in enumerate(words.counts):
                     row = words.first + i
                     if copy_of[row] is not None and n >= window:
-                        paths[row] = [{"start": 0, "n_windows": int(n) - window + 1, "from_doc": copy_of[row]}]
+                        paths[row] = [{"start": 0, "n_windows": int(n) - window + 1, "from_doc": copy_of[row], "from_start": 0}]
                     for span in paths[row] or ():
                         low = bounds[i] + span["start"]
                         dropped[low : low + span["n_windows"] + window - 1] = True
@@ -146,7 +162,7 @@ def _cut(schema: pa.Schema, window: int):
     return run
 
 
-def remove_repeated_spans(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR) -> DataFrame:
+def remove_repeated_spans(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR, common: int = COMMON, edge_bits: int = 64) -> DataFrame:
     """Remove each word covered by a window of ``window`` words that starts earlier too.
 
     Earlier means in a document with a smaller doc_id (null is largest), or at an
@@ -157,7 +173,7 @@ def remove_repeated_spans(docs: DataFrame, window: int = WINDOW, anchor: int = A
     with the text's remaining words joined by one space if any were removed),
     ``n_words``, ``n_removed``, ``kept_sha256`` (of the remaining words joined by
     one space) and ``spans``, the removed paths (start word, number of windows,
-    and the document where they occurred first). A null text has no words.
+    and the document and word where they occurred first). A null text has no words.
     """
     shared_root(docs.sparkSession)
     last = F.lit((1 << 63) - 1)
@@ -176,21 +192,29 @@ def remove_repeated_spans(docs: DataFrame, window: int = WINDOW, anchor: int = A
     dealt = texts.repartition(*key)
     own = dealt.join(copies, key, "left").where("copy_of is null").drop("copy_of")
     anchors = own.mapInArrow(_anchors(window, anchor), "anchor long, doc long, part int, places int")
-    repeated = anchors.groupBy("anchor").agg(F.sum("places").alias("n")).where("n > 1").select("anchor")
-    hits = anchors.join(repeated, "anchor").groupBy(*key).agg(F.collect_set("anchor").alias("anchors"))
-
-    edges = dealt.join(hits, key).mapInArrow(_edges(window, anchor), "edge long, doc long, part int, at int, again boolean")
-    first = edges.groupBy("edge").agg(F.min("doc").alias("from_doc"), F.count("*").alias("n")).where("n > 1").select("edge", "from_doc")
-    later = edges.join(first, "edge").where("doc > from_doc or again")
-    windows = later.groupBy(*key).agg(F.array_sort(F.collect_set(F.struct("at", "from_doc"))).alias("windows"))
+    deals = F.ceil(F.col("n") / common).cast("int").alias("deals")
+    repeated = anchors.groupBy("anchor").agg(F.sum("places").alias("n")).where("n > 1").select("anchor", deals)
+    hits = anchors.join(repeated, "anchor").groupBy(*key).agg(F.collect_set(F.struct("anchor", "deals")).alias("anchors"))
+
+    # The first place of a common window is copied to each task that shares its rows.
+    same = ["edge", "proof"]
+    columns = "edge long, proof int, doc long, part int, at int, again boolean, deals int"
+    edges = dealt.join(hits, key).mapInArrow(_edges(window, anchor, edge_bits), columns)
+    source = F.min_by("at", F.when(~F.col("again"), F.col("doc"))).alias("from_start")
+    first = edges.groupBy(*same).agg(F.min("doc").alias("from_doc"), source, F.max("deals").alias("deals"), F.count("*").alias("n")).where("n > 1")
+    dealt_first = first.select(*same, "from_doc", "from_start", F.explode(F.sequence(F.lit(0), F.col("deals") - 1)).alias("deal"))
+    deal = F.pmod(F.hash("doc", "at"), F.col("deals")).alias("deal")
+    later = edges.select(*same, *key, "at", "again", deal).join(dealt_first, [*same, "deal"]).where("doc > from_doc or again")
+    windows = later.groupBy(*key).agg(F.array_sort(F.collect_set(F.struct("at", "from_doc", "from_start"))).alias("windows"))
 
     def begins(x, i):
         before = F.get("windows", i - 1)
-        return (i == 0) | (before["at"] != x["at"] - 1) | (before["from_doc"] != x["from_doc"])
+        follows = (before["at"] == x["at"] - 1) & (before["from_doc"] == x["from_doc"]) & (before["from_start"] == x["from_start"] - 1)
+        return (i == 0) | ~follows
 
     def span(i, k):
         x, following = F.get("windows", i), F.coalesce(F.get("starts", k + 1), F.size("windows"))
-        return F.struct(x["at"].alias("start"), (following - i).alias("n_windows"), x["from_doc"].alias("from_doc"))
+        return F.struct(x["at"].alias("start"), (following - i).alias("n_windows"), x["from_doc"].alias("from_doc"), x["from_start"].alias("from_start"))
 
     starts = windows.withColumn("starts", F.array_compact(F.transform("windows", lambda x, i: F.when(begins(x, i), i))))
     spans = starts.select(*key, F.transform("starts", span).alias("spans"))

@@ -80,8 +80,9 @@ def test_each_text_of_a_repeated_doc_id_keeps_its_links(spark):
         assert {r.component_id for r in found} == {5}
 
 
-@pytest.mark.parametrize("window, anchor", [(20, 8), (5, 2)])
-def test_repeated_spans_match_plain_search(odd, window, anchor):
+@pytest.mark.parametrize("window, anchor, common, edge_bits", [(20, 8, 20_000, 64), (5, 2, 3, 1)])
+def test_repeated_spans_match_plain_search(odd, window, anchor, common, edge_bits):
+    """Also with first hashes of one bit, which unequal windows share, and with windows dealt out to many tasks."""
     texts, docs = odd
     seen, expected = set(), {}
     for i, text in enumerate(texts):
@@ -93,11 +94,17 @@ def test_repeated_spans_match_plain_search(odd, window, anchor):
             seen.add(run)
         kept = " ".join(w for k, w in enumerate(words) if k not in gone)
         expected[i] = (len(words), len(gone), hashlib.sha256(kept.encode()).hexdigest())
-    rows = remove_repeated_spans(docs, window, anchor).select("row.doc_id", "row.text", "row.edge", "n_words", "n_removed", "kept_sha256").collect()
+    found = remove_repeated_spans(docs, window, anchor, common, edge_bits)
+    rows = found.select("row.doc_id", "row.text", "row.edge", "n_words", "n_removed", "kept_sha256", "spans").collect()
     assert len(rows) == docs.count()
     assert by_id(rows, "n_words", "n_removed", "kept_sha256") == expected
     assert sum(n for _, n, _ in expected.values()) > 100
     assert all(r.text == texts[r.doc_id] for r in rows if r.doc_id is not None and not r.n_removed)
+    for r in rows:
+        for span in (r.spans or ()) if r.doc_id is not None else ():
+            n = span.n_windows + window - 1
+            here, there = words_of(texts[r.doc_id])[span.start :][:n], words_of(texts[span.from_doc])[span.from_start :][:n]
+            assert here == there and (span.from_doc, span.from_start) < (r.doc_id, span.start)
 
 
 def discount(counts):
