@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyarrow.compute import struct_field
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -196,15 +196,29 @@ def remove_repeated_spans(docs: DataFrame, window: int = WINDOW, anchor: int = A
     repeated = anchors.groupBy("anchor").agg(F.sum("places").alias("n")).where("n > 1").select("anchor", deals)
     hits = anchors.join(repeated, "anchor").groupBy(*key).agg(F.collect_set(F.struct("anchor", "deals")).alias("anchors"))
 
-    # The first place of a common window is copied to each task that shares its rows.
-    same = ["edge", "proof"]
+    same, place = ["edge", "proof"], ["from_doc", "from_start"]
     columns = "edge long, proof int, doc long, part int, at int, again boolean, deals int"
-    edges = dealt.join(hits, key).mapInArrow(_edges(window, anchor, edge_bits), columns)
+
+    def edges(wanted):
+        """The windows of those repeated anchors, from the texts that have any."""
+        own = hits.withColumn("anchors", F.filter("anchors", wanted)).where(F.size("anchors") > 0)
+        return dealt.join(own, key).mapInArrow(_edges(window, anchor, edge_bits), columns)
+
+    # Most windows meet their equals in one task, so each is sent once.
+    earliest = Window.partitionBy(*same).orderBy("doc", "at")
+    few = edges(lambda a: a["deals"] == 1).select(*same, *key, "at", "again")
+    few = few.withColumns({"from_doc": F.first("doc").over(earliest), "from_start": F.first("at").over(earliest)})
+
+    # Of common ones the first place is found in parts and copied to each task that shares them.
+    many = edges(lambda a: a["deals"] > 1)
     source = F.min_by("at", F.when(~F.col("again"), F.col("doc"))).alias("from_start")
-    first = edges.groupBy(*same).agg(F.min("doc").alias("from_doc"), source, F.max("deals").alias("deals"), F.count("*").alias("n")).where("n > 1")
-    dealt_first = first.select(*same, "from_doc", "from_start", F.explode(F.sequence(F.lit(0), F.col("deals") - 1)).alias("deal"))
+    first = many.groupBy(*same).agg(F.min("doc").alias("from_doc"), source, F.max("deals").alias("deals"))
+    copied = first.select(*same, *place, F.explode(F.sequence(F.lit(0), F.col("deals") - 1)).alias("deal"))
     deal = F.pmod(F.hash("doc", "at"), F.col("deals")).alias("deal")
-    later = edges.select(*same, *key, "at", "again", deal).join(dealt_first, [*same, "deal"]).where("doc > from_doc or again")
+    many = many.select(*same, *key, "at", "again", deal).join(copied, [*same, "deal"])
+
+    placed = [*key, "at", "again", *place]
+    later = few.select(*placed).unionByName(many.select(*placed)).where("doc > from_doc or again")
     windows = later.groupBy(*key).agg(F.array_sort(F.collect_set(F.struct("at", "from_doc", "from_start"))).alias("windows"))
 
     def begins(x, i):
