@@ -16,7 +16,7 @@ from chainmart.sources.sinks import publish_table
 
 EVENT_LIST = StructType([MARKET_EVENTS[c] for c in ("event_date", "event_type", "event_name", "impact", "source")])
 UNREAD = "unread_line"
-NO_TEXT = "￾"
+NO_TEXT = "\ufffe"
 """Stands for an empty field while a file is read. It is no character, so no text consists of it."""
 CSV = {
     "header": "true", "dateFormat": "yyyy-MM-dd", "multiLine": "true", "lineSep": "\n", "escape": '"', "encoding": "UTF-8",
