@@ -7,6 +7,10 @@ group, which holds near copies and hardly anything else: a passage that many
 documents share falls into some parts only and leaves none of them equal. There are
 many parts, and nearly all stand alone, so they are compared as packed arrays.
 
+A passage that very many documents share still joins some of them to a large group.
+Such a group is split by its rarest shingles: two similar documents share one of
+them, while documents that only share the passage do not.
+
 Deciding: groups are dealt out as tiles of documents of about equal set size.
 Within a tile, hashed bitmaps bound each overlap from above; only pairs that
 could still be similar enough have their sorted sets intersected.
@@ -19,7 +23,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainmart.llm.components import connected_components
@@ -201,11 +205,57 @@ def candidate_links(docs: DataFrame, size: int, percent: int, n_shingles: int) -
     a few bytes a key, and only links come back. ``n_shingles`` is the number of shingles in all texts.
     """
     parts = n_shingles // PART_KEYS + 1
-    width = min(8, (n_shingles.bit_length() + 15) // 8)
+    width = min(8, (n_shingles.bit_length() + 23) // 8)
     packs = docs.select("text").mapInArrow(_packs(size, percent, parts, width), "part long, keys binary, prints binary, places binary, links binary")
     return packs.groupBy("part").applyInArrow(_shared_keys(width), "a long, b long")
 
 
+def texts_of(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """``rows`` with the texts that ``docs`` has under their doc_id.
+
+    Every doc_id of ``rows`` sets one of 32 times as many bits. They are sent to all tasks, so texts
+    without their bit, which are most, need not be shuffled for the join.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(32 * rows.count() + 1))
+    bucket, bit = F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place)
+    marks = rows.select(bucket, bit.alias("bit")).groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("marks"))
+    byte = F.conv(F.hex(F.substring("marks", (F.col("bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = docs.select("*", bucket, bit.alias("bit")).join(F.broadcast(marks), "bucket").where(F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1)
+    return marked.select(*docs.columns).join(rows, "doc_id")
+
+
+def _chosen_shingles(size: int):
+    """The shingles of each text that is the one chosen for its doc_id."""
+    schema = pa.schema([("shingle", pa.int64()), ("print_1", pa.int64()), ("n_shingles", pa.int64())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            prints = zip(batch["print_1"].to_pylist(), batch["print_2"].to_pylist())
+            for chosen, (_, values) in zip(prints, shingle_sets(batch["text"], size)):
+                if _fingerprint(values) == chosen:
+                    columns = [values.view(np.int64), np.full(len(values), chosen[0]), np.full(len(values), len(values))]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], schema=schema)
+
+    return run
+
+
+def rare_links(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """(a, b) prints of texts that share one of their rarest shingles.
+
+    A set has more than ``percent`` of its shingles left once it misses one more than a similar set
+    may lack. So of the rarest ones, taken in the same order everywhere, similar sets share at least one.
+    """
+    rows = texts.mapInArrow(_chosen_shingles(size), "shingle long, print_1 long, n_shingles long")
+    places = F.count("*").over(Window.partitionBy("shingle"))
+    # Shingles of one text only come first in the order, and nothing can be found by them.
+    repeated = rows.repartition("shingle").distinct().withColumn("places", places).where("places > 1")
+    own = Window.partitionBy("print_1")
+    wanted = F.floor(F.col("n_shingles") * (100 - percent) / 100) + 1 - (F.col("n_shingles") - F.count("*").over(own))
+    rank = F.row_number().over(own.orderBy("places", "shingle"))
+    rare = repeated.select("shingle", "print_1", rank.alias("rank"), wanted.alias("wanted")).where("rank <= wanted")
+    return rare.select(F.col("print_1").alias("a"), F.min("print_1").over(Window.partitionBy("shingle")).alias("b")).distinct()
+
+
 def tile_links(ids: np.ndarray, sets: list[np.ndarray], percent: int, below: int) -> list[tuple[int, int]]:
     """Links that connect the similar sets of one tile.
 
@@ -297,10 +347,19 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
     classes = sketch.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     chosen = store(classes.join(groups, "print_1").select(*same, F.col("first_id").alias("doc_id"), "grp"), "candidates")
 
-    # A group that fits is one tile; a larger one is cut by set size and then into blocks.
+    def with_sizes(rows: DataFrame) -> DataFrame:
+        """The rows of groups with several members, and the shingles that their group holds."""
+        sizes = rows.groupBy("grp").agg(F.sum("n_shingles").alias("held"), F.count("*").alias("members")).where("members > 1")
+        return rows.join(sizes.drop("members"), "grp")
+
+    # A group that fits is one tile; a larger one is split by rare shingles, then cut by set size and into blocks.
     starts = band_starts(percent, 1 << 40)
-    sizes = chosen.groupBy("grp").agg(F.sum("n_shingles").alias("held"), F.count("*").alias("members")).where("members > 1")
-    sized = chosen.join(sizes.drop("members"), "grp")
+    sized = with_sizes(chosen)
+    large = store(sized.where(F.col("held") > tile_shingles).drop("grp", "held"), "large-groups")
+    if not large.isEmpty():
+        split = connected_components(rare_links(texts_of(docs, large), size, percent))
+        split = large.join(split.select(F.col("node").alias("print_1"), F.col("component").alias("grp")), "print_1")
+        sized = store(sized.where(F.col("held") <= tile_shingles).unionByName(with_sizes(split)), "split-groups")
     whole = sized.where(F.col("held") <= tile_shingles).withColumns({"band": F.lit(len(starts) - 1), "i": F.lit(0), "j": F.lit(0)})
     band = F.size(F.filter(F.array(*[F.lit(int(x)) for x in starts]), lambda x: x <= F.col("n_shingles")))
     banded = sized.where(F.col("held") > tile_shingles).withColumn("band", F.explode(F.array(band, band - 1)))
@@ -313,11 +372,10 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
         .where("other != block or blocks = 1")
         .withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")})
     )
-    # Stored, the tiles have a known size. If they are few, Spark need not shuffle the texts to find theirs.
     tile = ["grp", "band", "i", "j"]
     columns = [*tile, "doc_id", *same]
     tiles = store(whole.select(*columns).unionByName(parts.select(*columns)), "tiles")
-    dealt = docs.join(tiles, "doc_id").repartition(*tile).sortWithinPartitions(*tile)
+    dealt = texts_of(docs, tiles).repartition(*tile).sortWithinPartitions(*tile)
     links = dealt.mapInArrow(_tiles(size, percent), "a long, b long")
     found = connected_components(links)
 

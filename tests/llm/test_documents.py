@@ -6,6 +6,8 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from chainmart.llm import jaccard_join
+from chainmart.llm.files import store
 from chainmart.llm.jaccard_join import near_duplicates
 from chainmart.llm.language_model import fit_ngrams, score_texts
 from chainmart.llm.piece_tokens import PieceModel, decode_tokens, encode_texts, read_model
@@ -69,6 +71,25 @@ def test_near_duplicates_match_all_pairs(odd, tile_shingles, size, percent):
     assert [r.component_id for r in rows if r.doc_id is None] == [roots[25]]
 
 
+def test_texts_that_share_only_a_passage_are_not_compared(spark, monkeypatch):
+    """A passage joins all texts to one large group; few but the near copies in it are dealt out."""
+    passage = " ".join(f"p{i}" for i in range(50))
+    texts = [f"{passage} " + " ".join(f"w{n}_{i}" for i in range(200)) for n in range(60)]
+    texts += [t + " end" for t in texts[:3]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    dealt = {}
+
+    def counted(table, label):
+        stored = store(table, label)
+        dealt[label] = stored.count()
+        return stored
+
+    monkeypatch.setattr(jaccard_join, "store", counted)
+    found = {r.doc_id: r.component_id for r in near_duplicates(docs, 5, 80, tile_shingles=4000).collect()}
+    assert found == {i: i % 60 for i in range(63)}
+    assert dealt["candidates"] > 50 and dealt["tiles"] < 10
+
+
 def test_each_text_of_a_repeated_doc_id_keeps_its_links(spark):
     # Made-up texts: each is near the next only, and the first and last neighbours share a doc_id.
     chain = [[f"w{i}" for i in range(400)]]
