@@ -8,8 +8,10 @@ import uuid
 from weakref import WeakKeyDictionary
 
 import numpy as np
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chainmart.sources.workspace import work_dir
 
@@ -74,3 +76,41 @@ def map_array(uri: str, dtype: np.dtype) -> np.ndarray:
             copy.write(block)
         copy.flush()
         return np.memmap(copy, dtype, "r")
+
+
+class StoredHashes:
+    """A set of 64-bit hashes in sorted files, by their first bits. Only the names of the files travel with tasks."""
+
+    def __init__(self, bits: int, names: dict[int, str]):
+        self.bits, self.names, self._maps = bits, names, {}
+
+    def __getstate__(self) -> dict:
+        return self.__dict__ | {"_maps": {}}
+
+    def contains(self, hashes: np.ndarray) -> np.ndarray:
+        """Which of the hashes (signed) are in the set."""
+        order = np.argsort(hashes)
+        wanted, found = hashes[order], np.zeros(len(hashes), bool)
+        slots = wanted >> np.int64(64 - self.bits)
+        begins = np.flatnonzero(np.diff(slots, prepend=1 << 62))
+        for a, b in zip(begins, np.append(begins[1:], len(wanted))):
+            if (slot := int(slots[a])) in self.names:
+                if slot not in self._maps:
+                    self._maps[slot] = map_array(self.names[slot], np.dtype(np.int64))
+                stored = self._maps[slot]
+                found[order[a:b]] = stored[np.minimum(np.searchsorted(stored, wanted[a:b]), len(stored) - 1)] == wanted[a:b]
+        return found
+
+
+def store_hashes(hashes: DataFrame, label: str) -> StoredHashes:
+    """Write the only column of a table, 64-bit hashes, to files in which tasks can look them up."""
+    spark = hashes.sparkSession
+    folder, bits = work_dir(spark, label), int(spark.conf.get("spark.sql.shuffle.partitions")).bit_length()
+
+    def write(key: tuple, table: pa.Table) -> pa.Table:
+        uri = new_file(folder, "hashes")
+        write_array(uri, np.sort(table["hash"].to_numpy()))
+        return pa.table({"slot": [key[0].as_py()], "uri": [uri]})
+
+    slots = hashes.toDF("hash").withColumn("slot", F.shiftright("hash", 64 - bits))
+    return StoredHashes(bits, dict(map(tuple, slots.groupBy("slot").applyInArrow(write, "slot long, uri string").collect())))

@@ -4,14 +4,16 @@ A sorted array of suffixes puts equal strings next to each other. The suffixes o
 a whole corpus are too many to send about, so only those that may repeat are
 sorted. Every string of 100 bytes is stood for by its anchor, the run of 32 bytes
 in it with the least hash. Equal strings have equal anchors and neighbours mostly
-share theirs, so one anchor in about 35 bytes is counted. Only strings whose
-anchor occurs again go on, those with one anchor together in one stretch of text.
+share theirs, so one anchor in about 35 bytes is counted. The hashes of those that
+occur again are stored in files, in which each task looks up the anchors of its texts,
+so no text is sent about for it. Only strings whose anchor occurs again go on, those
+with one anchor together in one stretch of text.
 
 Stretches are dealt out by ranges of their anchor's bytes, whose limits Spark
 samples. Each bucket sorts the suffixes of its stretches by a multikey quicksort
 on eight bytes at a time and keeps the first of equal ones. An anchor with very many
-stretches is taken apart into single strings, which may fill several buckets; the
-strings at the edges of buckets are then compared with one another.
+stretches is first told apart by the bytes around it, which few of them share. Only
+where most of the string is as common is it taken apart into single strings.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainmart.llm.files import store
+from chainmart.llm.files import StoredHashes, store, store_hashes
 from chainmart.llm.words import mix, slices
 
 LENGTH = 100
@@ -36,6 +38,8 @@ PART_BYTES = 1 << 20
 """Bytes that are hashed at a time."""
 HELD = 100_000
 """Stretches that a task compares before it sends them on, and that a bucket sorts at a time."""
+STRINGS = 1_000_000
+"""Strings in them after which a bucket sorts them, however few the stretches."""
 GROUP = 20_000
 """Stretches of one anchor above which they are taken apart."""
 
@@ -75,20 +79,21 @@ def window_anchors(data: np.ndarray, bounds: np.ndarray, length: int, anchor: in
         text = np.searchsorted(bounds, starts, "right")
         whole = bounds[text] - starts >= length
         place = (least[whole] & low).astype(np.int64)
-        yield starts[whole], place + first, hashes[place].view(np.int64)
+        # Least hashes have their first bits in common; the factor spreads them.
+        yield starts[whole], place + first, (hashes[place] * _ODD).view(np.int64)
 
 
-def _anchors(length: int, anchor: int):
-    schema = pa.schema([("anchor", pa.int64()), ("doc", pa.int64()), ("part", pa.int32()), ("at", pa.int32())])
+def _own(batches: Iterator[pa.RecordBatch], copied: StoredHashes) -> Iterator[pa.RecordBatch]:
+    """The texts that are no copies of others."""
+    for batch in slices(batches):
+        yield batch.filter(pa.array(~copied.contains(np.asarray(batch["id"]))))
 
+
+def _anchors(length: int, anchor: int, copied: StoredHashes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            data, bounds = _buffer(batch["text"])
-            for _, places, hashes in window_anchors(data, bounds, length, anchor):
-                new = np.flatnonzero(np.diff(places, prepend=-1))
-                rows = np.searchsorted(bounds, places[new], "right") - 1
-                columns = [pa.array(hashes[new]), batch["doc"].take(pa.array(rows)), batch["part"].take(pa.array(rows)), pa.array(places[new] - bounds[rows], pa.int32())]
-                yield pa.RecordBatch.from_arrays(columns, schema=schema)
+        for batch in _own(batches, copied):
+            for _, places, hashes in window_anchors(*_buffer(batch["text"]), length, anchor):
+                yield pa.RecordBatch.from_arrays([pa.array(hashes[np.diff(places, prepend=-1) != 0])], ["anchor"])
 
     return run
 
@@ -97,7 +102,7 @@ _STRETCH = pa.schema([("lead", pa.binary()), ("doc", pa.int64()), ("part", pa.in
 _STRETCH_SQL = "lead binary, doc long, part int, at int, n int, body binary"
 
 
-def _stretches(length: int, anchor: int, most: int):
+def _stretches(length: int, anchor: int, most: int, copied: StoredHashes, repeated: StoredHashes):
     """Stretches of text whose anchor occurs again.
 
     Of equal ones that a task holds at a time, only the first keeps its bytes; the
@@ -114,14 +119,12 @@ def _stretches(length: int, anchor: int, most: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, known = {}, []
-        for batch in slices(batches):
+        for batch in _own(batches, copied):
             data, bounds = _buffer(batch["text"])
             raw, ids = data.tobytes(), list(zip(batch["doc"].to_pylist(), batch["part"].to_pylist()))
-            spots = batch["spots"]
-            wanted = np.zeros(len(data) + 1, bool)
-            wanted[np.asarray(spots.flatten()) + np.repeat(bounds[:-1], np.asarray(spots.value_lengths()))] = True
-            for starts, places, _ in window_anchors(data, bounds, length, anchor):
-                chosen = wanted[places]
+            for starts, places, hashes in window_anchors(data, bounds, length, anchor):
+                new = np.flatnonzero(np.diff(places, prepend=-1))
+                chosen = np.repeat(repeated.contains(hashes[new]), np.diff(np.append(new, len(places))))
                 starts, places = starts[chosen], places[chosen]
                 begins = np.flatnonzero((np.diff(places, prepend=-1) != 0) | (np.diff(starts, prepend=-2) != 1))
                 rows = (np.searchsorted(bounds, starts[begins], "right") - 1).tolist()
@@ -165,17 +168,33 @@ def sort_suffixes(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np
     return left, group
 
 
-_FOUND = pa.schema([("doc", pa.int64()), ("part", pa.int32()), ("at", pa.int32()), ("n", pa.int32()), ("edge", pa.binary())])
-_FOUND_SQL = "doc long, part int, at int, n int, edge binary"
+def _longer(length: int, anchor: int):
+    """Stretches again, in up to three parts by where the anchor lies in their strings.
+
+    The strings of a part have more bytes in common than the anchor, which take its place.
+    """
+    step = -(-(length - anchor + 1) // 3)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            rows = []
+            for lead, doc, part, at, n, body in zip(*(column.to_pylist() for column in batch.columns)):
+                place = body.find(lead)
+                for last in range(place, place - length + anchor - 1, -step):
+                    a, b = max(0, last - step + 1), min(n - 1, last)
+                    if a <= b:
+                        rows.append((body[last : last - step + 1 + length], doc, part, at + a, b - a + 1, body[a : b + length]))
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows) if rows else [[]] * 6, _STRETCH)], schema=_STRETCH)
+
+    return run
+
 
+_FOUND = pa.schema([("doc", pa.int64()), ("part", pa.int32()), ("at", pa.int32()), ("n", pa.int32())])
+_FOUND_SQL = "doc long, part int, at int, n int"
 
-def _buckets(length: int, held: int, apart: bool):
-    """The strings of a bucket that are not the first of their kind, in runs.
 
-    With ``apart``, every row is one string and equal ones may go on in the next
-    bucket. So the first of the strings at both ends of a bucket is given with its
-    bytes, to be compared with those of other buckets.
-    """
+def _buckets(length: int, held: int):
+    """The strings of a bucket that are not the first of their kind, in runs."""
 
     def distinct(rows: list[tuple]) -> tuple[list[tuple], list[tuple]]:
         """The rows to sort, and what is settled: equal stretches repeat the first of them."""
@@ -183,13 +202,11 @@ def _buckets(length: int, held: int, apart: bool):
         for row in sorted(rows, key=itemgetter(1, 2, 3)):
             first.setdefault(row[5], row)
         stretches = Counter(row[0] for row in first.values())
-        later = [(*row[1:5], None) for row in rows if row[1:4] != first[row[5]][1:4]]
+        later = [row[1:5] for row in rows if row[1:4] != first[row[5]][1:4]]
         return [row for row in first.values() if stretches[row[0]] > 1], later
 
-    def repeats(rows: list[tuple], edges: set[bytes]) -> pa.RecordBatch:
-        found = []
-        if not apart:
-            rows, found = distinct(rows)
+    def repeats(rows: list[tuple]) -> pa.RecordBatch:
+        rows, found = distinct(rows)
         _, doc, part, at, n, body = zip(*rows) if rows else [()] * 6
         doc, part, at, n = (np.array(x) for x in (doc, part, at, n)) if rows else np.zeros((4, 0), int)
         row = np.repeat(np.arange(len(n)), n)
@@ -209,22 +226,20 @@ def _buckets(length: int, held: int, apart: bool):
         begins = np.flatnonzero((np.diff(doc_, prepend=-1) != 0) | (np.diff(part_, prepend=-1) != 0) | (np.diff(at, prepend=-2) > 1))
         begins = np.union1d(begins, [0])[: len(at)].astype(int)
         ends = np.append(begins[1:], len(at))[: len(begins)] - 1
-        found += list(zip(doc_[begins].tolist(), part_[begins].tolist(), at[begins].tolist(), (at[ends] - at[begins] + 1).tolist(), [None] * len(begins)))
-        for edge in edges:
-            found.append((*min(r[1:4] for r in rows if r[0] == edge), 1, edge))
-        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*found) if found else [[]] * 5, _FOUND)], schema=_FOUND)
+        found += list(zip(doc_[begins].tolist(), part_[begins].tolist(), at[begins].tolist(), (at[ends] - at[begins] + 1).tolist()))
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*found) if found else [[]] * 4, _FOUND)], schema=_FOUND)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, first = [], None
+        rows, strings = [], 0
         for batch in slices(batches):
             for row in zip(*(column.to_pylist() for column in batch.columns)):
-                if len(rows) >= held and row[0] != rows[-1][0]:
-                    yield repeats(rows, {first} if apart and rows[0][0] == first else set())
-                    rows = []
-                first = row[0] if first is None else first
+                if (len(rows) >= held or strings >= STRINGS) and row[0] != rows[-1][0]:
+                    yield repeats(rows)
+                    rows, strings = [], 0
                 rows.append(row)
+                strings += row[4]
         if rows:
-            yield repeats(rows, {rows[-1][0]} | ({first} if rows[0][0] == first else set()) if apart else set())
+            yield repeats(rows)
 
     return run
 
@@ -268,35 +283,35 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, anchor: int = A
     key = ["doc", "part"]
     prints = texts.select(*key, F.sha2("text", 256).alias("print"))
     firsts = prints.groupBy("print", "part").agg(F.min("doc").alias("copy_of"), F.max("doc").alias("latest")).where("copy_of < latest")
-    copies = prints.join(firsts, ["print", "part"]).where("doc > copy_of").select(*key, "copy_of").distinct()
-
-    # All joins with the texts deal them out in the same way, so Spark shuffles them once.
-    dealt = texts.repartition(*key)
-    own = dealt.join(copies, key, "left").where("copy_of is null").select(*key, "text")
-    anchors = own.mapInArrow(_anchors(length, anchor), "anchor long, doc long, part int, at int")
-    repeated = store(anchors.groupBy("anchor").agg(F.count("*").alias("places")).where("places > 1").select("anchor"), "anchors")
-    spots = anchors.join(repeated, "anchor").groupBy(*key).agg(F.collect_list("at").alias("spots"))
-    stretches = store(dealt.join(spots, key).select(*key, "text", "spots").mapInArrow(_stretches(length, anchor, held), _STRETCH_SQL), "stretches")
-
-    open_ = stretches.where("lead is not null")
-    large = store(open_.groupBy("lead").agg(F.count("*").alias("size")).where(F.col("size") > group), "large-groups")
-    sized = open_.join(large, "lead", "left")
-    together = sized.where("size is null").select(*_STRETCH.names).repartitionByRange("lead").sortWithinPartitions("lead")
-    found = together.mapInArrow(_buckets(length, held, False), _FOUND_SQL)
-    single = sized.where("size is not null").withColumn("i", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
-    string = F.substring("body", F.col("i") + 1, F.lit(length))
-    single = single.select(string.alias("lead"), *key, (F.col("at") + F.col("i")).alias("at"), F.lit(1).alias("n"), string.alias("body"))
-    order = ["lead", *key, "at"]
-    apart = store(single.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_buckets(length, held, True), _FOUND_SQL), "strings")
-    edges = apart.where("edge is not null")
-    first = edges.groupBy("edge").agg(F.min(F.struct(*key, "at")).alias("first"))
-    later = edges.join(first, "edge").where(F.struct(*key, "at") != F.col("first"))
-
-    runs = [t.select(*key, "at", "n") for t in (stretches.where("lead is null"), found, apart.where("edge is null"), later)]
-    spans = runs[0].unionByName(runs[1]).unionByName(runs[2]).unionByName(runs[3]).groupBy(*key).agg(F.collect_list(F.struct("at", "n")).alias("spans"))
+    copies = store(prints.join(firsts, ["print", "part"]).where("doc > copy_of").select(*key, "copy_of").distinct(), "copies")
+
+    number = F.xxhash64(*key).alias("id")
+    copied = store_hashes(copies.select(number), "copied")
+    anchors = texts.select(number, "text").mapInArrow(_anchors(length, anchor, copied), "anchor long")
+    repeated = store_hashes(anchors.groupBy("anchor").agg(F.count("*").alias("places")).where("places > 1").select("anchor"), "anchors")
+    stretches = store(texts.select(number, *key, "text").mapInArrow(_stretches(length, anchor, held, copied, repeated), _STRETCH_SQL), "stretches")
+
+    def by_size(table: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Stretches whose lead few others have, and those whose lead very many have."""
+        large = store(table.groupBy("lead").agg(F.count("*").alias("size")).where(F.col("size") > group), "large-groups")
+        sized = table.join(large, "lead", "left")
+        return tuple(sized.where(f"size is {kind}").select(*_STRETCH.names) for kind in ("null", "not null"))
+
+    few, many = by_size(stretches.where("lead is not null"))
+    longer, common = by_size(store(many.mapInArrow(_longer(length, anchor), _STRETCH_SQL), "longer"))
+    found = few.unionByName(longer).repartitionByRange("lead").sortWithinPartitions("lead").mapInArrow(_buckets(length, held), _FOUND_SQL)
+
+    # All places of a common string but its first; tasks look for the first among their own strings before they send it.
+    place = [*key, "at"]
+    single = common.withColumn("i", F.explode(F.sequence(F.lit(0), F.col("n") - 1))).withColumn("at", F.col("at") + F.col("i"))
+    first = single.groupBy(F.substring("body", F.col("i") + 1, F.lit(length))).agg(F.min(F.struct(*place)).alias("first")).select("first.*")
+    later = single.select(*place, F.lit(1).alias("n")).join(first, place, "left_anti")
+
+    runs = stretches.where("lead is null").select(*place, "n").unionByName(found).unionByName(later)
+    spans = runs.groupBy(*key).agg(F.collect_list(F.struct("at", "n")).alias("spans"))
     all_spans = spans.unionByName(copies, allowMissingColumns=True)
     columns = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
-    return dealt.join(all_spans, key, "left").select("doc_id", "text", "spans", "copy_of").mapInArrow(_cut(length), columns)
+    return texts.join(all_spans, key, "left").select("doc_id", "text", "spans", "copy_of").mapInArrow(_cut(length), columns)
 
 
 def document_repeated_bytes(spark: SparkSession, root: str) -> DataFrame:

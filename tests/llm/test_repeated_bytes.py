@@ -4,9 +4,11 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from chainmart.llm import repeated_bytes
+from chainmart.llm.files import store_hashes
 from tests.llm.texts import odd_documents
 
 
@@ -63,3 +65,23 @@ def test_two_texts_under_one_doc_id(spark):
 def test_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert repeated_bytes.remove_repeated_bytes(none).collect() == []
+
+
+def test_common_anchor_is_told_apart_by_the_bytes_around_it():
+    """Each string stays in one stretch, and a stretch is sent three times at most, not once a string."""
+    pick, anchor = random.Random(3), b"thirty-two bytes that many have."
+    texts = [bytes(pick.choices(b"abcdefgh", k=68)) + anchor + bytes(pick.choices(b"abcdefgh", k=68)) for _ in range(50)]
+    rows = [(anchor, doc, 0, 7 + doc % 5, 69 - doc % 5, text[doc % 5 :]) for doc, text in enumerate(texts)]
+    batch = pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), repeated_bytes._STRETCH)], schema=repeated_bytes._STRETCH)
+    parts = [r for b in repeated_bytes._longer(100, 32)([batch]) for r in b.to_pylist()]
+    assert len(parts) == 3 * len(rows) and len({r["lead"] for r in parts}) == len(parts)
+    strings = [(r["doc"], r["at"] + i, r["body"][i : i + 100]) for r in parts for i in range(r["n"])]
+    assert sorted(strings) == [(doc, at + i, body[i : i + 100]) for _, doc, _, at, n, body in rows for i in range(n)]
+    assert all(r["lead"] in r["body"][i : i + 100] and len(r["lead"]) == 78 for r in parts for i in range(r["n"]))
+
+
+def test_stored_hashes_are_found_again(spark):
+    values = np.random.default_rng(4).integers(-(1 << 63), (1 << 63) - 1, 600)
+    stored = store_hashes(spark.createDataFrame([(int(v),) for v in values[:300]], "h long"), "hashes")
+    assert stored.contains(values).tolist() == [True] * 300 + [False] * 300
+    assert not store_hashes(spark.createDataFrame([], "h long"), "hashes").contains(values).any()
