@@ -19,23 +19,28 @@ from chainmart.sources.sinks import publish_table
 from chainmart.sources.tables import TableSet
 from chainmart.sources.workspace import work_dir
 
+DAYS = 250
+"""Dates that a chain history has at least, more or less: a year of trading."""
+
 
 class OptionsMart:
     """Tables of the options mart for one root folder of stored tables.
 
     ``chain`` overrides the stored raw chain (e.g. the table after a load);
     ``store_facts`` is for jobs that read the facts several times, ``dated_facts``
-    for those that leave them behind as a table.
+    for those that leave them behind as a table. ``store_cells``, which follows
+    ``store_facts`` by default, is for jobs that build several summaries.
     """
 
     def __init__(
         self, spark: SparkSession, root: str, out_dir: str | None = None, chain: DataFrame | None = None,
-        store_facts: bool = False, dated_facts: bool = False,
+        store_facts: bool = False, dated_facts: bool = False, store_cells: bool | None = None,
     ):
         self.spark = spark
         self.tables = TableSet(spark, root)
         self.store_facts = store_facts
         self.dated_facts = dated_facts
+        self.store_cells = store_facts if store_cells is None else store_cells
         self._out = out_dir
         self._chain = chain
 
@@ -57,10 +62,21 @@ class OptionsMart:
         Only a table that outlives the job gets a folder per date, which costs more
         than the job's own reads gain from it.
         """
-        facts = contracts.contract_facts(self.chain, self.tables.positions)
-        if not self.store_facts:
-            return facts
-        return publish_table(facts, self._path("contract_facts"), partition_by=["pull_date"] if self.dated_facts else [])
+        if not (self.store_facts and self.dated_facts):
+            facts = contracts.contract_facts(self.chain, self.tables.positions)
+            return publish_table(facts, self._path("contract_facts")) if self.store_facts else facts
+        return publish_table(self.placed_facts(), self._path("contract_facts"), partition_by=["pull_date"], placed=True)
+
+    def placed_facts(self) -> DataFrame:
+        """Contract facts, each built in the task that writes its date.
+
+        So raw rows are sent once, both to find the latest load of a key and to
+        write it. Where there are more tasks than dates, several share one.
+        """
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        share = F.pmod(F.xxhash64("option_symbol"), F.lit(tasks // DAYS + 1))
+        chain = self.chain.withColumn("_share", share).repartition(tasks, "pull_date", "_share")
+        return contracts.contract_facts(chain, self.tables.positions, key=("pull_date", "_share", "option_symbol"))
 
     @cached_property
     def latest_facts(self) -> DataFrame:
@@ -77,7 +93,10 @@ class OptionsMart:
 
     @cached_property
     def cells(self) -> DataFrame:
-        return exposure.strike_cells(self.facts_by_day)
+        """Strike cells; stored if the job asked for it, so that the summaries
+        built from them do not aggregate the facts again each."""
+        cells = exposure.strike_cells(self.facts_by_day)
+        return publish_table(cells, self._path("strike_cells")) if self.store_cells else cells
 
     @cached_property
     def strike_gex(self) -> DataFrame:
@@ -98,7 +117,7 @@ class OptionsMart:
     @cached_property
     def snapshot(self) -> DataFrame:
         """Daily snapshot, written."""
-        return publish_table(exposure.daily_snapshot_from_cells(self.facts_by_day, self.cells), self._path("daily_snapshot"))
+        return publish_table(exposure.daily_snapshot_from_cells(self.facts, self.cells), self._path("daily_snapshot"))
 
     @cached_property
     def trend(self) -> DataFrame:

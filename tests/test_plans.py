@@ -7,7 +7,9 @@ import io
 
 import pytest
 
+from chainmart.operators import exposure
 from chainmart.plans import queries
+from chainmart.plans.options import OptionsMart
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "Exchange SinglePartition")
 NAMES = (
@@ -18,12 +20,27 @@ NAMES = (
 )
 
 
-@pytest.mark.parametrize("name", NAMES)
-def test_plan_is_distributed(spark, sf0001, name):
-    df = getattr(queries, name)(spark, sf0001)
+def explained(df):
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
         df.explain()
-    plan = out.getvalue()
+    return out.getvalue()
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_plan_is_distributed(spark, sf0001, name):
+    plan = explained(getattr(queries, name)(spark, sf0001))
     assert "Physical Plan" in plan
     assert not [op for op in FORBIDDEN if op in plan]
+
+
+def test_summaries_share_one_aggregate_of_the_facts(spark, sf0001):
+    mart = OptionsMart(spark, sf0001, store_facts=True)
+    assert "Aggregate" in explained(exposure.strike_cells(mart.facts))
+    assert "Aggregate" not in explained(mart.cells)
+
+
+def test_dated_facts_are_sent_once(spark, sf0001):
+    mart, plain = OptionsMart(spark, sf0001, store_facts=True, dated_facts=True), OptionsMart(spark, sf0001).facts
+    assert explained(mart.placed_facts()).count("hashpartitioning(pull_date") == 1
+    assert mart.facts.exceptAll(plain).isEmpty() and plain.exceptAll(mart.facts).isEmpty()
