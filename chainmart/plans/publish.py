@@ -50,7 +50,7 @@ def publish_marts(spark: SparkSession, root: str, folder: str | None = None) ->
     Later tables are built from the stored ones. A rerun replaces all of them again.
     """
     folder = folder or work_dir(spark, "marts")
-    options, bars = OptionsMart(spark, root, out_dir=f"{folder}/_parts"), BarsMart(spark, root, out_dir=f"{folder}/_parts")
+    options, bars = OptionsMart(spark, root, out_dir=f"{folder}/_parts", store_cells=True), BarsMart(spark, root, out_dir=f"{folder}/_parts")
     built = {
         "trading_calendar": (options, "calendar"), "contract_facts": (options, "facts"), "strike_gex": (options, "strike_gex"),
         "daily_snapshot": (options, "snapshot"), "gex_trend": (options, "trend"), "gex_flip_alerts": (options, "alerts"),

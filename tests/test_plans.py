@@ -10,6 +10,7 @@ import pytest
 from chainmart.operators import exposure
 from chainmart.plans import queries
 from chainmart.plans.options import OptionsMart
+from chainmart.plans.publish import publish_marts
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "Exchange SinglePartition")
 NAMES = (
@@ -44,3 +45,9 @@ def test_dated_facts_are_sent_once(spark, sf0001):
     mart, plain = OptionsMart(spark, sf0001, store_facts=True, dated_facts=True), OptionsMart(spark, sf0001).facts
     assert explained(mart.placed_facts()).count("hashpartitioning(pull_date") == 1
     assert mart.facts.exceptAll(plain).isEmpty() and plain.exceptAll(mart.facts).isEmpty()
+
+
+def test_published_tables_are_built_from_stored_cells(spark, sf0001, tmp_path):
+    publish_marts(spark, sf0001, str(tmp_path))
+    cells, published = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("_parts/strike_cells", "strike_gex"))
+    assert not published.isEmpty() and published.exceptAll(cells.select(*published.columns)).isEmpty()
